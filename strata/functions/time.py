@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,12 @@ def utc_day_start_seconds(d: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds as a double, microseconds kept."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
+
+
+def utc_instant(instant: dt.datetime) -> Column:
+    """A TIMESTAMP literal for ``instant``, read as UTC when it has no time zone."""
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (instant - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
