@@ -127,6 +127,13 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     if not table_exists(spark, table):
         counted.write.format(provider).partitionBy(*partition_by).mode("errorifexists").saveAsTable(table)
     else:
-        counted.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        # insertInto follows the session's overwrite mode only, so switch it for this write.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            counted.write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(key, previous)
     spark.catalog.refreshTable(table)
     return int(obs.get["rows"])
