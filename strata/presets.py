@@ -63,3 +63,25 @@ MUNICIPALITIES = DatasetSpec(
     group_by="state",
     count_as="municipality_count",
 )
+
+
+# Operation codes of the change feed and their meaning.
+CHANGE_KINDS: dict[str, tuple[str, ...]] = {
+    "INSERT": ("I",),
+    "UPDATE": ("U",),
+    "DELETE": ("D",),
+}
+
+CHANGE_EVENTS = DatasetSpec(
+    name="municipio_changes",
+    fields=("change_seq", "op", "municipio_id", "municipio_name", "state"),
+    key="change_seq",
+    key_type="bigint",
+    text_columns=("op", "municipio_name", "state"),
+    class_source="op",
+    class_column="change_kind",
+    class_groups=CHANGE_KINDS,
+    class_default="UNKNOWN",
+    group_by="op",
+    count_as="event_count",
+)
