@@ -21,9 +21,14 @@ def _separator_pattern(sep: str, quote: str) -> str:
 
 
 def split_outside_quotes(line: Column | str, sep: str = ";", quote: str = '"') -> Column:
-    """All raw fields of ``line`` as an array of strings, trailing empty fields included."""
+    """All raw fields of ``line`` as an array of strings, trailing empty fields included.
+
+    Lines without a quote, nearly all of them, split on the bare separator, which the JVM
+    does without a regular expression; only quoted lines pay for the quote-aware pattern.
+    """
     col = F.col(line) if isinstance(line, str) else line
-    return F.split(col, _separator_pattern(sep, quote), -1)
+    quoted = F.split(col, _separator_pattern(sep, quote), -1)
+    return F.when(col.contains(quote), quoted).otherwise(F.split(col, re.escape(sep), -1))
 
 
 def unquote(field: Column, quote: str = '"') -> Column:

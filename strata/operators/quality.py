@@ -174,8 +174,10 @@ def duplicate_records(records: DataFrame, keys: tuple[str, ...] = MUNICIPALITIES
 
 def unknown_states(silver_rows: DataFrame) -> DataFrame:
     """Silver state values classified UNKNOWN: occurrences and distinct files, most frequent first."""
+    # UNKNOWN is exactly "not one of the codes"; testing that directly keeps the pushed-down
+    # filter to one membership test instead of the whole region CASE.
     return (
-        silver_rows.where(F.col("region") == "UNKNOWN")
+        silver_rows.where(~F.coalesce(F.col("state").isin(list(STATE_CODES)), F.lit(False)))
         .groupBy("state")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("file_id").alias("files"))
         .orderBy(F.col("occurrences").desc(), F.col("state").asc_nulls_first())
