@@ -19,7 +19,7 @@ from strata.functions.classify import classify
 from strata.functions.text import standardize
 from strata.functions.time import utc_instant
 from strata.operators.quality import valid_state
-from strata.operators.sequence import with_next
+from strata.operators.sequence import DEFAULT_SPLIT_ROWS, later_minimum, with_next
 from strata.presets import REGION_STATES, UNKNOWN_REGION
 
 VALID_OPS = ("I", "U", "D")
@@ -92,10 +92,10 @@ def deleted(changes: DataFrame) -> DataFrame:
     )
 
 
-def scd2_history(changes: DataFrame) -> DataFrame:
+def scd2_history(changes: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Every version of each id: an I or U opens one, the id's next valid event closes it."""
     events = valid_events(dedup_events(changes))
-    nxt = with_next(events, ["municipio_id"], EVENT_ORDER, {"valid_to": "changed_at"})
+    nxt = with_next(events, ["municipio_id"], EVENT_ORDER, {"valid_to": "changed_at"}, split_rows)
     return nxt.where(F.col("op").isin(list(UPSERT_OPS))).select(
         "municipio_id",
         "change_seq",
@@ -127,27 +127,22 @@ def invalid_events(changes: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNotNull())
 
 
-def out_of_order(changes: DataFrame) -> DataFrame:
+def out_of_order(changes: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Events captured after a later change of the same id had already been captured.
 
     Per id, the earliest capture among events changed strictly later is a suffix minimum
     over the change order; an event is out of order when that minimum precedes its capture.
     """
-    events = dedup_events(changes).withColumn("_changed_us", F.unix_micros("changed_at"))
-    later = (
-        Window.partitionBy("municipio_id")
-        .orderBy("_changed_us")
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
-    flagged = events.withColumn("_first_later_capture", F.min("captured_at").over(later))
+    events = dedup_events(changes)
+    flagged = later_minimum(events, ["municipio_id"], "changed_at", "captured_at", "_first_later_capture", split_rows)
     return flagged.where(F.col("_first_later_capture") < F.col("captured_at")).select(
         "change_seq",
         "municipio_id",
         "changed_at",
         "captured_at",
-        F.floor((F.unix_micros("captured_at") - F.col("_changed_us")) / F.lit(1_000_000)).cast("bigint").alias(
-            "capture_delay_seconds"
-        ),
+        F.floor(
+            (F.unix_micros("captured_at") - F.unix_micros("changed_at")) / F.lit(1_000_000)
+        ).cast("bigint").alias("capture_delay_seconds"),
     )
 
 

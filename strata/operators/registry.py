@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.classify import classify
-from strata.operators.sequence import latest_per_key, with_previous
+from strata.operators.sequence import DEFAULT_SPLIT_ROWS, latest_per_key, with_previous
 from strata.presets import REGION_STATES, UNKNOWN_REGION
 
 RECENCY = ("delivered_for", "landed_at", "file_id", "line_no")
@@ -68,7 +68,7 @@ def count_by_state(registry: DataFrame) -> DataFrame:
     )
 
 
-def name_changes(silver_rows: DataFrame) -> DataFrame:
+def name_changes(silver_rows: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Renames: rows whose standardised name differs from the previous record of the same id.
 
     Dropping rows equal to their predecessor and comparing with the previous kept row is the
@@ -77,8 +77,8 @@ def name_changes(silver_rows: DataFrame) -> DataFrame:
     rows = silver_rows.where(F.col("municipio_id").isNotNull()).select(
         "municipio_id", "municipio_name", *RECENCY
     )
-    prev = with_previous(rows, ["municipio_id"], RECENCY, {"old_name": "municipio_name"})
-    changed = prev.where(F.col("_has_previous") & ~F.col("old_name").eqNullSafe(F.col("municipio_name")))
+    prev = with_previous(rows, ["municipio_id"], RECENCY, {"old_name": "municipio_name"}, split_rows)
+    changed = prev.where(F.col("_has_neighbour") & ~F.col("old_name").eqNullSafe(F.col("municipio_name")))
     return changed.select(
         "municipio_id",
         "old_name",
