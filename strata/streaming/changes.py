@@ -68,7 +68,8 @@ def merge_keyed(updates: DataFrame, table: str, staging: str) -> None:
     overwrite_partitions(read_table(spark, staging), table, ["bucket"])
 
 
-def start_upsert(events: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_upsert(events: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                        interval: str = "1 minute") -> StreamingQuery:
     """Merge each micro-batch of change events into the keyed registry table."""
     staging = f"{table}__batch"
 
@@ -76,7 +77,7 @@ def start_upsert(events: DataFrame, table: str, checkpoint: str, available_now:
         merge_keyed(keyed_rows(batch), table, staging)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -106,7 +107,8 @@ def daily_counts_stream(events: DataFrame, lateness_hours: int = 24) -> DataFram
 
 
 def start_daily_counts(events: DataFrame, table: str, checkpoint: str, lateness_hours: int = 24,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                        interval: str = "1 minute") -> StreamingQuery:
     """Keep ``table`` holding the daily counts; each micro-batch replaces the windows it updated."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -122,5 +124,5 @@ def start_daily_counts(events: DataFrame, table: str, checkpoint: str, lateness_
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -28,7 +28,8 @@ def bronze_stream(lines: DataFrame) -> DataFrame:
     return records.withColumn("ingestion_date", F.current_date()).select(*BRONZE_STREAM_COLUMNS)
 
 
-def start_bronze_ingest(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_bronze_ingest(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                        interval: str = "1 minute") -> StreamingQuery:
     """Append streamed bronze rows to ``table``, exactly once across restarts.
 
     The file sink commits each micro-batch in its own metadata log together with the
@@ -37,7 +38,7 @@ def start_bronze_ingest(lines: DataFrame, table: str, checkpoint: str, available
     spark = lines.sparkSession
     ensure_namespace(spark, namespace_of(table))
     writer = bronze_stream(lines).writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.toTable(table)
 
 
@@ -50,7 +51,8 @@ def gold_counts_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_gold_by_state(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_gold_by_state(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                        interval: str = "1 minute") -> StreamingQuery:
     """Keep ``table`` equal to the per-state counts of everything streamed so far.
 
     The aggregation state lives in the checkpoint; after each micro-batch the full updated
@@ -67,5 +69,5 @@ def start_gold_by_state(lines: DataFrame, table: str, checkpoint: str, available
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
