@@ -35,8 +35,13 @@ def normalized_op(c: str = "op") -> Column:
 
 
 def dedup_events(changes: DataFrame) -> DataFrame:
-    """One row per change_seq; redelivered copies are identical, so any copy is kept."""
-    return changes.dropDuplicates(["change_seq"])
+    """One row per change_seq.
+
+    Rows sharing a change_seq are identical copies, so removing duplicate rows is the same as
+    keeping one row per change_seq; grouping on the row itself stays a hash aggregation,
+    where keeping "any" row per change_seq would sort every event.
+    """
+    return changes.distinct()
 
 
 def valid_events(changes: DataFrame) -> DataFrame:

@@ -68,33 +68,29 @@ def header_lines(lines: DataFrame) -> DataFrame:
 def layout_by_file(lines: DataFrame) -> DataFrame:
     """Per file: whether line 1 is a header, that header, field-count range of other lines, layout.
 
-    One grouped aggregation over all lines; empty lines only make sure their file has a row.
+    Field counts come from one hash aggregation over all lines (numbers and flags only); the
+    header text and layout come from the first lines alone, one row per file, joined on.
     """
     split = split_lines(lines)
     first_field = bind_fields(["first_field"])[0]
-    is_record = F.col("line") != ""
     is_header = (F.col("line_no") == 1) & header_first_field(first_field)
-    counted = F.when(is_record & ~is_header, F.size(F.col(FIELDS)))
-    marked = split.select(
-        "file_id",
-        is_header.alias("is_header"),
-        counted.alias("n_fields"),
-        F.when(is_header, F.col("line")).alias("header_line"),
-        F.when(is_header, is_second_layout(all_fields_trimmed(F.col(FIELDS)))).alias("v2"),
+    counted = F.when((F.col("line") != "") & ~is_header, F.size(F.col(FIELDS)))
+    per_file = split.select("file_id", counted.alias("n_fields")).groupBy("file_id").agg(
+        F.min("n_fields").cast("int").alias("min_fields"),
+        F.max("n_fields").cast("int").alias("max_fields"),
     )
-    per_file = marked.groupBy("file_id").agg(
-        F.max("is_header").alias("has_header"),
-        F.max("header_line").alias("header"),
-        F.min("n_fields").alias("min_fields"),
-        F.max("n_fields").alias("max_fields"),
-        F.max("v2").alias("v2"),
+    first = split_lines(lines.where(F.col("line_no") == 1))
+    headers = first.where(header_first_field(first_field)).select(
+        "file_id",
+        F.col("line").alias("header"),
+        is_second_layout(all_fields_trimmed(F.col(FIELDS))).alias("v2"),
     )
-    return per_file.select(
+    return per_file.join(headers, "file_id", "left").select(
         "file_id",
-        "has_header",
+        F.col("header").isNotNull().alias("has_header"),
         "header",
-        F.col("min_fields").cast("int").alias("min_fields"),
-        F.col("max_fields").cast("int").alias("max_fields"),
+        "min_fields",
+        "max_fields",
         F.when(F.coalesce(F.col("v2"), F.lit(False)), "v2").otherwise("v1").alias("layout"),
     )
 
