@@ -145,11 +145,11 @@ FROM names n
 
 LATE_LANDED_FILES_SQL = """
 SELECT f.file_id, f.file_name, f.delivered_for, f.landed_at,
-       (epoch(f.landed_at) - epoch(CAST(f.delivered_for AS TIMESTAMPTZ))) / 3600.0 AS delay_hours,
+       (epoch(f.landed_at) - date_diff('day', DATE '1970-01-01', f.delivered_for) * 86400) / 3600.0 AS delay_hours,
        EXISTS (SELECT 1 FROM landing_files g
                WHERE g.delivered_for > f.delivered_for AND g.landed_at < f.landed_at) AS landed_after_later_date
 FROM landing_files f
-WHERE f.landed_at > CAST(f.delivered_for AS TIMESTAMPTZ) + INTERVAL 48 HOUR
+WHERE epoch(f.landed_at) > date_diff('day', DATE '1970-01-01', f.delivered_for) * 86400 + 48 * 3600
 """
 
 QUALITY_PROFILE_BY_FILE_SQL = with_records(
@@ -229,7 +229,7 @@ SENDER_QUALITY_SCORECARD_SQL = with_records(
 ), per_sender AS (
   SELECT f.sender, count(*) AS files, coalesce(sum(p.records), 0) AS records,
          coalesce(sum(p.rejected), 0) AS rejected,
-         count(*) FILTER (WHERE f.landed_at > CAST(f.delivered_for AS TIMESTAMPTZ) + INTERVAL 48 HOUR) AS late_files
+         count(*) FILTER (WHERE epoch(f.landed_at) > date_diff('day', DATE '1970-01-01', f.delivered_for) * 86400 + 48 * 3600) AS late_files
   FROM landing_files f LEFT JOIN per_file p USING (file_id) GROUP BY f.sender
 )
 SELECT sender, CAST(files AS BIGINT) AS files, CAST(records AS BIGINT) AS records, CAST(rejected AS BIGINT) AS rejected,

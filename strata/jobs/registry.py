@@ -64,6 +64,11 @@ def municipio_name_changes(spark: SparkSession, source_dir: str, run_date: dt.da
     return registry.name_changes(traced_silver(spark, source_dir, run_date))
 
 
+def municipio_state_changes(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Consecutive records of an id whose standardised states differ: deliveries that contradict each other."""
+    return registry.state_changes(traced_silver(spark, source_dir, run_date))
+
+
 def evolved_records(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Bronze rows of both file layouts, with population, file_id and line_no."""
     return layout_records(municipio_lines(spark, source_dir), run_date)
@@ -207,6 +212,18 @@ SELECT municipio_id, prev_name AS old_name, municipio_name AS new_name, delivere
 FROM seq WHERE rn > 1 AND municipio_name IS DISTINCT FROM prev_name"""
 )
 
+MUNICIPIO_STATE_CHANGES_SQL = with_records(
+    _TRACED
+    + """, seq AS (
+  SELECT municipio_id, state, delivered_for, file_id, line_no,
+         lag(state) OVER w AS prev_state, row_number() OVER w AS rn
+  FROM traced WHERE municipio_id IS NOT NULL
+  WINDOW w AS (PARTITION BY municipio_id ORDER BY delivered_for, landed_at, file_id, line_no)
+)
+SELECT municipio_id, prev_state AS old_state, state AS new_state, delivered_for AS changed_for, file_id, line_no
+FROM seq WHERE rn > 1 AND state IS DISTINCT FROM prev_state"""
+)
+
 DEDUP_REDELIVERED_LINES_SQL = with_records(
     """, kept AS (
   SELECT arg_min(file_id, (landed_at, file_id)) AS file_id FROM landing_files GROUP BY file_name

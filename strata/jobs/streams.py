@@ -122,11 +122,10 @@ STREAMING_GOLD_BY_STATE_SQL = with_records(
 CDC_CHANGES_PER_DAY_SQL = """
 WITH d AS (SELECT DISTINCT ON (change_seq) * FROM municipio_changes ORDER BY change_seq),
 w AS (
-  SELECT to_timestamp(floor(epoch(changed_at) / 86400) * 86400) AS window_start,
-         upper(trim(op, ' ')) AS op, captured_at
+  SELECT floor(epoch(changed_at) / 86400) * 86400 AS day_start, upper(trim(op, ' ')) AS op, epoch(captured_at) AS captured
   FROM d
 )
-SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, op, count(*) AS events
-FROM w WHERE captured_at <= window_start + INTERVAL 2 DAY
-GROUP BY window_start, op
+SELECT to_timestamp(day_start) AS window_start, to_timestamp(day_start + 86400) AS window_end, op, count(*) AS events
+FROM w WHERE captured <= day_start + 2 * 86400
+GROUP BY day_start, op
 """

@@ -89,6 +89,25 @@ def name_changes(silver_rows: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -
     )
 
 
+def state_changes(silver_rows: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Records whose standardised state differs from the previous record of the same id.
+
+    A municipality does not move between states, so each row points at a delivery that
+    contradicts the one before it: a typo, an unknown code or an id assigned twice.
+    """
+    rows = silver_rows.where(F.col("municipio_id").isNotNull()).select("municipio_id", "state", *RECENCY)
+    prev = with_previous(rows, ["municipio_id"], RECENCY, {"old_state": "state"}, split_rows)
+    changed = prev.where(F.col("_has_neighbour") & ~F.col("old_state").eqNullSafe(F.col("state")))
+    return changed.select(
+        "municipio_id",
+        "old_state",
+        F.col("state").alias("new_state"),
+        F.col("delivered_for").alias("changed_for"),
+        "file_id",
+        "line_no",
+    )
+
+
 def population_by_state(rows: DataFrame) -> DataFrame:
     """Sum of each id's latest reported population by the state of that record.
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,9 +41,22 @@ def run_date_column(on: dt.date | None = DEFAULT_RUN_DATE) -> Column:
     return F.current_date() if on is None else F.lit(on)
 
 
+def stamp_date(df: DataFrame, name: str = "ingestion_date", on: dt.date | None = DEFAULT_RUN_DATE) -> DataFrame:
+    """Add (or replace in place) a date column holding the run date."""
+    return df.withColumn(name, run_date_column(on))
+
+
+def require_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep rows whose given columns are not NULL; an empty string passes."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def bronze(raw: DataFrame, spec: DatasetSpec = MUNICIPALITIES, on: dt.date | None = DEFAULT_RUN_DATE) -> DataFrame:
     """Trim every raw field and stamp the ingestion date; other columns pass through in front."""
-    return trim_columns(raw, spec.fields).withColumn("ingestion_date", run_date_column(on))
+    return stamp_date(trim_columns(raw, spec.fields), "ingestion_date", on)
 
 
 def silver(bronze_df: DataFrame, spec: DatasetSpec = MUNICIPALITIES, strict: bool = False) -> DataFrame:
@@ -53,7 +67,7 @@ def silver(bronze_df: DataFrame, spec: DatasetSpec = MUNICIPALITIES, strict: boo
     """
     key = spec.key
     cast = strict_int(key, spec.key_type, what=key) if strict else lenient_int(key, spec.key_type)
-    out = bronze_df.where(F.col(key).isNotNull()).withColumns(
+    out = require_values(bronze_df, [key]).withColumns(
         {key: cast, **{c: standardize(c) for c in spec.text_columns}}
     )
     if spec.class_column and spec.class_source:

@@ -58,3 +58,7 @@ def test_approx_distinct_within_stated_error(spark, sf001):
     assert set(approx) == {r[0] for r in exact}
     for state, n, _ in exact:
         assert abs(approx[state] - n) <= 0.15 * n, (state, approx[state], n)
+
+
+def test_municipio_state_changes(spark, sf001):
+    assert_same_rows(registry.municipio_state_changes(spark, sf001), registry.MUNICIPIO_STATE_CHANGES_SQL, sf001)
