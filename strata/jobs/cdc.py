@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.jobs.registry import traced_silver
 from strata.jobs.sql_common import STATE_CODES_SQL, with_records
+from strata.functions.time import utc_instant
 from strata.operators import cdc, registry
+from strata.plans import changefeed
 from strata.plans.layers import LayerTables
 from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.catalog import read_table, replace_table
@@ -43,9 +46,19 @@ def cdc_deleted_municipios(spark: SparkSession, source_dir: str) -> DataFrame:
     return cdc.deleted(municipio_changes(spark, source_dir))
 
 
-def cdc_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every version of each municipality with its validity interval."""
-    return cdc.scd2_history(municipio_changes(spark, source_dir))
+def cdc_scd2_history(spark: SparkSession, source_dir: str, first_run_until: dt.datetime = DEFAULT_AS_OF_INSTANT,
+                     tables: tuple[str, str] | None = None) -> DataFrame:
+    """Every version of each municipality with its validity interval, kept in a stored history.
+
+    A first run takes the events captured by ``first_run_until``; a second run takes the whole
+    feed, closing versions the first run left open and appending new ones.
+    """
+    events_table, history_table = tables or (_table("change_log"), _table("history"))
+    changes = municipio_changes(spark, source_dir)
+    changefeed.update_history(changes.where(F.col("captured_at") <= utc_instant(first_run_until)),
+                              events_table, history_table)
+    changefeed.update_history(changes, events_table, history_table)
+    return changefeed.read_history(spark, history_table)
 
 
 def cdc_invalid_events(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
@@ -72,11 +85,16 @@ def cdc_capture_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def cdc_merge_into_registry(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                             table: str | None = None) -> DataFrame:
-    """Build the registry table from delivered files, then merge the feed's winners into it."""
+    """Store the registry from delivered files, then merge the feed into it in place, twice.
+
+    The second merge applies the same events again and changes nothing.
+    """
     table = table or _table("registry")
-    replace_table(registry.current_registry(traced_silver(spark, source_dir, run_date)), table)
-    replace_table(cdc.merge_into_registry(read_table(spark, table), municipio_changes(spark, source_dir)), table)
-    return read_table(spark, table)
+    changefeed.store_registry(registry.current_registry(traced_silver(spark, source_dir, run_date)), table)
+    changes = municipio_changes(spark, source_dir)
+    changefeed.merge_changes(changes, table)
+    changefeed.merge_changes(changes, table)
+    return changefeed.read_registry(spark, table)
 
 
 def registry_vs_changes_mismatch(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

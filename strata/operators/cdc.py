@@ -189,35 +189,57 @@ def capture_lag_percentiles(changes: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def merge_into_registry(registry: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply each id's winning event to a registry of (municipio_id, municipio_name, state).
-
-    Deletes remove the id, upserts set name and state or add the id, and ids without a valid
-    event keep their values. One full outer join on the id; the registry side and the winners
-    side each hold one row per id. Applying the same events again changes nothing.
+def apply_winners(registry: DataFrame, winners: DataFrame) -> DataFrame:
+    """Apply winning events to registry rows that carry ``source`` and a ``deleted`` flag.
+
+    ``registry``: municipio_id (BIGINT), municipio_name, state, source, deleted.
+    ``winners``: one row per id with op (normalised), municipio_name and state as captured.
+    A delete flags the id as deleted, an upsert sets the standardised name and state (adding
+    the id if new) and clears the flag; ids without a winner keep their row. Each winner's
+    row gets source 'changes'. The rule is idempotent: applying the same winners again
+    gives the same rows. One full outer join on the id, each side one row per id.
     """
-    winners = winning_events(changes).select(
+    w = winners.select(
         "municipio_id",
         F.col("op").alias("_op"),
         standardize("municipio_name").alias("_name"),
         standardize("state").alias("_state"),
     )
-    current = registry.select(
-        F.col("municipio_id").cast("bigint").alias("municipio_id"), "municipio_name", "state"
-    )
-    joined = current.join(winners, "municipio_id", "full_outer")
+    joined = registry.join(w, "municipio_id", "full_outer")
     from_event = F.col("_op").isNotNull()
-    kept = joined.where(~F.coalesce(F.col("_op") == "D", F.lit(False)))
-    state = F.when(from_event, F.col("_state")).otherwise(F.col("state"))
-    return kept.select(
+    upsert = from_event & (F.col("_op") != "D")
+    state = F.when(upsert, F.col("_state")).otherwise(F.col("state"))
+    return joined.select(
         "municipio_id",
-        F.when(from_event, F.col("_name")).otherwise(F.col("municipio_name")).alias("municipio_name"),
+        F.when(upsert, F.col("_name")).otherwise(F.col("municipio_name")).alias("municipio_name"),
         state.alias("state"),
         classify(state, REGION_STATES, UNKNOWN_REGION).alias("region"),
-        F.when(from_event, "changes").otherwise("files").alias("source"),
+        F.when(from_event, "changes").otherwise(F.col("source")).alias("source"),
+        F.when(from_event, F.col("_op") == "D").otherwise(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted"),
     )
 
 
+def registry_rows(registry: DataFrame, source: str = "files") -> DataFrame:
+    """Registry rows (id, name, state) in the form ``apply_winners`` expects."""
+    return registry.select(
+        F.col("municipio_id").cast("bigint").alias("municipio_id"),
+        "municipio_name",
+        "state",
+        F.lit(source).alias("source"),
+        F.lit(False).alias("deleted"),
+    )
+
+
+def merge_into_registry(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply each id's winning event to a registry of (municipio_id, municipio_name, state).
+
+    Deletes remove the id, upserts set name and state or add the id, and ids without a valid
+    event keep their values, with source 'files'.
+    """
+    merged = apply_winners(registry_rows(registry), winning_events(changes))
+    return merged.where(~F.col("deleted")).select("municipio_id", "municipio_name", "state", "region", "source")
+
+
 def mismatches(registry: DataFrame, feed_state: DataFrame) -> DataFrame:
     """Ids present on one side only, or on both with a different name or state (NULL equals NULL)."""
     files = registry.select(

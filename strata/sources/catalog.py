@@ -62,6 +62,8 @@ def replace_table(
     """Replace the rows and schema of ``table`` with ``df``, creating it if needed.
 
     Creates the table's namespace when missing. Returns the number of rows written.
+    A partitioned table keeps its partitioning: its new rows are staged and then written over
+    the whole table, since renaming a partitioned table does not carry its partitions along.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace_of(table))
@@ -72,14 +74,19 @@ def replace_table(
     writer = counted.write.format(provider).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    exists = table_exists(spark, table)
+    target = staging if exists or not partition_by else table
     try:
-        writer.saveAsTable(staging)
+        writer.saveAsTable(target)
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
         raise
     rows = int(obs.get["rows"])
-    _set_properties(spark, staging, properties)
-    if table_exists(spark, table):
+    _set_properties(spark, target, properties)
+    if partition_by:
+        if exists:
+            _swap_partitioned(spark, staging, table, provider, partition_by)
+    elif exists:
         spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
         try:
             spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
@@ -93,6 +100,30 @@ def replace_table(
     return rows
 
 
+def _swap_partitioned(spark: SparkSession, staging: str, table: str, provider: str,
+                      partition_by: Sequence[str]) -> None:
+    """Move the staged rows into a partitioned table, then drop the staging table.
+
+    With an unchanged schema every partition of ``table`` is overwritten in place (static
+    overwrite); with a new schema the table is recreated from the staged rows. Either way the
+    staged rows stay readable until the move has succeeded.
+    """
+    staged = read_table(spark, staging)
+    if read_table(spark, table).schema == staged.schema:
+        columns = ", ".join(f"`{c}`" for c in staged.columns)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "static")
+        try:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {columns} FROM {staging}")
+        finally:
+            spark.conf.set(key, previous)
+    else:
+        spark.sql(f"DROP TABLE {table}")
+        staged.write.format(provider).partitionBy(*partition_by).mode("errorifexists").saveAsTable(table)
+    spark.sql(f"DROP TABLE {staging}")
+
+
 def append_table(
     df: DataFrame,
     table: str,
@@ -118,8 +149,8 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     """Replace only the partitions of ``table`` that ``df`` holds rows for; others stay.
 
     Uses dynamic partition overwrite, so a rerun for the same partition values is idempotent.
-    The table is created, partitioned by ``partition_by``, on first use. ``df``'s columns must be
-    in the table's order, partition columns last.
+    The table is created, partitioned by ``partition_by``, on first use; later writes match
+    ``df``'s columns to the table's by name.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace_of(table))
@@ -128,6 +159,7 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
         counted.write.format(provider).partitionBy(*partition_by).mode("errorifexists").saveAsTable(table)
     else:
         # insertInto follows the session's overwrite mode only, so switch it for this write.
+        counted = counted.select(*read_table(spark, table).columns)
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(key)
         spark.conf.set(key, "dynamic")

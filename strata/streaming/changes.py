@@ -9,19 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators.cdc import STATE_COLUMNS, normalized_op, winning_events
 from strata.functions.text import standardize
 from strata.operators.sequence import latest_per_key
-from strata.sources.catalog import (
-    overwrite_partitions,
-    read_table,
-    replace_table,
-    table_exists,
-)
+from strata.plans.keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, rewrite_buckets
+from strata.sources.catalog import read_table, replace_table, table_exists
 
 CHANGES_SCHEMA = (
     "change_seq BIGINT, op STRING, municipio_id BIGINT, municipio_name STRING, state STRING, "
     "population BIGINT, changed_at TIMESTAMP, captured_at TIMESTAMP"
 )
-BUCKETS = 64
-KEYED_COLUMNS = (*STATE_COLUMNS, "deleted", "bucket")
+KEYED_COLUMNS = (*STATE_COLUMNS, "deleted", BUCKET)
 
 
 def read_changes_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,7 +27,7 @@ def read_changes_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def keyed_rows(events: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def keyed_rows(events: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Each id's winning event as a stored row: deletes kept as tombstones, with a hash bucket."""
     winners = winning_events(events)
     return winners.select(
@@ -43,38 +38,34 @@ def keyed_rows(events: DataFrame, buckets: int = BUCKETS) -> DataFrame:
         "changed_at",
         "change_seq",
         (F.col("op") == "D").alias("deleted"),
-        F.pmod(F.xxhash64("municipio_id"), F.lit(buckets)).cast("int").alias("bucket"),
+        bucket_of("municipio_id", buckets).alias(BUCKET),
     )
 
 
-def merge_keyed(updates: DataFrame, table: str, staging: str) -> None:
+def _newest(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
+    both = updates.select(*KEYED_COLUMNS)
+    if stored is not None:
+        both = stored.select(*KEYED_COLUMNS).unionByName(both)
+    merged = latest_per_key(both, ["municipio_id"], ["changed_at", "change_seq"],
+                            ["municipio_name", "state", "population", "deleted", BUCKET])
+    return merged.select(*KEYED_COLUMNS)
+
+
+def merge_keyed(updates: DataFrame, table: str, staging: str | None = None) -> None:
     """Merge winning rows into the keyed table, rewriting only the hash buckets they touch.
 
     The newer row by (changed_at, change_seq) wins, so a late event older than the stored row
     changes nothing, a delete stays as a tombstone that older events cannot undo, and
     merging the same rows twice gives the same table.
     """
-    spark = updates.sparkSession
-    if not table_exists(spark, table):
-        overwrite_partitions(updates.select(*KEYED_COLUMNS), table, ["bucket"])
-        return
-    touched = updates.select("bucket").distinct()
-    stored = read_table(spark, table).join(touched, "bucket", "left_semi")
-    both = stored.select(*KEYED_COLUMNS).unionByName(updates.select(*KEYED_COLUMNS))
-    merged = latest_per_key(both, ["municipio_id"], ["changed_at", "change_seq"],
-                            ["municipio_name", "state", "population", "deleted", "bucket"])
-    # The table cannot be overwritten while the same query reads it: stage the merged buckets.
-    replace_table(merged.select(*KEYED_COLUMNS), staging)
-    overwrite_partitions(read_table(spark, staging), table, ["bucket"])
+    rewrite_buckets(updates, table, _newest, staging)
 
 
 def start_upsert(events: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                         interval: str = "1 minute") -> StreamingQuery:
     """Merge each micro-batch of change events into the keyed registry table."""
-    staging = f"{table}__batch"
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(keyed_rows(batch), table, staging)
+        merge_keyed(keyed_rows(batch), table)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

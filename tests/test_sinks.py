@@ -104,3 +104,15 @@ def test_rerun_gives_same_tables(spark, sf0001):
     first = [tuple(r) for r in layers.full_refresh(spark, sf0001, tables=tables).collect()]
     second = [tuple(r) for r in layers.full_refresh(spark, sf0001, tables=tables).collect()]
     assert first == second
+
+
+def test_replace_partitioned_table_keeps_partitions_readable(spark):
+    table = _name()
+    df = spark.range(10).withColumn("b", F.col("id") % 3)
+    assert replace_table(df, table, partition_by=["b"]) == 10
+    assert read_table(spark, table).count() == 10
+    assert replace_table(df.where(F.col("b") == 1), table, partition_by=["b"]) == 3
+    assert sorted(r.id for r in read_table(spark, table).collect()) == [1, 4, 7]
+    other = spark.createDataFrame([("x", 1)], "code STRING, b BIGINT")
+    assert replace_table(other, table, partition_by=["b"]) == 1
+    assert [tuple(r) for r in read_table(spark, table).collect()] == [("x", 1)]
