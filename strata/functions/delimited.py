@@ -1,9 +1,13 @@
 """Splitting one delimited text line into its fields.
 
-A separator counts only outside double quotes, and a field wrapped whole in quotes loses
-them, so ``1;"A;B";SE`` has the three fields ``1``, ``A;B`` and ``SE``. An empty field is NULL.
-The split is a single regular expression evaluated on the JVM, so parsing stays a narrow,
-codegen-friendly projection however large the input is.
+A separator counts only outside double quotes, that is where an even number of quote
+characters precede it, and a field wrapped whole in quotes loses them, so ``1;"A;B";SE``
+has the three fields ``1``, ``A;B`` and ``SE``. An empty field is NULL.
+
+Both paths are JVM expressions that stay in generated code: a line without a quote splits on
+the bare separator (Java's split needs no regular expression for one plain character); a line
+with quotes is cut at its quotes and folded back together, so that separators inside quotes
+stay in their field.
 """
 
 from __future__ import annotations
@@ -14,21 +18,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _separator_pattern(sep: str, quote: str) -> str:
+def _split_quoted(col: Column, sep: str, quote: str) -> Column:
     s, q = re.escape(sep), re.escape(quote)
-    # A separator followed by an even number of quotes up to the end lies outside quotes.
-    return f"{s}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)"
+    segments = F.split(col, q, -1)
+    # Segment i lies outside quotes when i is even. Start from the fields of segment 0 and
+    # fold in the rest: an inside segment extends the last field (with its opening quote);
+    # an outside segment extends it up to its first separator and adds its other fields.
+    indexed = F.transform(F.slice(segments, 2, F.size(segments) - 1), lambda seg, i: F.struct(seg.alias("seg"), (i + 1).alias("i")))
+
+    def fold(acc: Column, e: Column) -> Column:
+        head = F.slice(acc, 1, F.size(acc) - 1)
+        last = F.element_at(acc, -1)
+        pieces = F.split(e["seg"], s, -1)
+        inside = F.concat(head, F.array(F.concat(last, F.lit(quote), e["seg"])))
+        outside = F.concat(
+            head,
+            F.array(F.concat(last, F.lit(quote), F.get(pieces, 0))),
+            F.slice(pieces, 2, F.size(pieces) - 1),
+        )
+        return F.when(e["i"] % 2 == 1, inside).otherwise(outside)
+
+    return F.aggregate(indexed, F.split(F.get(segments, 0), s, -1), fold)
 
 
 def split_outside_quotes(line: Column | str, sep: str = ";", quote: str = '"') -> Column:
-    """All raw fields of ``line`` as an array of strings, trailing empty fields included.
-
-    Lines without a quote, nearly all of them, split on the bare separator, which the JVM
-    does without a regular expression; only quoted lines pay for the quote-aware pattern.
-    """
+    """All raw fields of ``line`` as an array of strings, trailing empty fields included."""
     col = F.col(line) if isinstance(line, str) else line
-    quoted = F.split(col, _separator_pattern(sep, quote), -1)
-    return F.when(col.contains(quote), quoted).otherwise(F.split(col, re.escape(sep), -1))
+    return F.when(col.contains(quote), _split_quoted(col, sep, quote)).otherwise(F.split(col, re.escape(sep), -1))
 
 
 def unquote(field: Column, quote: str = '"') -> Column:
