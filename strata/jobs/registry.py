@@ -11,10 +11,10 @@ from strata.functions.time import utc_instant
 from strata.jobs.sql_common import with_records
 from strata.operators import manifest, registry
 from strata.operators.records import trimmed_records
-from strata.operators.summaries import largest_first, summarize
+from strata.operators.summaries import largest_first
 from strata.plans.evolution import EVOLVED_COLUMNS, append_evolving, layout_records
 from strata.plans.layers import LayerTables, gold, silver
-from strata.presets import DEFAULT_RUN_DATE, MUNICIPALITIES
+from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.catalog import read_table, replace_table
 from strata.sources.landed import landing_files, municipio_lines
 

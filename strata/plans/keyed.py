@@ -45,7 +45,8 @@ def rewrite_buckets(
         stored = current.join(touched, BUCKET, "left_semi").select(*current.columns)
     else:
         stored = None
-    merged = merge(stored, updates)
+    # Rows of one bucket are gathered before staging, so each bucket is rewritten as few files.
+    merged = merge(stored, updates).hint("rebalance", BUCKET)
     # The table cannot be overwritten by a query that reads it, so the new buckets are staged.
     replace_table(merged, staging)
     overwrite_partitions(read_table(spark, staging), table, [BUCKET])

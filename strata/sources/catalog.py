@@ -70,6 +70,8 @@ def replace_table(
     token = uuid.uuid4().hex[:12]
     staging = f"{table}__staging_{token}"
     retired = f"{table}__retired_{token}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     counted, obs = _counted(df, token)
     writer = counted.write.format(provider).mode("errorifexists")
     if partition_by:
@@ -154,7 +156,9 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace_of(table))
-    counted, obs = _counted(df, uuid.uuid4().hex[:12])
+    # Gather each partition's rows into few tasks (adaptive execution splits a large
+    # partition and merges small ones), so a write makes few files per partition, not one per task.
+    counted, obs = _counted(df.hint("rebalance", *partition_by), uuid.uuid4().hex[:12])
     if not table_exists(spark, table):
         counted.write.format(provider).partitionBy(*partition_by).mode("errorifexists").saveAsTable(table)
     else:
