@@ -23,13 +23,7 @@ MODULES = (layers, files, registry, cdc, streams)
 
 
 def available_jobs() -> dict:
-    jobs = {}
-    for module in MODULES:
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "source_dir"] and not name.startswith("_"):
-                jobs[name] = fn
-    return jobs
+    return {name: getattr(module, name) for module in MODULES for name in module.JOBS}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -17,6 +17,21 @@ from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.catalog import read_table, replace_table
 from strata.sources.landed import municipio_changes
 
+# The jobs of this module, each a function of (spark, source_dir).
+JOBS = (
+    "cdc_dedup_events",
+    "cdc_current_state",
+    "cdc_snapshot_as_of",
+    "cdc_deleted_municipios",
+    "cdc_scd2_history",
+    "cdc_invalid_events",
+    "cdc_out_of_order_events",
+    "cdc_top_changed_municipios",
+    "cdc_capture_lag_percentiles",
+    "cdc_merge_into_registry",
+    "registry_vs_changes_mismatch",
+)
+
 DEFAULT_AS_OF_INSTANT = dt.datetime(2024, 6, 30, 23, 59, 59)
 
 

@@ -15,6 +15,21 @@ from strata.plans.quarantine import split_and_store
 from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.landed import landing_files, municipio_lines
 
+# The jobs of this module, each a function of (spark, source_dir).
+JOBS = (
+    "header_line_detection",
+    "schema_layout_by_file",
+    "manifest_reconciliation",
+    "redelivered_files",
+    "late_landed_files",
+    "quality_profile_by_file",
+    "id_cast_audit",
+    "duplicate_records_by_file",
+    "unknown_state_values",
+    "sender_quality_scorecard",
+    "quarantine_invalid_records",
+)
+
 
 def header_line_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """First lines of files that are headers ingested as data, with their trimmed fields."""

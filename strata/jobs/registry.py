@@ -18,6 +18,24 @@ from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.catalog import read_table, replace_table
 from strata.sources.landed import landing_files, municipio_lines
 
+# The jobs of this module, each a function of (spark, source_dir).
+JOBS = (
+    "silver_lineage",
+    "current_registry",
+    "registry_snapshot_as_of",
+    "registry_count_by_state",
+    "municipio_name_changes",
+    "municipio_state_changes",
+    "evolved_bronze_ingest",
+    "population_by_state",
+    "dedup_redelivered_lines",
+    "gold_as_of_landed",
+    "deliveries_by_state_and_date",
+    "gold_by_region",
+    "distinct_municipios_by_state",
+    "approx_distinct_municipios_by_state",
+)
+
 DEFAULT_AS_OF_DATE = dt.date(2024, 6, 30)
 DEFAULT_AS_OF_INSTANT = dt.datetime(2024, 6, 30, 23, 59, 59)
 

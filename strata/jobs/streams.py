@@ -29,6 +29,16 @@ from strata.sources.workspace import new_checkpoint
 from strata.streaming import changes as change_streams
 from strata.streaming import layers as line_streams
 
+# The jobs of this module, each a function of (spark, source_dir).
+JOBS = (
+    "incremental_bronze_append",
+    "bronze_daily_overwrite",
+    "streaming_bronze_ingest",
+    "streaming_gold_by_state",
+    "cdc_streaming_upsert",
+    "cdc_changes_per_day",
+)
+
 INCREMENTAL_COLUMNS = ("file_id", "line_no", "municipio_id", "municipio_name", "state", "ingestion_date")
 
 

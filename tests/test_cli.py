@@ -6,7 +6,7 @@ def test_every_job_is_runnable_from_the_command_line():
     for name in ("full_refresh", "bronze_ingest", "quality_profile_by_file", "current_registry",
                  "cdc_scd2_history", "streaming_gold_by_state", "municipio_state_changes"):
         assert name in jobs
-    assert "landed_records" not in jobs or jobs["landed_records"].__name__ == "landed_records"
+    assert "landed_records" not in jobs and "traced_silver" not in jobs
 
 
 def test_cli_writes_a_result(spark, sf0001, tmp_path):
