@@ -9,12 +9,15 @@ the write itself, not by evaluating the source a second time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger("strata")
+
 
 def namespace_of(table: str) -> str:
     """The namespace part of ``namespace.table`` (or ``catalog.namespace.table``)."""
@@ -99,6 +102,7 @@ def replace_table(
     else:
         spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
     spark.catalog.refreshTable(table)
+    log.info("replaced %s: %d rows written", table, rows)
     return rows
 
 
@@ -144,7 +148,9 @@ def append_table(
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
     spark.catalog.refreshTable(table)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    log.info("appended to %s: %d rows written", table, rows)
+    return rows
 
 
 def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str], provider: str = "parquet") -> int:
@@ -172,4 +178,6 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
         finally:
             spark.conf.set(key, previous)
     spark.catalog.refreshTable(table)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    log.info("overwrote partitions of %s: %d rows written", table, rows)
+    return rows
