@@ -61,16 +61,30 @@ def replace_table(
     provider: str = "parquet",
     properties: Mapping[str, str] | None = None,
     partition_by: Sequence[str] | None = None,
+    native: bool = False,
 ) -> int:
     """Replace the rows and schema of ``table`` with ``df``, creating it if needed.
 
     Creates the table's namespace when missing. Returns the number of rows written.
+    With ``native`` the replacement is left to a catalog that supports atomic
+    create-or-replace (Iceberg, Delta and other V2 catalogs): one ``createOrReplace`` call.
     A partitioned table keeps its partitioning: its new rows are staged and then written over
     the whole table, since renaming a partitioned table does not carry its partitions along.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace_of(table))
     token = uuid.uuid4().hex[:12]
+    if native:
+        counted, obs = _counted(df, token)
+        writer = counted.writeTo(table).using(provider)
+        for key, value in (properties or {}).items():
+            writer = writer.tableProperty(key, value)
+        if partition_by:
+            writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
+        writer.createOrReplace()
+        rows = int(obs.get["rows"])
+        log.info("replaced %s: %d rows written", table, rows)
+        return rows
     staging = f"{table}__staging_{token}"
     retired = f"{table}__retired_{token}"
     if partition_by:

@@ -116,3 +116,9 @@ def test_replace_partitioned_table_keeps_partitions_readable(spark):
     other = spark.createDataFrame([("x", 1)], "code STRING, b BIGINT")
     assert replace_table(other, table, partition_by=["b"]) == 1
     assert [tuple(r) for r in read_table(spark, table).collect()] == [("x", 1)]
+
+
+def test_native_replace_is_refused_by_the_session_catalog(spark):
+    # The session catalog has no atomic create-or-replace for file tables; V2 catalogs do.
+    with pytest.raises(Exception):
+        replace_table(spark.range(1), _name(), native=True)
