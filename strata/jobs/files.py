@@ -148,7 +148,7 @@ WITH names AS (
   FROM landing_files GROUP BY file_name HAVING count(*) >= 2
 ), sets AS (
   SELECT f.file_name, f.file_id,
-         list_sort(list((l.line_no, l.line)) FILTER (WHERE l.line_id IS NOT NULL)) AS pairs
+         coalesce(list_sort(list((l.line_no, l.line)) FILTER (WHERE l.line_id IS NOT NULL)), []) AS pairs
   FROM landing_files f LEFT JOIN municipio_lines l USING (file_id)
   WHERE f.file_name IN (SELECT file_name FROM names)
   GROUP BY f.file_name, f.file_id

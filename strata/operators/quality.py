@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import int_text_form, is_int_text
 from strata.functions.text import standardize
-from strata.operators.records import FIELDS, all_fields_trimmed, bind_fields, split_lines, trim_columns
+from strata.operators.records import FIELDS, all_fields_trimmed, bind_fields, split_lines
 from strata.presets import MUNICIPALITIES, SECOND_LAYOUT_HEADER, STATE_CODES
 
-REPLACEMENT_CHAR = "�"
+# U+FFFD, left in text whose encoding was damaged.
+REPLACEMENT_CHAR = "\ufffd"
 
 
 def valid_state(state: Column) -> Column:
@@ -179,6 +180,3 @@ def unknown_states(silver_rows: DataFrame) -> DataFrame:
         .orderBy(F.col("occurrences").desc(), F.col("state").asc_nulls_first())
     )
 
-
-def trimmed(df: DataFrame) -> DataFrame:
-    return trim_columns(df, MUNICIPALITIES.fields)
