@@ -26,6 +26,8 @@ JOBS = (
     "registry_count_by_state",
     "municipio_name_changes",
     "municipio_state_changes",
+    "ids_in_several_states",
+    "late_file_impact_on_gold",
     "evolved_bronze_ingest",
     "population_by_state",
     "dedup_redelivered_lines",
@@ -87,6 +89,17 @@ def municipio_state_changes(spark: SparkSession, source_dir: str, run_date: dt.d
     return registry.state_changes(traced_silver(spark, source_dir, run_date))
 
 
+def ids_in_several_states(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Ids whose deliveries put them under more than one standardised state."""
+    return registry.ids_in_several_states(_silver_rows(spark, source_dir, run_date))
+
+
+def late_file_impact_on_gold(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                             hours: int = manifest.LATE_AFTER_HOURS) -> DataFrame:
+    """Per state, how many gold rows came from files that landed more than ``hours`` late."""
+    return manifest.late_share_by_state(traced_silver(spark, source_dir, run_date), hours)
+
+
 def evolved_records(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Bronze rows of both file layouts, with population, file_id and line_no."""
     return layout_records(municipio_lines(spark, source_dir), run_date)
@@ -242,6 +255,24 @@ SELECT municipio_id, prev_state AS old_state, state AS new_state, delivered_for
 FROM seq WHERE rn > 1 AND state IS DISTINCT FROM prev_state"""
 )
 
+IDS_IN_SEVERAL_STATES_SQL = with_records(
+    """SELECT municipio_id, CAST(count(DISTINCT state) AS INTEGER) AS state_count,
+       list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)) AS states, count(*) AS records
+FROM silver_rows WHERE municipio_id IS NOT NULL GROUP BY municipio_id HAVING count(DISTINCT state) > 1"""
+)
+
+LATE_FILE_IMPACT_ON_GOLD_SQL = with_records(
+    """, flagged AS (
+  SELECT s.state, s.file_id,
+         epoch(f.landed_at) > date_diff('day', DATE '1970-01-01', f.delivered_for) * 86400 + 48 * 3600 AS late
+  FROM silver_rows s JOIN landing_files f USING (file_id)
+)
+SELECT state, count(*) AS municipality_count, count(*) FILTER (WHERE late) AS late_rows,
+       count(DISTINCT CASE WHEN late THEN file_id END) AS late_files,
+       (count(*) FILTER (WHERE late)) / count(*) AS late_share
+FROM flagged GROUP BY state ORDER BY late_rows DESC, state ASC NULLS FIRST"""
+)
+
 DEDUP_REDELIVERED_LINES_SQL = with_records(
     """, kept AS (
   SELECT arg_min(file_id, (landed_at, file_id)) AS file_id FROM landing_files GROUP BY file_name

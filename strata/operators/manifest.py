@@ -130,3 +130,24 @@ def sender_scorecard(files: DataFrame, per_file_records: DataFrame, hours: int =
     return per_sender.select(
         "sender", "files", "records", "rejected", share.alias("rejected_share"), "late_files"
     ).orderBy(F.col("rejected_share").desc_nulls_last(), F.col("sender").asc_nulls_first())
+
+
+def late_share_by_state(rows: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per state: silver rows, rows from files that landed late, those late files, and the share.
+
+    ``rows`` are silver rows with file_id, delivered_for and landed_at. Sizes what a late
+    delivery changes in gold, and so what to reprocess when late files keep arriving.
+    """
+    late = is_late(hours)
+    per_state = rows.groupBy("state").agg(
+        F.count(F.lit(1)).alias("municipality_count"),
+        F.sum(late.cast("bigint")).alias("late_rows"),
+        F.countDistinct(F.when(late, F.col("file_id"))).alias("late_files"),
+    )
+    return per_state.select(
+        "state",
+        "municipality_count",
+        "late_rows",
+        "late_files",
+        (F.col("late_rows") / F.col("municipality_count")).alias("late_share"),
+    ).orderBy(F.col("late_rows").desc(), F.col("state").asc_nulls_first())

@@ -108,6 +108,22 @@ def state_changes(silver_rows: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS)
     )
 
 
+def ids_in_several_states(silver_rows: DataFrame) -> DataFrame:
+    """Ids recorded under more than one non-NULL standardised state, with those states sorted.
+
+    The set per id holds distinct state values only, so its size is bounded by the number of
+    state spellings, not by the id's record count; it is built by partial aggregation.
+    """
+    rows = silver_rows.where(F.col("municipio_id").isNotNull())
+    per_id = rows.groupBy("municipio_id").agg(
+        F.array_sort(F.collect_set("state")).alias("states"),
+        F.count(F.lit(1)).alias("records"),
+    )
+    return per_id.where(F.size("states") > 1).select(
+        "municipio_id", F.size("states").alias("state_count"), "states", "records"
+    )
+
+
 def population_by_state(rows: DataFrame) -> DataFrame:
     """Sum of each id's latest reported population by the state of that record.
 

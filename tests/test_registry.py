@@ -62,3 +62,11 @@ def test_approx_distinct_within_stated_error(spark, sf001):
 
 def test_municipio_state_changes(spark, sf001):
     assert_same_rows(registry.municipio_state_changes(spark, sf001), registry.MUNICIPIO_STATE_CHANGES_SQL, sf001)
+
+
+def test_ids_in_several_states(spark, sf001):
+    assert_same_rows(registry.ids_in_several_states(spark, sf001), registry.IDS_IN_SEVERAL_STATES_SQL, sf001)
+
+
+def test_late_file_impact_on_gold(spark, sf001):
+    assert_same_rows(registry.late_file_impact_on_gold(spark, sf001), registry.LATE_FILE_IMPACT_ON_GOLD_SQL, sf001, ordered=True)
