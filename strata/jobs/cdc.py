@@ -100,15 +100,14 @@ def cdc_capture_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def cdc_merge_into_registry(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                             table: str | None = None) -> DataFrame:
-    """Store the registry from delivered files, then merge the feed into it in place, twice.
+    """Store the registry from delivered files, then merge the feed into it in place.
 
-    The second merge applies the same events again and changes nothing.
+    Only the hash buckets holding changed ids are rewritten; merging the same events again
+    changes nothing.
     """
     table = table or _table("registry")
     changefeed.store_registry(registry.current_registry(traced_silver(spark, source_dir, run_date)), table)
-    changes = municipio_changes(spark, source_dir)
-    changefeed.merge_changes(changes, table)
-    changefeed.merge_changes(changes, table)
+    changefeed.merge_changes(municipio_changes(spark, source_dir), table)
     return changefeed.read_registry(spark, table)
 
 

@@ -61,3 +61,21 @@ def test_cdc_merge_into_registry(spark, sf001):
 
 def test_registry_vs_changes_mismatch(spark, sf001):
     assert_same_rows(cdc.registry_vs_changes_mismatch(spark, sf001), cdc.REGISTRY_VS_CHANGES_MISMATCH_SQL, sf001)
+
+
+def test_merge_in_place_is_idempotent_and_keeps_untouched_buckets(spark, sf001):
+    from strata.plans import changefeed
+    from strata.plans.layers import LayerTables
+    from strata.sources.catalog import read_table
+    from strata.sources.landed import municipio_changes
+
+    table = LayerTables.fresh().silver.replace(".municipios", ".registry")
+    first = sorted(map(tuple, cdc.cdc_merge_into_registry(spark, sf001, table=table).collect()), key=repr)
+    changefeed.merge_changes(municipio_changes(spark, sf001), table)
+    assert sorted(map(tuple, changefeed.read_registry(spark, table).collect()), key=repr) == first
+    # A batch touching one id rewrites only that id's bucket.
+    before = {r.bucket: r.n for r in read_table(spark, table).groupBy("bucket").count().withColumnRenamed("count", "n").collect()}
+    one = municipio_changes(spark, sf001).orderBy("change_seq").limit(1)
+    changefeed.merge_changes(one, table)
+    after = {r.bucket: r.n for r in read_table(spark, table).groupBy("bucket").count().withColumnRenamed("count", "n").collect()}
+    assert after == before
