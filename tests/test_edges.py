@@ -110,3 +110,30 @@ def test_out_of_order_needs_strictly_later_change(spark):
     ], CHANGES_SCHEMA)
     rows = {r.change_seq: r.capture_delay_seconds for r in cdc.out_of_order(changes).collect()}
     assert rows == {1: 36000}
+
+
+def test_daily_counts_drop_events_captured_too_late(spark, tmp_path):
+    from strata.plans.layers import LayerTables
+    from strata.sources.catalog import read_table
+    from strata.streaming import changes as change_streams
+
+    day = dt.datetime(2024, 3, 1)
+    rows = [
+        (1, "U", 1, "a", "SP", None, day + dt.timedelta(hours=3), day + dt.timedelta(hours=4)),
+        (2, "u", 2, "b", "SP", None, day + dt.timedelta(hours=5), day + dt.timedelta(hours=48)),       # at the limit
+        (3, "U", 3, "c", "SP", None, day + dt.timedelta(hours=6), day + dt.timedelta(hours=48, seconds=1)),  # too late
+        (4, "D", 4, None, None, None, day + dt.timedelta(hours=30), day + dt.timedelta(hours=31)),
+        (4, "D", 4, None, None, None, day + dt.timedelta(hours=30), day + dt.timedelta(hours=31)),     # redelivered
+        (5, "X", 5, "e", "SP", None, day + dt.timedelta(hours=30), day + dt.timedelta(hours=30)),
+    ]
+    folder = tmp_path / "changes"
+    spark.createDataFrame(rows, CHANGES_SCHEMA).coalesce(1).write.parquet(str(folder / "part1"))
+    table = LayerTables.fresh().gold.replace(".municipios_by_state", ".changes_per_day")
+    events = change_streams.read_changes_stream(spark, str(folder) + "/*")
+    change_streams.start_daily_counts(events, table, str(tmp_path / "checkpoint")).awaitTermination()
+    got = {(r.window_start, r.op): r.events for r in read_table(spark, table).collect()}
+    assert got == {
+        (day, "U"): 2,
+        (day + dt.timedelta(days=1), "D"): 1,
+        (day + dt.timedelta(days=1), "X"): 1,
+    }
