@@ -48,9 +48,12 @@ def split_outside_quotes(line: Column | str, sep: str = ";", quote: str = '"') -
 
 
 def unquote(field: Column, quote: str = '"') -> Column:
-    """Drop the quotes around a field that is quoted whole; other text is unchanged."""
+    """Drop the quotes around a field that is quoted whole; other text is unchanged.
+
+    The pattern runs only on fields that start with a quote, so plain fields cost one check.
+    """
     q = re.escape(quote)
-    return F.regexp_replace(field, f"^{q}(.*){q}$", "$1")
+    return F.when(field.startswith(quote), F.regexp_replace(field, f"^{q}(.*){q}$", "$1")).otherwise(field)
 
 
 def field_at(fields: Column, index: int, quote: str = '"') -> Column:

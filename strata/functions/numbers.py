@@ -23,9 +23,23 @@ def _integer_part(c: Column) -> Column:
     return F.regexp_extract(c, INT_TEXT, 1)
 
 
+# Up to this many plain digits always fit the type, so such text is cast without a pattern.
+_SAFE_DIGITS = {"int": 9, "bigint": 18}
+
+
 def lenient_int(c: Column | str, to: str = "int") -> Column:
-    """Integer part of valid integer text as ``to``; NULL for other text or out of range."""
-    return _integer_part(_col(c)).try_cast(to)
+    """Integer part of valid integer text as ``to``; NULL for other text or out of range.
+
+    Short runs of plain digits, the common case, are cast directly; anything else goes
+    through the full pattern.
+    """
+    col = _col(c)
+    general = _integer_part(col).try_cast(to)
+    safe = _SAFE_DIGITS.get(to)
+    if safe is None:
+        return general
+    plain = (F.translate(col, "0123456789", "") == "") & F.length(col).between(1, safe)
+    return F.when(plain, col.try_cast(to)).otherwise(general)
 
 
 def is_int_text(c: Column | str, to: str = "int") -> Column:
