@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators.cdc import STATE_COLUMNS, normalized_op, winning_events
 from strata.functions.text import standardize
 from strata.operators.sequence import latest_per_key
-from strata.plans.keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, rewrite_buckets
+from strata.plans.keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, rewrite_buckets, stored_buckets
 from strata.sources.catalog import read_table, replace_table, table_exists
 
 CHANGES_SCHEMA = (
@@ -51,21 +51,27 @@ def _newest(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
     return merged.select(*KEYED_COLUMNS)
 
 
-def merge_keyed(updates: DataFrame, table: str, staging: str | None = None) -> None:
+def merge_keyed(updates: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS, staging: str | None = None) -> None:
     """Merge winning rows into the keyed table, rewriting only the hash buckets they touch.
 
     The newer row by (changed_at, change_seq) wins, so a late event older than the stored row
     changes nothing, a delete stays as a tombstone that older events cannot undo, and
     merging the same rows twice gives the same table.
     """
-    rewrite_buckets(updates, table, _newest, staging)
+    rewrite_buckets(updates, table, _newest, buckets, staging)
 
 
 def start_upsert(events: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                        interval: str = "1 minute") -> StreamingQuery:
-    """Merge each micro-batch of change events into the keyed registry table."""
+                 interval: str = "1 minute", buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Merge each micro-batch of change events into the keyed registry table.
+
+    A stream's first batch says little about the table's final size, so the bucket count is
+    a parameter; an existing table keeps the count it was created with.
+    """
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(keyed_rows(batch), table)
+        n = stored_buckets(batch.sparkSession, table) or buckets
+        merge_keyed(keyed_rows(batch, n), table, n)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -98,8 +104,7 @@ def daily_counts_stream(events: DataFrame, lateness_hours: int = 24) -> DataFram
 
 
 def start_daily_counts(events: DataFrame, table: str, checkpoint: str, lateness_hours: int = 24,
-                       available_now: bool = True,
-                        interval: str = "1 minute") -> StreamingQuery:
+                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep ``table`` holding the daily counts; each micro-batch replaces the windows it updated."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
