@@ -122,3 +122,16 @@ def test_native_replace_is_refused_by_the_session_catalog(spark):
     # The session catalog has no atomic create-or-replace for file tables; V2 catalogs do.
     with pytest.raises(Exception):
         replace_table(spark.range(1), _name(), native=True)
+
+
+def test_keyed_tables_keep_their_bucket_count(spark):
+    from strata.plans.keyed import BUCKET, bucket_of, buckets_for_rows, rewrite_buckets, stored_buckets
+
+    assert buckets_for_rows(0) == 1 and buckets_for_rows(2_500_000) == 3
+    table = _name("keyed")
+    rows = spark.range(100).withColumn(BUCKET, bucket_of("id", 4))
+    rewrite_buckets(rows, table, lambda stored, updates: updates, 4)
+    assert stored_buckets(spark, table) == 4
+    with pytest.raises(ValueError, match="4 buckets"):
+        rewrite_buckets(spark.range(1).withColumn(BUCKET, bucket_of("id", 8)), table, lambda s, u: u, 8)
+    assert read_table(spark, table).count() == 100
