@@ -12,7 +12,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Falls back to the session's warehouse folder, which a cluster also keeps on shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a remote (Spark Connect) session has no SparkContext
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
