@@ -12,7 +12,7 @@ from strata.jobs.sql_common import STATE_CODES_SQL, with_records
 from strata.functions.time import utc_instant
 from strata.operators import cdc, registry
 from strata.plans import changefeed
-from strata.plans.layers import LayerTables
+from strata.plans.layers import fresh_table
 from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.catalog import read_table, replace_table
 from strata.sources.landed import municipio_changes
@@ -36,7 +36,7 @@ DEFAULT_AS_OF_INSTANT = dt.datetime(2024, 6, 30, 23, 59, 59)
 
 
 def _table(kind: str) -> str:
-    return LayerTables.fresh().silver.replace(".municipios", f".{kind}")
+    return fresh_table("silver", kind)
 
 
 def cdc_dedup_events(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.jobs.sql_common import STATE_CODES_SQL, with_records
 from strata.operators import manifest, quality
 from strata.operators.records import trimmed_records
-from strata.plans.layers import LayerTables, silver
+from strata.plans.layers import fresh_table, silver
 from strata.plans.quarantine import split_and_store
 from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.landed import landing_files, municipio_lines
@@ -96,9 +96,8 @@ def sender_quality_scorecard(spark: SparkSession, source_dir: str,
 def quarantine_invalid_records(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                                clean_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
     """Store clean silver rows and rejected records apart; returns the stored quarantine."""
-    tables = LayerTables.fresh()
-    clean_table = clean_table or tables.silver + "_clean"
-    quarantine_table = quarantine_table or tables.silver + "_quarantine"
+    clean_table = clean_table or fresh_table("silver", "municipios_clean")
+    quarantine_table = quarantine_table or fresh_table("silver", "municipios_quarantine")
     records = trimmed_records(municipio_lines(spark, source_dir))
     return split_and_store(records, clean_table, quarantine_table, run_date)
 

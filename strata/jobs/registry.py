@@ -13,7 +13,7 @@ from strata.operators import manifest, registry
 from strata.operators.records import trimmed_records
 from strata.operators.summaries import largest_first
 from strata.plans.evolution import EVOLVED_COLUMNS, append_evolving, layout_records
-from strata.plans.layers import LayerTables, gold, silver
+from strata.plans.layers import fresh_table, gold, silver
 from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.catalog import read_table, replace_table
 from strata.sources.landed import landing_files, municipio_lines
@@ -63,7 +63,7 @@ def _silver_columns() -> list[str]:
 def current_registry(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                      table: str | None = None) -> DataFrame:
     """Replace the registry table with the latest delivered record of every id; returns it."""
-    table = table or LayerTables.fresh().silver.replace(".municipios", ".registry")
+    table = table or fresh_table("silver", "registry")
     replace_table(registry.current_registry(traced_silver(spark, source_dir, run_date)), table)
     return read_table(spark, table)
 
@@ -112,7 +112,7 @@ def evolved_bronze_ingest(spark: SparkSession, source_dir: str, run_date: dt.dat
     The first run stores rows without population; the second adds the column to the stored
     table and appends, so the earlier rows stay untouched and read population as NULL.
     """
-    table = table or LayerTables.fresh().bronze
+    table = table or fresh_table("bronze", "municipios")
     rows = evolved_records(spark, source_dir, run_date)
     append_evolving(rows.where(~F.col("v2")).drop("v2", "population"), table)
     append_evolving(rows.where(F.col("v2")).drop("v2"), table)

@@ -22,7 +22,7 @@ from strata.plans.incremental import (
     overwrite_dates,
     read_incremental_bronze,
 )
-from strata.plans.layers import LayerTables
+from strata.plans.layers import fresh_table
 from strata.sources.catalog import read_table
 from strata.sources.landed import landing_files, municipio_lines, stream_path
 from strata.sources.workspace import new_checkpoint
@@ -49,7 +49,7 @@ def incremental_bronze_append(spark: SparkSession, source_dir: str, landed_by: d
     The first run sees the manifest as it stood at ``landed_by``, the second the whole
     manifest, and a third finds nothing new and writes nothing.
     """
-    tables = IncrementalTables.beside(bronze or LayerTables.fresh().bronze)
+    tables = IncrementalTables.beside(bronze or fresh_table("bronze", "municipios"))
     files = landing_files(spark, source_dir)
     lines = municipio_lines(spark, source_dir)
     append_new_files(files.where(F.col("landed_at") <= utc_instant(landed_by)), lines, tables)
@@ -60,7 +60,7 @@ def incremental_bronze_append(spark: SparkSession, source_dir: str, landed_by: d
 
 def bronze_daily_overwrite(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Bronze stored by business date: a run for all dates, then a rerun of the earliest date."""
-    table = table or LayerTables.fresh().bronze + "_by_date"
+    table = table or fresh_table("bronze", "municipios_by_date")
     files = landing_files(spark, source_dir)
     lines = municipio_lines(spark, source_dir)
     overwrite_dates(files, lines, table)
@@ -72,7 +72,7 @@ def bronze_daily_overwrite(spark: SparkSession, source_dir: str, table: str | No
 
 def streaming_bronze_ingest(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Stream the landed lines into bronze, stop, restart from the checkpoint; returns bronze."""
-    table = table or LayerTables.fresh().bronze + "_stream"
+    table = table or fresh_table("bronze", "municipios_stream")
     checkpoint = new_checkpoint(spark, "bronze-stream")
     for _ in range(2):
         lines = line_streams.read_lines_stream(spark, stream_path(source_dir, "municipio_lines"))
@@ -82,7 +82,7 @@ def streaming_bronze_ingest(spark: SparkSession, source_dir: str, table: str | N
 
 def streaming_gold_by_state(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Stream the landed lines into per-state gold counts, restart once; returns the published table."""
-    table = table or LayerTables.fresh().gold + "_stream"
+    table = table or fresh_table("gold", "municipios_by_state_stream")
     checkpoint = new_checkpoint(spark, "gold-stream")
     for _ in range(2):
         lines = line_streams.read_lines_stream(spark, stream_path(source_dir, "municipio_lines"))
@@ -92,7 +92,7 @@ def streaming_gold_by_state(spark: SparkSession, source_dir: str, table: str | N
 
 def cdc_streaming_upsert(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Merge the streamed change feed into a keyed registry table, restart once; returns it."""
-    table = table or LayerTables.fresh().silver.replace(".municipios", ".registry_stream")
+    table = table or fresh_table("silver", "registry_stream")
     checkpoint = new_checkpoint(spark, "cdc-upsert")
     for _ in range(2):
         events = change_streams.read_changes_stream(spark, stream_path(source_dir, "municipio_changes"))
@@ -103,7 +103,7 @@ def cdc_streaming_upsert(spark: SparkSession, source_dir: str, table: str | None
 def cdc_changes_per_day(spark: SparkSession, source_dir: str, lateness_hours: int = 24,
                         table: str | None = None) -> DataFrame:
     """Daily event counts per op from the streamed feed, dropping events captured too late."""
-    table = table or LayerTables.fresh().gold.replace(".municipios_by_state", ".changes_per_day")
+    table = table or fresh_table("gold", "changes_per_day")
     checkpoint = new_checkpoint(spark, "cdc-daily")
     for _ in range(2):
         events = change_streams.read_changes_stream(spark, stream_path(source_dir, "municipio_changes"))

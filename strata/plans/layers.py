@@ -83,6 +83,11 @@ def gold(silver_df: DataFrame, spec: DatasetSpec = MUNICIPALITIES) -> DataFrame:
     return largest_first(summary, spec.count_as, [spec.group_by])
 
 
+def fresh_table(layer: str, name: str) -> str:
+    """``<layer>_<token>.<name>``: a table in a namespace of its own, for a run that must not meet earlier tables."""
+    return f"{layer}_{uuid.uuid4().hex[:10]}.{name}"
+
+
 @dataclass(frozen=True)
 class LayerTables:
     """Catalog names of the three layer tables, each as ``namespace.table``."""
