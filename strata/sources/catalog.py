@@ -9,7 +9,9 @@ the write itself, not by evaluating the source a second time.
 
 from __future__ import annotations
 
+import contextlib
 import logging
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -18,6 +20,22 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger("strata")
 
+# Partition overwrites switch the session's overwrite mode for one write; writes from other
+# threads of this process wait, so none of them runs under the other mode.
+_OVERWRITE_MODE = threading.Lock()
+
+
+@contextlib.contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    with _OVERWRITE_MODE:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, mode)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)
+
 
 def namespace_of(table: str) -> str:
     """The namespace part of ``namespace.table`` (or ``catalog.namespace.table``)."""
@@ -131,13 +149,8 @@ def _swap_partitioned(spark: SparkSession, staging: str, table: str, provider: s
     staged = read_table(spark, staging)
     if read_table(spark, table).schema == staged.schema:
         columns = ", ".join(f"`{c}`" for c in staged.columns)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "static")
-        try:
+        with _overwrite_mode(spark, "static"):
             spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {columns} FROM {staging}")
-        finally:
-            spark.conf.set(key, previous)
     else:
         spark.sql(f"DROP TABLE {table}")
         staged.write.format(provider).partitionBy(*partition_by).mode("errorifexists").saveAsTable(table)
@@ -184,13 +197,8 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     else:
         # insertInto follows the session's overwrite mode only, so switch it for this write.
         counted = counted.select(*read_table(spark, table).columns)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
-        try:
+        with _overwrite_mode(spark, "dynamic"):
             counted.write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(key, previous)
     spark.catalog.refreshTable(table)
     rows = int(obs.get["rows"])
     log.info("overwrote partitions of %s: %d rows written", table, rows)
