@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.classify import classify
@@ -19,6 +19,22 @@ from strata.presets import REGION_STATES, UNKNOWN_REGION
 RECENCY = ("delivered_for", "landed_at", "file_id", "line_no")
 
 
+# Seconds after its business date's start up to which a landing time still orders records
+# finely; later landings on the same date share the last position (ties keep their order).
+_LANDING_SPREAD_SECONDS = 10_000_000
+
+
+def delivery_position() -> Column:
+    """A number that never decreases along (delivered_for, landed_at, ...): day, then landing second.
+
+    Lets a municipality with very many records be cut into ranges finer than one business day.
+    """
+    day = F.unix_date(F.col("delivered_for")).cast("bigint")
+    after_start = F.unix_seconds(F.col("landed_at")) - day * F.lit(86400)
+    spread = F.least(F.greatest(after_start, F.lit(0)), F.lit(_LANDING_SPREAD_SECONDS - 1))
+    return day * F.lit(_LANDING_SPREAD_SECONDS) + spread
+
+
 def with_delivery(rows: DataFrame, files: DataFrame, columns: tuple[str, ...] = ("delivered_for", "landed_at")) -> DataFrame:
     """Attach the delivering file's manifest columns to rows that carry a file_id.
 
@@ -77,7 +93,8 @@ def name_changes(silver_rows: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -
     rows = silver_rows.where(F.col("municipio_id").isNotNull()).select(
         "municipio_id", "municipio_name", *RECENCY
     )
-    prev = with_previous(rows, ["municipio_id"], RECENCY, {"old_name": "municipio_name"}, split_rows)
+    prev = with_previous(rows, ["municipio_id"], RECENCY, {"old_name": "municipio_name"}, split_rows,
+                         delivery_position())
     changed = prev.where(F.col("_has_neighbour") & ~F.col("old_name").eqNullSafe(F.col("municipio_name")))
     return changed.select(
         "municipio_id",
@@ -96,7 +113,7 @@ def state_changes(silver_rows: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS)
     contradicts the one before it: a typo, an unknown code or an id assigned twice.
     """
     rows = silver_rows.where(F.col("municipio_id").isNotNull()).select("municipio_id", "state", *RECENCY)
-    prev = with_previous(rows, ["municipio_id"], RECENCY, {"old_state": "state"}, split_rows)
+    prev = with_previous(rows, ["municipio_id"], RECENCY, {"old_state": "state"}, split_rows, delivery_position())
     changed = prev.where(F.col("_has_neighbour") & ~F.col("old_state").eqNullSafe(F.col("state")))
     return changed.select(
         "municipio_id",

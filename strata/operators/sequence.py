@@ -49,13 +49,15 @@ def _as_number(df: DataFrame, column: str) -> Column:
 
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_column: str,
-                   split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataFrame, bool]:
+                   split_rows: int = DEFAULT_SPLIT_ROWS, position: Column | None = None) -> tuple[DataFrame, bool]:
     """Add ``_range`` (0 for ordinary keys, the range index within a hot key) and ``_hot``.
 
-    Returns the frame and whether any key is hot. Ranges follow ``order_column``, so all rows
-    of range i come before all rows of range i + 1 in the key's order.
+    Returns the frame and whether any key is hot. Ranges cut ``position``, a number that never
+    decreases along the key's order (by default ``order_column`` as a number), so all rows of
+    range i come before all rows of range i + 1. A finer position splits a hot key further:
+    rows with equal positions always share a range.
     """
-    x = _as_number(df, order_column)
+    x = _as_number(df, order_column) if position is None else position
     stats = (
         df.select(*keys, x.alias("_x"))
         .groupBy(*keys)
@@ -75,15 +77,17 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_column: str,
 
 
 def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str],
-               direction: str = "previous", split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+               direction: str = "previous", split_rows: int = DEFAULT_SPLIT_ROWS,
+               position: Column | None = None) -> DataFrame:
     """Add, per row, values of the previous (or next) row of its key in ``order``.
 
     ``columns`` maps new column names to source columns; a row without such a neighbour gets
-    NULLs. Also adds ``_has_neighbour``. ``order`` must be a total order within each key.
+    NULLs. Also adds ``_has_neighbour``. ``order`` must be a total order within each key;
+    ``position`` (see ``split_hot_keys``) defaults to the first order column.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
-    ranged, hot = split_hot_keys(df, keys, order[0], split_rows)
+    ranged, hot = split_hot_keys(df, keys, order[0], split_rows, position)
     w = Window.partitionBy(*keys, RANGE).orderBy(*[F.col(c).asc() for c in order])
     shift = F.lag if direction == "previous" else F.lead
     edge_flag = F.row_number().over(w) == 1 if direction == "previous" else F.lead(F.lit(1)).over(w).isNull()
@@ -118,15 +122,15 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str],
-                  split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+                  split_rows: int = DEFAULT_SPLIT_ROWS, position: Column | None = None) -> DataFrame:
     """Values of the previous row of the same key; ``_has_neighbour`` tells whether there is one."""
-    return neighbours(df, keys, order, columns, "previous", split_rows)
+    return neighbours(df, keys, order, columns, "previous", split_rows, position)
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str],
-              split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+              split_rows: int = DEFAULT_SPLIT_ROWS, position: Column | None = None) -> DataFrame:
     """Values of the next row of the same key; ``_has_neighbour`` tells whether there is one."""
-    return neighbours(df, keys, order, columns, "next", split_rows)
+    return neighbours(df, keys, order, columns, "next", split_rows, position)
 
 
 def later_minimum(df: DataFrame, keys: Sequence[str], order_column: str, value: str, out: str,

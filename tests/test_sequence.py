@@ -39,3 +39,30 @@ def test_neighbours_small_rows_with_empty_ranges(spark):
     assert prev[("b", 5)] == (None, False)
     nxt = {(r.k, r.t): r.n for r in with_next(df, ["k"], ["t"], {"n": "v"}, 2).collect()}
     assert nxt[("a", 3)] == "v100" and nxt[("a", 101)] == "v1000" and nxt[("a", 1000)] is None
+
+
+def test_delivery_position_splits_a_hot_id_within_one_day(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.operators.registry import RECENCY, delivery_position
+    from strata.operators.sequence import split_hot_keys
+
+    # Made-up deliveries: one id in 40 files of the same business date, landing a minute apart.
+    day = dt.date(2024, 5, 1)
+    rows = [(7, f"N{i % 3}", day, dt.datetime(2024, 5, 1, 8) + dt.timedelta(minutes=i), i, 1) for i in range(40)]
+    df = spark.createDataFrame(rows, "municipio_id INT, municipio_name STRING, delivered_for DATE, landed_at TIMESTAMP, file_id BIGINT, line_no INT")
+    by_day, _ = split_hot_keys(df, ["municipio_id"], "delivered_for", 10)
+    by_position, _ = split_hot_keys(df, ["municipio_id"], "delivered_for", 10, delivery_position())
+    assert by_day.select(F.countDistinct("_range")).first()[0] == 1
+    assert by_position.select(F.countDistinct("_range")).first()[0] == 4
+    prev = with_previous(df, ["municipio_id"], RECENCY, {"p": "municipio_name"}, 10, delivery_position())
+    got = {r.file_id: r.p for r in prev.collect()}
+    assert got[0] is None and all(got[i] == f"N{(i - 1) % 3}" for i in range(1, 40))
+
+
+@pytest.mark.parametrize("split_rows", [3, 40])
+def test_state_changes_with_split_hot_keys(spark, sf001, split_rows):
+    rows = registry.traced_silver(spark, sf001)
+    assert_same_rows(registry_ops.state_changes(rows, split_rows), registry.MUNICIPIO_STATE_CHANGES_SQL, sf001)
