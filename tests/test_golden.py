@@ -141,6 +141,6 @@ def test_byte_order_mark_and_crlf(spark):
     folder = tempfile.mkdtemp(prefix="strata-bom-")
     path = os.path.join(folder, "bom.csv")
     with open(path, "wb") as f:
-        f.write("﻿201;São;SP\r\n202;Ipê;MG\r\n".encode("utf-8"))
+        f.write("\ufeff201;São;SP\r\n202;Ipê;MG\r\n".encode("utf-8"))
     rows = [tuple(r) for r in read_delimited(spark, path).collect()]
     assert rows == [("201", "São", "SP"), ("202", "Ipê", "MG")]
