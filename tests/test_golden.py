@@ -144,3 +144,13 @@ def test_byte_order_mark_and_crlf(spark):
         f.write("\ufeff201;São;SP\r\n202;Ipê;MG\r\n".encode("utf-8"))
     rows = [tuple(r) for r in read_delimited(spark, path).collect()]
     assert rows == [("201", "São", "SP"), ("202", "Ipê", "MG")]
+
+
+def test_records_keep_their_source_file(spark):
+    folder = tempfile.mkdtemp(prefix="strata-src-")
+    for name, lines in (("a.csv", ["1;A;SP", "2;B;RJ"]), ("b.csv", ["3;C;MG"])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    rows = read_delimited(spark, folder, with_source=True).collect()
+    got = sorted((r.municipio_id, os.path.basename(r.source_file)) for r in rows)
+    assert got == [("1", "a.csv"), ("2", "a.csv"), ("3", "b.csv")]
