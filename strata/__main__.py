@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="pin the ingestion date (YYYY-MM-DD)")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--output", help="write the result as Parquet to this path instead of printing")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan of the result")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s | %(levelname)s | %(message)s")
@@ -48,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     started = time.perf_counter()
     try:
         result = fn(spark, args.source_dir, **kwargs)
+        if args.explain:
+            result.explain("formatted")
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
             log.info("wrote %s rows to %s", spark.read.parquet(args.output).count(), args.output)
