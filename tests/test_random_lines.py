@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from strata.jobs import layers
+from strata.jobs import files, layers
 from strata.plans.layers import bronze, silver
 from tests.oracle import assert_same_rows
 
@@ -28,8 +28,14 @@ def write_tables(lines: list[str]) -> str:
         }
     )
     pq.write_table(table, os.path.join(folder, "municipio_lines.parquet"))
-    # The statements register every landed table as a view, so the other two exist, empty.
-    pq.write_table(pa.table({"file_id": pa.array([], pa.int64())}), os.path.join(folder, "landing_files.parquet"))
+    # The statements register every landed table as a view; the change feed exists, empty.
+    files = pa.table(
+        {
+            "file_id": pa.array([1, 2, 3, 4], pa.int64()),
+            "file_name": pa.array(["a.csv", "b.csv", "c.csv", "empty.csv"]),
+        }
+    )
+    pq.write_table(files, os.path.join(folder, "landing_files.parquet"))
     pq.write_table(pa.table({"change_seq": pa.array([], pa.int64())}), os.path.join(folder, "municipio_changes.parquet"))
     return folder
 
@@ -42,3 +48,14 @@ def test_random_lines_parse_and_standardize(spark, lines):
     raw = layers.landed_records(spark, folder)
     assert_same_rows(bronze(raw), layers.BRONZE_INGEST_SQL, folder)
     assert_same_rows(silver(bronze(raw)), layers.SILVER_STANDARDIZE_SQL, folder)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(LINES)
+def test_random_lines_audits(spark, lines):
+    folder = write_tables(lines)
+    assert_same_rows(files.quality_profile_by_file(spark, folder), files.QUALITY_PROFILE_BY_FILE_SQL, folder)
+    assert_same_rows(files.id_cast_audit(spark, folder), files.ID_CAST_AUDIT_SQL, folder)
+    assert_same_rows(files.header_line_detection(spark, folder), files.HEADER_LINE_DETECTION_SQL, folder)
+    assert_same_rows(files.schema_layout_by_file(spark, folder), files.SCHEMA_LAYOUT_BY_FILE_SQL, folder)
+    assert_same_rows(files.duplicate_records_by_file(spark, folder), files.DUPLICATE_RECORDS_BY_FILE_SQL, folder)
