@@ -97,7 +97,10 @@ def ids_in_several_states(spark: SparkSession, source_dir: str, run_date: dt.dat
 def late_file_impact_on_gold(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                              hours: int = manifest.LATE_AFTER_HOURS) -> DataFrame:
     """Per state, how many gold rows came from files that landed more than ``hours`` late."""
-    return manifest.late_share_by_state(traced_silver(spark, source_dir, run_date), hours)
+    per_file = _silver_rows(spark, source_dir, run_date, keep=("file_id",)).groupBy("file_id", "state").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return manifest.late_share_by_state(per_file, landing_files(spark, source_dir), hours)
 
 
 def evolved_records(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -127,9 +130,13 @@ def population_by_state(spark: SparkSession, source_dir: str, run_date: dt.date
 
 
 def dedup_redelivered_lines(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Bronze rows of the first landed delivery of each file name only."""
-    kept = manifest.kept_first_deliveries(landing_files(spark, source_dir))
-    lines = municipio_lines(spark, source_dir).join(kept, "file_id", "left_semi")
+    """Bronze rows of the first landed delivery of each file name only.
+
+    Lines are filtered against the later deliveries (usually a few percent of all files), so
+    the side that is broadcast or shuffled against all lines is as small as it can be.
+    """
+    later = manifest.later_deliveries(landing_files(spark, source_dir))
+    lines = municipio_lines(spark, source_dir).join(later, "file_id", "left_anti")
     return trimmed_records(lines).withColumn("ingestion_date", F.lit(run_date))
 
 
@@ -143,15 +150,22 @@ def gold_as_of_landed(spark: SparkSession, source_dir: str, as_of: dt.datetime =
 
 
 def deliveries_by_state_and_date(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Silver rows and contributing files per business date and state."""
-    rows = traced_silver(spark, source_dir, run_date, ("delivered_for",))
-    return rows.groupBy("delivered_for", "state").agg(
-        F.count(F.lit(1)).alias("municipality_count"), F.countDistinct("file_id").alias("files")
+    """Silver rows and contributing files per business date and state.
+
+    Silver rows are counted per (file, state) before the manifest join, so the join moves one
+    row per file and state instead of one per line.
+    """
+    per_file = _silver_rows(spark, source_dir, run_date, keep=("file_id",)).groupBy("file_id", "state").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    dated = registry.with_delivery(per_file, landing_files(spark, source_dir), ("delivered_for",))
+    return dated.groupBy("delivered_for", "state").agg(
+        F.sum("n").alias("municipality_count"), F.countDistinct("file_id").alias("files")
     )
 
 
-def _silver_rows(spark: SparkSession, source_dir: str, run_date: dt.date) -> DataFrame:
-    records = trimmed_records(municipio_lines(spark, source_dir), keep=())
+def _silver_rows(spark: SparkSession, source_dir: str, run_date: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
+    records = trimmed_records(municipio_lines(spark, source_dir), keep=keep)
     return silver(records.withColumn("ingestion_date", F.lit(run_date)))
 
 

@@ -53,6 +53,11 @@ def kept_first_deliveries(files: DataFrame) -> DataFrame:
     return first_delivery(files).select(F.col("first_file_id").alias("file_id"))
 
 
+def later_deliveries(files: DataFrame) -> DataFrame:
+    """The file ids of every delivery after the first of its file name."""
+    return files.select("file_id").join(kept_first_deliveries(files), "file_id", "left_anti")
+
+
 def redelivered(files: DataFrame, lines: DataFrame) -> DataFrame:
     """File names delivered more than once and whether all deliveries hold the same lines.
 
@@ -132,17 +137,18 @@ def sender_scorecard(files: DataFrame, per_file_records: DataFrame, hours: int =
     ).orderBy(F.col("rejected_share").desc_nulls_last(), F.col("sender").asc_nulls_first())
 
 
-def late_share_by_state(rows: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+def late_share_by_state(per_file: DataFrame, files: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per state: silver rows, rows from files that landed late, those late files, and the share.
 
-    ``rows`` are silver rows with file_id, delivered_for and landed_at. Sizes what a late
-    delivery changes in gold, and so what to reprocess when late files keep arriving.
+    ``per_file`` holds silver row counts per (file_id, state) in ``rows``; counting before the
+    join keeps the manifest join at one row per file and state. Sizes what a late delivery
+    changes in gold, and so what to reprocess when late files keep arriving.
     """
-    late = is_late(hours)
-    per_state = rows.groupBy("state").agg(
-        F.count(F.lit(1)).alias("municipality_count"),
-        F.sum(late.cast("bigint")).alias("late_rows"),
-        F.countDistinct(F.when(late, F.col("file_id"))).alias("late_files"),
+    flagged = per_file.join(files.select("file_id", is_late(hours).alias("late")), "file_id")
+    per_state = flagged.groupBy("state").agg(
+        F.sum("rows").alias("municipality_count"),
+        F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0)).alias("late_rows"),
+        F.countDistinct(F.when(F.col("late"), F.col("file_id"))).alias("late_files"),
     )
     return per_state.select(
         "state",
