@@ -11,9 +11,9 @@ from strata.functions.time import utc_instant
 from strata.jobs.sql_common import with_records
 from strata.operators import manifest, registry
 from strata.operators.records import trimmed_records
-from strata.operators.summaries import largest_first
+from strata.operators.summaries import largest_first, summarize
 from strata.plans.evolution import EVOLVED_COLUMNS, append_evolving, layout_records
-from strata.plans.layers import fresh_table, gold, silver
+from strata.plans.layers import fresh_table, silver
 from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.catalog import read_table, replace_table
 from strata.sources.landed import landing_files, municipio_lines
@@ -142,11 +142,21 @@ def dedup_redelivered_lines(spark: SparkSession, source_dir: str, run_date: dt.d
 
 def gold_as_of_landed(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF_INSTANT,
                       run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Gold as it would have been built from the files landed by ``as_of`` (UTC)."""
+    """Gold as it would have been built from the files landed by ``as_of`` (UTC).
+
+    Gold's counts add up over files, so silver rows are summarised per (file, state) first and
+    only those partial summaries are matched with the files landed in time.
+    """
     landed = landing_files(spark, source_dir).where(F.col("landed_at") <= utc_instant(as_of)).select("file_id")
-    lines = municipio_lines(spark, source_dir).join(landed, "file_id", "left_semi")
-    records = trimmed_records(lines, keep=()).withColumn("ingestion_date", F.lit(run_date))
-    return gold(silver(records))
+    per_file = summarize(
+        _silver_rows(spark, source_dir, run_date, keep=("file_id",)),
+        ["file_id", "state"], count_as="n", latest={"latest": "ingestion_date"},
+    )
+    kept = per_file.join(landed, "file_id", "left_semi")
+    summary = kept.groupBy("state").agg(
+        F.sum("n").alias("municipality_count"), F.max("latest").alias("reference_ingestion_date")
+    )
+    return largest_first(summary, "municipality_count", ["state"])
 
 
 def deliveries_by_state_and_date(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
