@@ -123,10 +123,14 @@ def evolved_bronze_ingest(spark: SparkSession, source_dir: str, run_date: dt.dat
 
 
 def population_by_state(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Sum of each municipality's latest reported population, by state."""
-    rows = silver(evolved_records(spark, source_dir, run_date).drop("v2"))
-    traced = registry.with_delivery(rows, landing_files(spark, source_dir))
-    return registry.population_by_state(traced)
+    """Sum of each municipality's latest reported population, by state.
+
+    The manifest's dates and each file's layout are combined per file first, so the lines are
+    joined with one per-file table.
+    """
+    facts = landing_files(spark, source_dir).select("file_id", "delivered_for", "landed_at")
+    rows = layout_records(municipio_lines(spark, source_dir), run_date, file_facts=facts)
+    return registry.population_by_state(silver(rows.drop("v2")))
 
 
 def dedup_redelivered_lines(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

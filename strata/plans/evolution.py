@@ -34,9 +34,19 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     return first.select("file_id", is_second_layout(all_fields_trimmed(F.col(FIELDS))).alias("v2"))
 
 
-def layout_records(lines: DataFrame, on: dt.date | None = DEFAULT_RUN_DATE) -> DataFrame:
-    """Bronze rows of both layouts with population, file_id and line_no, in the evolved column order."""
-    with_layout = lines.join(file_layouts(lines), "file_id", "left").withColumn(
+def layout_records(lines: DataFrame, on: dt.date | None = DEFAULT_RUN_DATE,
+                   file_facts: DataFrame | None = None) -> DataFrame:
+    """Bronze rows of both layouts with population, file_id and line_no, in the evolved column order.
+
+    ``file_facts`` (one row per file_id, e.g. manifest columns) is joined to the layouts first,
+    so the lines meet a single per-file table; its other columns follow ``v2`` in the result.
+    """
+    per_file = file_layouts(lines)
+    extra: list[str] = []
+    if file_facts is not None:
+        extra = [c for c in file_facts.columns if c != "file_id"]
+        per_file = file_facts.join(per_file, "file_id", "left")
+    with_layout = lines.join(per_file, "file_id", "left").withColumn(
         "v2", F.coalesce(F.col("v2"), F.lit(False))
     )
     records = split_lines(
@@ -50,6 +60,7 @@ def layout_records(lines: DataFrame, on: dt.date | None = DEFAULT_RUN_DATE) -> D
         "file_id",
         "line_no",
         "v2",
+        *extra,
     )
     return trim_columns(bound, MUNICIPALITIES.fields)
 
