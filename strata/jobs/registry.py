@@ -27,6 +27,7 @@ JOBS = (
     "municipio_name_changes",
     "municipio_state_changes",
     "ids_in_several_states",
+    "registry_changes_between_dates",
     "late_file_impact_on_gold",
     "evolved_bronze_ingest",
     "population_by_state",
@@ -94,6 +95,15 @@ def ids_in_several_states(spark: SparkSession, source_dir: str, run_date: dt.dat
     return registry.ids_in_several_states(_silver_rows(spark, source_dir, run_date))
 
 
+def registry_changes_between_dates(spark: SparkSession, source_dir: str, before: dt.date = DEFAULT_AS_OF_DATE,
+                                   after: dt.date | None = None, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Ids added, renamed or moved in the registry between two business dates (``after`` None: today's)."""
+    rows = traced_silver(spark, source_dir, run_date)
+    old = registry.registry_as_of(rows, before)
+    new = registry.current_registry(rows) if after is None else registry.registry_as_of(rows, after)
+    return registry.snapshot_changes(old, new)
+
+
 def late_file_impact_on_gold(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                              hours: int = manifest.LATE_AFTER_HOURS) -> DataFrame:
     """Per state, how many gold rows came from files that landed more than ``hours`` late."""
@@ -289,6 +299,31 @@ IDS_IN_SEVERAL_STATES_SQL = with_records(
 FROM silver_rows WHERE municipio_id IS NOT NULL GROUP BY municipio_id HAVING count(DISTINCT state) > 1"""
 )
 
+REGISTRY_CHANGES_BETWEEN_DATES_SQL = with_records(
+    _TRACED
+    + """, before AS (
+  SELECT municipio_id,
+         arg_max_null(municipio_name, (delivered_for, landed_at, file_id, line_no)) AS name,
+         arg_max_null(state, (delivered_for, landed_at, file_id, line_no)) AS state
+  FROM traced WHERE municipio_id IS NOT NULL AND delivered_for <= DATE '2024-06-30' GROUP BY municipio_id
+), after AS (
+  SELECT municipio_id,
+         arg_max_null(municipio_name, (delivered_for, landed_at, file_id, line_no)) AS name,
+         arg_max_null(state, (delivered_for, landed_at, file_id, line_no)) AS state
+  FROM traced WHERE municipio_id IS NOT NULL GROUP BY municipio_id
+), compared AS (
+  SELECT coalesce(b.municipio_id, a.municipio_id) AS municipio_id,
+         CASE WHEN b.municipio_id IS NULL THEN 'added'
+              WHEN a.municipio_id IS NULL THEN 'removed'
+              WHEN b.name IS DISTINCT FROM a.name AND b.state IS DISTINCT FROM a.state THEN 'renamed_and_moved'
+              WHEN b.name IS DISTINCT FROM a.name THEN 'renamed'
+              WHEN b.state IS DISTINCT FROM a.state THEN 'moved' END AS change,
+         b.name AS old_name, a.name AS new_name, b.state AS old_state, a.state AS new_state
+  FROM before b FULL OUTER JOIN after a ON b.municipio_id = a.municipio_id
+)
+SELECT * FROM compared WHERE change IS NOT NULL"""
+)
+
 LATE_FILE_IMPACT_ON_GOLD_SQL = with_records(
     """, flagged AS (
   SELECT s.state, s.file_id,

@@ -151,3 +151,28 @@ def population_by_state(rows: DataFrame) -> DataFrame:
     return latest.groupBy("state").agg(
         F.count(F.lit(1)).alias("municipios"), F.sum("population").alias("population")
     )
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids whose registry record differs between two snapshots of (municipio_id, name, state).
+
+    change: 'added', 'removed', 'renamed', 'moved' (state changed) or 'renamed_and_moved'.
+    One full outer join on the id; NULL equals NULL when names or states are compared.
+    """
+    old = before.select("municipio_id", F.col("municipio_name").alias("old_name"),
+                        F.col("state").alias("old_state"), F.lit(True).alias("_old"))
+    new = after.select("municipio_id", F.col("municipio_name").alias("new_name"),
+                       F.col("state").alias("new_state"), F.lit(True).alias("_new"))
+    joined = old.join(new, "municipio_id", "full_outer")
+    renamed = ~F.col("old_name").eqNullSafe(F.col("new_name"))
+    moved = ~F.col("old_state").eqNullSafe(F.col("new_state"))
+    change = (
+        F.when(F.col("_old").isNull(), "added")
+        .when(F.col("_new").isNull(), "removed")
+        .when(renamed & moved, "renamed_and_moved")
+        .when(renamed, "renamed")
+        .when(moved, "moved")
+    )
+    return joined.select(
+        "municipio_id", change.alias("change"), "old_name", "new_name", "old_state", "new_state"
+    ).where(F.col("change").isNotNull())

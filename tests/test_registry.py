@@ -70,3 +70,8 @@ def test_ids_in_several_states(spark, sf001):
 
 def test_late_file_impact_on_gold(spark, sf001):
     assert_same_rows(registry.late_file_impact_on_gold(spark, sf001), registry.LATE_FILE_IMPACT_ON_GOLD_SQL, sf001, ordered=True)
+
+
+def test_registry_changes_between_dates(spark, sf001):
+    assert_same_rows(registry.registry_changes_between_dates(spark, sf001),
+                     registry.REGISTRY_CHANGES_BETWEEN_DATES_SQL, sf001)
