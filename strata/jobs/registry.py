@@ -98,10 +98,7 @@ def ids_in_several_states(spark: SparkSession, source_dir: str, run_date: dt.dat
 def registry_changes_between_dates(spark: SparkSession, source_dir: str, before: dt.date = DEFAULT_AS_OF_DATE,
                                    after: dt.date | None = None, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Ids added, renamed or moved in the registry between two business dates (``after`` None: today's)."""
-    rows = traced_silver(spark, source_dir, run_date)
-    old = registry.registry_as_of(rows, before)
-    new = registry.current_registry(rows) if after is None else registry.registry_as_of(rows, after)
-    return registry.snapshot_changes(old, new)
+    return registry.registry_changes(traced_silver(spark, source_dir, run_date), before, after)
 
 
 def late_file_impact_on_gold(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,

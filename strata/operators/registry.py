@@ -153,26 +153,57 @@ def population_by_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Ids whose registry record differs between two snapshots of (municipio_id, name, state).
+def registry_changes(silver_rows: DataFrame, before: dt.date, after: dt.date | None = None) -> DataFrame:
+    """Ids whose latest record up to ``before`` and up to ``after`` (None: all records) differ.
 
-    change: 'added', 'removed', 'renamed', 'moved' (state changed) or 'renamed_and_moved'.
-    One full outer join on the id; NULL equals NULL when names or states are compared.
+    Both latest records come out of one grouped pass as conditional ``max(struct(...))`` values
+    and are compared in the same row: one scan, one exchange, no join.
     """
-    old = before.select("municipio_id", F.col("municipio_name").alias("old_name"),
-                        F.col("state").alias("old_state"), F.lit(True).alias("_old"))
-    new = after.select("municipio_id", F.col("municipio_name").alias("new_name"),
-                       F.col("state").alias("new_state"), F.lit(True).alias("_new"))
-    joined = old.join(new, "municipio_id", "full_outer")
+    rows = silver_rows.where(F.col("municipio_id").isNotNull())
+    record = F.struct(*[F.col(c) for c in RECENCY], "municipio_name", "state")
+    upto_after = F.lit(True) if after is None else F.col("delivered_for") <= F.lit(after)
+    both = rows.groupBy("municipio_id").agg(
+        F.max(F.when(F.col("delivered_for") <= F.lit(before), record)).alias("b"),
+        F.max(F.when(upto_after, record)).alias("a"),
+    )
+    compared = both.select(
+        "municipio_id",
+        F.col("b.municipio_name").alias("old_name"),
+        F.col("a.municipio_name").alias("new_name"),
+        F.col("b.state").alias("old_state"),
+        F.col("a.state").alias("new_state"),
+        F.col("b").isNotNull().alias("_old"),
+        F.col("a").isNotNull().alias("_new"),
+    )
+    return _classify_changes(compared)
+
+
+def _classify_changes(compared: DataFrame) -> DataFrame:
     renamed = ~F.col("old_name").eqNullSafe(F.col("new_name"))
     moved = ~F.col("old_state").eqNullSafe(F.col("new_state"))
     change = (
-        F.when(F.col("_old").isNull(), "added")
-        .when(F.col("_new").isNull(), "removed")
+        F.when(~F.col("_old"), "added")
+        .when(~F.col("_new"), "removed")
         .when(renamed & moved, "renamed_and_moved")
         .when(renamed, "renamed")
         .when(moved, "moved")
     )
-    return joined.select(
+    return compared.select(
         "municipio_id", change.alias("change"), "old_name", "new_name", "old_state", "new_state"
     ).where(F.col("change").isNotNull())
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids whose registry record differs between two snapshots of (municipio_id, name, state).
+
+    change: 'added', 'removed', 'renamed', 'moved' (state changed) or 'renamed_and_moved'.
+    One full outer join on the id; NULL equals NULL when names or states are compared.
+    """
+    old = before.select("municipio_id", F.col("municipio_name").alias("old_name"),
+                        F.col("state").alias("old_state"), F.lit(True).alias("_old"))
+    new = after.select("municipio_id", F.col("municipio_name").alias("new_name"),
+                       F.col("state").alias("new_state"), F.lit(True).alias("_new"))
+    joined = old.join(new, "municipio_id", "full_outer").withColumns(
+        {"_old": F.col("_old").isNotNull(), "_new": F.col("_new").isNotNull()}
+    )
+    return _classify_changes(joined)

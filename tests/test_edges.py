@@ -137,3 +137,13 @@ def test_daily_counts_drop_events_captured_too_late(spark, tmp_path):
         (day + dt.timedelta(days=1), "D"): 1,
         (day + dt.timedelta(days=1), "X"): 1,
     }
+
+
+def test_snapshot_changes_between_two_registries(spark):
+    from strata.operators.registry import snapshot_changes
+
+    schema = "municipio_id INT, municipio_name STRING, state STRING"
+    before = spark.createDataFrame([(1, "A", "SP"), (2, "B", "RJ"), (3, "C", None), (4, "D", "MG")], schema)
+    after = spark.createDataFrame([(1, "A", "SP"), (2, "B2", "RJ"), (3, "C", "BA"), (5, "E", "PR")], schema)
+    got = {r.municipio_id: r.change for r in snapshot_changes(before, after).collect()}
+    assert got == {2: "renamed", 3: "moved", 4: "removed", 5: "added"}
