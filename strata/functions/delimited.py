@@ -24,7 +24,8 @@ def _split_quoted(col: Column, sep: str, quote: str) -> Column:
     # Segment i lies outside quotes when i is even. Start from the fields of segment 0 and
     # fold in the rest: an inside segment extends the last field (with its opening quote);
     # an outside segment extends it up to its first separator and adds its other fields.
-    indexed = F.transform(F.slice(segments, 2, F.size(segments) - 1), lambda seg, i: F.struct(seg.alias("seg"), (i + 1).alias("i")))
+    rest = F.slice(segments, 2, F.size(segments) - 1)
+    indexed = F.transform(rest, lambda seg, i: F.struct(seg.alias("seg"), (i + 1).alias("i")))
 
     def fold(acc: Column, e: Column) -> Column:
         head = F.slice(acc, 1, F.size(acc) - 1)

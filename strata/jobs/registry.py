@@ -170,7 +170,8 @@ def gold_as_of_landed(spark: SparkSession, source_dir: str, as_of: dt.datetime =
     return largest_first(summary, "municipality_count", ["state"])
 
 
-def deliveries_by_state_and_date(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def deliveries_by_state_and_date(spark: SparkSession, source_dir: str,
+                                 run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Silver rows and contributing files per business date and state.
 
     Silver rows are counted per (file, state) before the manifest join, so the join moves one
@@ -199,7 +200,8 @@ def gold_by_region(spark: SparkSession, source_dir: str, run_date: dt.date = DEF
     )
 
 
-def distinct_municipios_by_state(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def distinct_municipios_by_state(spark: SparkSession, source_dir: str,
+                                 run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Distinct ids per state beside the silver row count that gold reports."""
     rows = _silver_rows(spark, source_dir, run_date)
     per_state = rows.groupBy("state").agg(

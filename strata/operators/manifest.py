@@ -95,7 +95,8 @@ def delay_hours(files: DataFrame) -> Column:
 
 def is_late(hours: int = LATE_AFTER_HOURS) -> Column:
     """True when a file landed more than ``hours`` after 00:00 UTC of its business date."""
-    return F.unix_micros(F.col("landed_at")) > (utc_day_start_seconds("delivered_for") + F.lit(hours * 3600)) * F.lit(1_000_000)
+    deadline_seconds = utc_day_start_seconds("delivered_for") + F.lit(hours * 3600)
+    return F.unix_micros(F.col("landed_at")) > deadline_seconds * F.lit(1_000_000)
 
 
 def late_files(files: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:

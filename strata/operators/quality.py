@@ -137,7 +137,8 @@ def quality_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     counts = [c for c in per_file.columns if c != "file_id"]
     joined = files.select("file_id", "file_name").join(per_file, "file_id", "left")
-    return joined.select("file_id", "file_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    zero_filled = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    return joined.select("file_id", "file_name", *zero_filled)
 
 
 def classify_records(records: DataFrame) -> DataFrame:
