@@ -190,43 +190,51 @@ def capture_lag_percentiles(changes: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def apply_winners(registry: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply winning events to registry rows that carry ``source`` and a ``deleted`` flag.
-
-    ``registry``: municipio_id (BIGINT), municipio_name, state, source, deleted.
-    ``winners``: one row per id with op (normalised), municipio_name and state as captured.
-    A delete flags the id as deleted, an upsert sets the standardised name and state (adding
-    the id if new) and clears the flag; ids without a winner keep their row. Each winner's
-    row gets source 'changes'. The rule is idempotent: applying the same winners again
-    gives the same rows. One full outer join on the id, each side one row per id.
+    """Apply winning events to registry rows; returns the rows with the event each one last took.
+
+    ``registry``: municipio_id (BIGINT), municipio_name, state, source, deleted, changed_at,
+    change_seq (the last two NULL for rows that came from files). ``winners``: one row per id
+    with op (normalised), municipio_name and state as captured, changed_at and change_seq.
+    A winner applies when its (changed_at, change_seq) is later than the event the row last
+    took, or the row took none: a delete flags the id as deleted, an upsert sets the
+    standardised name and state (adding the id if new) and clears the flag, and the row's
+    source becomes 'changes'. Batches of events can therefore be applied in any order, and
+    applying the same winners again changes nothing. One full outer join on the id.
     """
     w = winners.select(
         "municipio_id",
         F.col("op").alias("_op"),
         standardize("municipio_name").alias("_name"),
         standardize("state").alias("_state"),
+        F.struct(F.col("changed_at"), F.col("change_seq")).alias("_event"),
     )
     joined = registry.join(w, "municipio_id", "full_outer")
-    from_event = F.col("_op").isNotNull()
-    upsert = from_event & (F.col("_op") != "D")
+    stored = F.struct(F.col("changed_at"), F.col("change_seq"))
+    applies = F.col("_op").isNotNull() & (F.col("changed_at").isNull() | (F.col("_event") > stored))
+    upsert = applies & (F.col("_op") != "D")
     state = F.when(upsert, F.col("_state")).otherwise(F.col("state"))
     return joined.select(
         "municipio_id",
         F.when(upsert, F.col("_name")).otherwise(F.col("municipio_name")).alias("municipio_name"),
         state.alias("state"),
         classify(state, REGION_STATES, UNKNOWN_REGION).alias("region"),
-        F.when(from_event, "changes").otherwise(F.col("source")).alias("source"),
-        F.when(from_event, F.col("_op") == "D").otherwise(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted"),
+        F.when(applies, "changes").otherwise(F.col("source")).alias("source"),
+        F.when(applies, F.col("_op") == "D").otherwise(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted"),
+        F.when(applies, F.col("_event.changed_at")).otherwise(F.col("changed_at")).alias("changed_at"),
+        F.when(applies, F.col("_event.change_seq")).otherwise(F.col("change_seq")).alias("change_seq"),
     )
 
 
 def registry_rows(registry: DataFrame, source: str = "files") -> DataFrame:
-    """Registry rows (id, name, state) in the form ``apply_winners`` expects."""
+    """Registry rows (id, name, state) in the form ``apply_winners`` expects, with no event taken."""
     return registry.select(
         F.col("municipio_id").cast("bigint").alias("municipio_id"),
         "municipio_name",
         "state",
         F.lit(source).alias("source"),
         F.lit(False).alias("deleted"),
+        F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(None).cast("bigint").alias("change_seq"),
     )
 
 

@@ -26,7 +26,9 @@ from strata.plans.keyed import (
 )
 from strata.sources.catalog import read_table, replace_table
 
-REGISTRY_COLUMNS = ("municipio_id", "municipio_name", "state", "region", "source", "deleted", BUCKET)
+REGISTRY_COLUMNS = (
+    "municipio_id", "municipio_name", "state", "region", "source", "deleted", "changed_at", "change_seq", BUCKET,
+)
 EVENT_COLUMNS = ("change_seq", "op", "municipio_id", "municipio_name", "state", "population", "changed_at")
 HISTORY_COLUMNS = ("municipio_id", "change_seq", "municipio_name", "state", "population", "valid_from", "valid_to", "is_current")
 
@@ -38,7 +40,7 @@ def store_registry(registry: DataFrame, table: str, buckets: int | None = None)
     """
     spark = registry.sparkSession
     rows = apply_winners(registry_rows(registry), spark.createDataFrame(
-        [], "municipio_id BIGINT, op STRING, municipio_name STRING, state STRING"))
+        [], "municipio_id BIGINT, op STRING, municipio_name STRING, state STRING, changed_at TIMESTAMP, change_seq BIGINT"))
     if buckets is None:
         staging = f"{table}__rows"
         buckets = buckets_for_rows(replace_table(rows, staging))
@@ -48,7 +50,11 @@ def store_registry(registry: DataFrame, table: str, buckets: int | None = None)
 
 
 def merge_changes(changes: DataFrame, table: str) -> None:
-    """Apply the winning event of every id in ``changes`` to the stored registry, in place."""
+    """Apply the winning event of every id in ``changes`` to the stored registry, in place.
+
+    Each row remembers the event it last took, so batches may arrive in any order (a late,
+    older event never undoes a newer one) and merging a batch twice changes nothing.
+    """
     buckets = stored_buckets(changes.sparkSession, table)
     if buckets is None:
         raise ValueError(f"store the registry in {table} before merging changes into it")

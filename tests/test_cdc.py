@@ -79,3 +79,20 @@ def test_merge_in_place_is_idempotent_and_keeps_untouched_buckets(spark, sf001):
     changefeed.merge_changes(one, table)
     after = {r.bucket: r.n for r in read_table(spark, table).groupBy("bucket").count().withColumnRenamed("count", "n").collect()}
     assert after == before
+
+
+def test_merge_in_batches_in_any_order_equals_merging_the_whole_feed(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from strata.jobs.registry import traced_silver
+    from strata.operators import registry as registry_ops
+    from strata.plans import changefeed
+    from strata.plans.layers import fresh_table
+    from strata.sources.landed import municipio_changes
+
+    table = fresh_table("silver", "registry")
+    changefeed.store_registry(registry_ops.current_registry(traced_silver(spark, sf001)), table)
+    changes = municipio_changes(spark, sf001).withColumn("_batch", F.abs(F.xxhash64("change_seq")) % 4)
+    for batch in (2, 0, 3, 1, 0):      # out of capture order, one batch twice
+        changefeed.merge_changes(changes.where(F.col("_batch") == batch).drop("_batch"), table)
+    assert_same_rows(changefeed.read_registry(spark, table), cdc.CDC_MERGE_INTO_REGISTRY_SQL, sf001)
