@@ -12,6 +12,8 @@ tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +44,16 @@ def store_registry(registry: DataFrame, table: str, buckets: int | None = None)
     rows = apply_winners(registry_rows(registry), spark.createDataFrame(
         [], "municipio_id BIGINT, op STRING, municipio_name STRING, state STRING, changed_at TIMESTAMP, change_seq BIGINT"))
     if buckets is None:
-        staging = f"{table}__rows"
+        staging = f"{table}__rows_{uuid.uuid4().hex[:12]}"
         buckets = buckets_for_rows(replace_table(rows, staging))
         rows = read_table(spark, staging)
+    else:
+        staging = None
     rows = rows.withColumn(BUCKET, bucket_of("municipio_id", buckets)).select(*REGISTRY_COLUMNS)
-    return replace_table(rows, table, partition_by=[BUCKET], properties={BUCKETS_PROPERTY: str(buckets)})
+    written = replace_table(rows, table, partition_by=[BUCKET], properties={BUCKETS_PROPERTY: str(buckets)})
+    if staging:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    return written
 
 
 def merge_changes(changes: DataFrame, table: str) -> None:

@@ -18,6 +18,7 @@ exactly those dates' partitions, so reruns are idempotent and other dates are un
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -73,9 +74,10 @@ def append_new_files(files: DataFrame, lines: DataFrame, tables: IncrementalTabl
     if new.isEmpty():
         return 0
     # The claim is computed from the claims table itself, so stage it before the overwrite.
-    staged = f"{tables.claims}__run"
+    staged = f"{tables.claims}__run_{uuid.uuid4().hex[:12]}"
     replace_table(new.withColumn(RUN_COLUMN, F.lit(run)), staged)
     overwrite_partitions(read_table(spark, staged), tables.claims, [RUN_COLUMN])
+    spark.sql(f"DROP TABLE IF EXISTS {staged}")
     claimed = read_table(spark, tables.claims).where(F.col(RUN_COLUMN) == run).select("file_id")
     rows = (
         trimmed_records(lines.join(claimed, "file_id", "left_semi"))

@@ -15,6 +15,7 @@ bounded rewrite as the table grows large, and a small table is not scattered ove
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,7 @@ def rewrite_buckets(
     ``buckets`` is the bucket count the updates were computed with; it must be the table's.
     """
     spark = updates.sparkSession
-    staging = staging or f"{table}__merge"
+    staging = staging or f"{table}__merge_{uuid.uuid4().hex[:12]}"
     known = stored_buckets(spark, table)
     if known is not None and known != buckets:
         raise ValueError(f"{table} has {known} buckets, the updates were bucketed into {buckets}")
@@ -80,5 +81,6 @@ def rewrite_buckets(
     # The table cannot be overwritten by a query that reads it, so the new buckets are staged.
     replace_table(merged, staging)
     overwrite_partitions(read_table(spark, staging), table, [BUCKET])
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
     if known is None:
         record_buckets(spark, table, buckets)
