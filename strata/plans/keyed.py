@@ -40,6 +40,8 @@ def stored_buckets(spark: SparkSession, table: str) -> int | None:
     if not table_exists(spark, table):
         return None
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if BUCKETS_PROPERTY not in props:
+        raise ValueError(f"{table} exists but records no bucket count ({BUCKETS_PROPERTY}); it is not a keyed table")
     return int(props[BUCKETS_PROPERTY])
 
 
