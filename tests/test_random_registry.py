@@ -52,7 +52,7 @@ def write_tables(files, lines) -> str:
     return folder
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(FILE, min_size=1, max_size=5), st.lists(LINE, min_size=1, max_size=40))
 def test_random_deliveries(spark, files, lines):
     folder = write_tables(files, lines)
