@@ -19,20 +19,26 @@ from strata.presets import REGION_STATES, UNKNOWN_REGION
 RECENCY = ("delivered_for", "landed_at", "file_id", "line_no")
 
 
-# Seconds after its business date's start up to which a landing time still orders records
-# finely; later landings on the same date share the last position (ties keep their order).
-_LANDING_SPREAD_SECONDS = 10_000_000
+def _bounded(c: Column, bits: int) -> Column:
+    """``c`` clamped into [0, 2**bits - 1]: order-preserving, never decreasing."""
+    return F.least(F.greatest(c, F.lit(0)), F.lit(2**bits - 1)).cast("decimal(38,0)")
 
 
 def delivery_position() -> Column:
-    """A number that never decreases along (delivered_for, landed_at, ...): day, then landing second.
+    """A number that never decreases along (delivered_for, landed_at, file_id, line_no).
 
-    Lets a municipality with very many records be cut into ranges finer than one business day.
+    Business day (offset so that it is never negative), seconds from the start of that day to
+    the landing (up to about six months; later landings share the last value), file id and
+    line number are packed into one DECIMAL(38,0), 19 + 24 + 40 + 31 bits. Distinct records get
+    distinct positions (file ids beyond 2**40 share the largest value), so a municipality with
+    very many records, even within one file, can be cut into ranges of any size.
     """
     day = F.unix_date(F.col("delivered_for")).cast("bigint")
-    after_start = F.unix_seconds(F.col("landed_at")) - day * F.lit(86400)
-    spread = F.least(F.greatest(after_start, F.lit(0)), F.lit(_LANDING_SPREAD_SECONDS - 1))
-    return day * F.lit(_LANDING_SPREAD_SECONDS) + spread
+    since_start = F.unix_seconds(F.col("landed_at")) - day * F.lit(86400)
+    position = _bounded(day + F.lit(2**18), 19)
+    for part, bits in ((since_start, 24), (F.col("file_id"), 40), (F.col("line_no").cast("bigint"), 31)):
+        position = (position * F.lit(2**bits).cast("decimal(38,0)") + _bounded(part, bits)).cast("decimal(38,0)")
+    return position
 
 
 def with_delivery(rows: DataFrame, files: DataFrame, columns: tuple[str, ...] = ("delivered_for", "landed_at")) -> DataFrame:

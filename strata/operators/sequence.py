@@ -69,8 +69,10 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_column: str,
         return df.withColumns({RANGE: F.lit(0).cast("bigint"), HOT: F.lit(False)}), False
     # At most total_rows / split_rows hot keys: small by construction.
     joined = df.join(F.broadcast(stats), list(keys), "left")
-    span = F.col("_hi") - F.col("_lo") + F.lit(1)
-    index = F.floor((x - F.col("_lo")).cast("double") * F.col("_parts") / span).cast("bigint")
+    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
+    scaled = F.floor((x - F.col("_lo")).cast("double") * F.col("_parts") / span).cast("bigint")
+    # Wide positions lose their last digits as doubles; the clamp keeps the top value in range.
+    index = F.least(scaled, (F.col("_parts") - 1).cast("bigint"))
     return joined.withColumns(
         {RANGE: F.coalesce(index, F.lit(0).cast("bigint")), HOT: F.col("_parts").isNotNull()}
     ).drop("_lo", "_hi", "_parts"), True

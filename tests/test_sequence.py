@@ -66,3 +66,21 @@ def test_delivery_position_splits_a_hot_id_within_one_day(spark):
 def test_state_changes_with_split_hot_keys(spark, sf001, split_rows):
     rows = registry.traced_silver(spark, sf001)
     assert_same_rows(registry_ops.state_changes(rows, split_rows), registry.MUNICIPIO_STATE_CHANGES_SQL, sf001)
+
+
+def test_delivery_position_splits_one_id_repeated_within_one_file(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.operators.registry import RECENCY, delivery_position
+    from strata.operators.sequence import split_hot_keys
+
+    # Made-up delivery: one file repeating the same id on 30 lines, names alternating.
+    rows = [(7, f"N{i % 2}", dt.date(2024, 5, 1), dt.datetime(2024, 5, 1, 8), 3, i) for i in range(1, 31)]
+    df = spark.createDataFrame(rows, "municipio_id INT, municipio_name STRING, delivered_for DATE, landed_at TIMESTAMP, file_id BIGINT, line_no INT")
+    ranged, hot = split_hot_keys(df, ["municipio_id"], "delivered_for", 10, delivery_position())
+    assert hot and ranged.select(F.countDistinct("_range")).first()[0] == 3
+    prev = with_previous(df, ["municipio_id"], RECENCY, {"p": "municipio_name"}, 10, delivery_position())
+    got = {r.line_no: r.p for r in prev.collect()}
+    assert got[1] is None and all(got[i] == f"N{(i - 1) % 2}" for i in range(2, 31))
