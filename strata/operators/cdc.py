@@ -97,10 +97,21 @@ def deleted(changes: DataFrame) -> DataFrame:
     )
 
 
+def event_position() -> Column:
+    """A number that never decreases along (changed_at, change_seq), distinct per event.
+
+    Microseconds since 1970 (offset by 2**62 so they are never negative) and the sequence
+    number (clamped into 0 .. 2**63 - 1) packed into one DECIMAL(38,0).
+    """
+    micros = (F.unix_micros("changed_at") + F.lit(2**62)).cast("decimal(38,0)")
+    seq = F.least(F.greatest(F.col("change_seq"), F.lit(0)), F.lit(2**63 - 1)).cast("decimal(38,0)")
+    return (micros * F.lit(str(2**63)).cast("decimal(38,0)") + seq).cast("decimal(38,0)")
+
+
 def scd2_history(changes: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Every version of each id: an I or U opens one, the id's next valid event closes it."""
     events = valid_events(dedup_events(changes))
-    nxt = with_next(events, ["municipio_id"], EVENT_ORDER, {"valid_to": "changed_at"}, split_rows)
+    nxt = with_next(events, ["municipio_id"], EVENT_ORDER, {"valid_to": "changed_at"}, split_rows, event_position())
     return nxt.where(F.col("op").isin(list(UPSERT_OPS))).select(
         "municipio_id",
         "change_seq",
