@@ -19,26 +19,38 @@ from strata.presets import REGION_STATES, UNKNOWN_REGION
 RECENCY = ("delivered_for", "landed_at", "file_id", "line_no")
 
 
-def _bounded(c: Column, bits: int) -> Column:
-    """``c`` clamped into [0, 2**bits - 1]: order-preserving, never decreasing."""
-    return F.least(F.greatest(c, F.lit(0)), F.lit(2**bits - 1)).cast("decimal(38,0)")
+def _pack(parts: list[tuple[Column, int]]) -> Column:
+    """Pack non-negative parts of given bit widths into one DECIMAL(38,0), in order of priority.
+
+    A part outside [0, 2**bits - 1] is clamped, and every later part is then taken as 0, so the
+    packed value never decreases when the tuple of parts increases lexicographically.
+    """
+    packed = F.lit(0).cast("decimal(38,0)")
+    cut = F.lit(False)
+    for value, bits in parts:
+        top = 2**bits - 1
+        clamped = F.when(cut, F.lit(0)).otherwise(F.least(F.greatest(value, F.lit(0)), F.lit(top)))
+        packed = (packed * F.lit(str(2**bits)).cast("decimal(38,0)") + clamped.cast("decimal(38,0)")).cast("decimal(38,0)")
+        cut = cut | (value < F.lit(0)) | (value > F.lit(top))
+    return packed
 
 
 def delivery_position() -> Column:
     """A number that never decreases along (delivered_for, landed_at, file_id, line_no).
 
-    Business day (offset so that it is never negative), seconds from the start of that day to
-    the landing (up to about six months; later landings share the last value), file id and
-    line number are packed into one DECIMAL(38,0), 19 + 24 + 40 + 31 bits. Distinct records get
-    distinct positions (file ids beyond 2**40 share the largest value), so a municipality with
-    very many records, even within one file, can be cut into ranges of any size.
+    Business day (offset so that it is never negative), microseconds from the start of that day
+    to the landing, file id and line number are packed into one DECIMAL(38,0) with 19 + 44 +
+    32 + 31 bits. Records that differ within those ranges get distinct positions, so a
+    municipality with very many records, even within one file, can be cut into ranges.
     """
     day = F.unix_date(F.col("delivered_for")).cast("bigint")
-    since_start = F.unix_seconds(F.col("landed_at")) - day * F.lit(86400)
-    position = _bounded(day + F.lit(2**18), 19)
-    for part, bits in ((since_start, 24), (F.col("file_id"), 40), (F.col("line_no").cast("bigint"), 31)):
-        position = (position * F.lit(2**bits).cast("decimal(38,0)") + _bounded(part, bits)).cast("decimal(38,0)")
-    return position
+    since_start = F.unix_micros(F.col("landed_at")) - day * F.lit(86_400_000_000)
+    return _pack([
+        (day + F.lit(2**18), 19),
+        (since_start, 44),
+        (F.col("file_id"), 32),
+        (F.col("line_no").cast("bigint"), 31),
+    ])
 
 
 def with_delivery(rows: DataFrame, files: DataFrame, columns: tuple[str, ...] = ("delivered_for", "landed_at")) -> DataFrame:

@@ -1,6 +1,8 @@
 """Hot-key splitting gives the same neighbours and suffix minima as one window per key."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from strata.jobs import cdc, registry
 from strata.operators import cdc as cdc_ops
@@ -84,3 +86,29 @@ def test_delivery_position_splits_one_id_repeated_within_one_file(spark):
     prev = with_previous(df, ["municipio_id"], RECENCY, {"p": "municipio_name"}, 10, delivery_position())
     got = {r.line_no: r.p for r in prev.collect()}
     assert got[1] is None and all(got[i] == f"N{(i - 1) % 2}" for i in range(2, 31))
+
+
+RECORD = st.tuples(
+    st.integers(-800, 800),                                      # business day offset
+    st.integers(-10**7, 10**7) | st.integers(-2**45, 2**45),     # landing, microseconds after day start
+    st.integers(0, 50) | st.integers(2**31, 2**35),              # file id, some beyond 32 bits
+    st.integers(1, 40),                                          # line number
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(RECORD, min_size=2, max_size=40, unique=True))
+def test_delivery_position_never_decreases_along_the_order(spark, records):
+    import datetime as dt
+
+    from strata.operators.registry import delivery_position
+
+    epoch = dt.datetime(2024, 1, 1)
+    rows = [
+        (dt.date(2024, 1, 1) + dt.timedelta(days=d), epoch + dt.timedelta(days=d, microseconds=us), f, ln)
+        for d, us, f, ln in records
+    ]
+    df = spark.createDataFrame(rows, "delivered_for DATE, landed_at TIMESTAMP, file_id BIGINT, line_no INT")
+    got = sorted((tuple(r[:4]), r.p) for r in df.select("*", delivery_position().alias("p")).collect())
+    positions = [p for _, p in got]
+    assert positions == sorted(positions)
