@@ -112,3 +112,18 @@ def test_delivery_position_never_decreases_along_the_order(spark, records):
     got = sorted((tuple(r[:4]), r.p) for r in df.select("*", delivery_position().alias("p")).collect())
     positions = [p for _, p in got]
     assert positions == sorted(positions)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(0, 2**62)), min_size=2, max_size=40, unique=True))
+def test_event_position_never_decreases_along_the_order(spark, events):
+    import datetime as dt
+
+    from strata.operators.cdc import event_position
+
+    epoch = dt.datetime(2024, 1, 1)
+    rows = [(epoch + dt.timedelta(microseconds=us), seq) for us, seq in events]
+    df = spark.createDataFrame(rows, "changed_at TIMESTAMP, change_seq BIGINT")
+    got = sorted((tuple(r[:2]), r.p) for r in df.select("*", event_position().alias("p")).collect())
+    positions = [p for _, p in got]
+    assert positions == sorted(positions) and len(set(positions)) == len(positions)
