@@ -28,7 +28,14 @@ def available_jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
-    parser = argparse.ArgumentParser(prog="strata", description="Run one refinement job over a source folder.")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name, fn in sorted(jobs.items()):
+            print(f"{name:40s} {inspect.getdoc(fn).splitlines()[0]}")
+        return 0
+    parser = argparse.ArgumentParser(prog="strata", description="Run one refinement job over a source folder "
+                                     "(--list shows the jobs).")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("source_dir", help="folder holding landing_files, municipio_lines, municipio_changes")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="pin the ingestion date (YYYY-MM-DD)")

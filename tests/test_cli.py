@@ -13,3 +13,9 @@ def test_cli_writes_a_result(spark, sf0001, tmp_path):
     out = tmp_path / "gold"
     assert main(["gold_by_region", sf0001, "--output", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() >= 1
+
+
+def test_cli_lists_the_jobs(capsys):
+    assert main(["--list"]) == 0
+    out = capsys.readouterr().out
+    assert "full_refresh" in out and "cdc_scd2_history" in out
