@@ -154,3 +154,13 @@ def test_records_keep_their_source_file(spark):
     rows = read_delimited(spark, folder, with_source=True).collect()
     got = sorted((r.municipio_id, os.path.basename(r.source_file)) for r in rows)
     assert got == [("1", "a.csv"), ("2", "a.csv"), ("3", "b.csv")]
+
+
+def test_bronze_from_files_stores_trimmed_records(spark):
+    from strata.jobs.layers import bronze_from_files
+
+    folder = tempfile.mkdtemp(prefix="strata-files-")
+    with open(os.path.join(folder, "d1.csv"), "w", encoding="utf-8") as f:
+        f.write(" 1 ; Lago ; sp \n\n2;Mar\n")
+    rows = sorted(tuple(r) for r in bronze_from_files(spark, folder).collect())
+    assert rows == [("1", "Lago", "sp", RUN), ("2", "Mar", None, RUN)]
