@@ -21,18 +21,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.catalog import overwrite_partitions, read_table, replace_table, table_exists
+from strata.sources.catalog import create_table, overwrite_partitions, read_table, replace_table, table_exists
 
 BUCKET = "bucket"
 BUCKETS_PROPERTY = "strata.buckets"
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 16_384
 DEFAULT_BUCKETS = 64
 
 
 def buckets_for_rows(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Buckets for a table of ``rows`` rows: one per ``rows_per_bucket``, at least 1."""
-    return max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
+    return max(1, math.ceil(rows / rows_per_bucket))
 
 
 def stored_buckets(spark: SparkSession, table: str) -> int | None:
@@ -45,10 +44,6 @@ def stored_buckets(spark: SparkSession, table: str) -> int | None:
     return int(props[BUCKETS_PROPERTY])
 
 
-def record_buckets(spark: SparkSession, table: str, buckets: int) -> None:
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
-
-
 def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     """The hash bucket of a key column."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
@@ -82,7 +77,9 @@ def rewrite_buckets(
     merged = merge(stored, updates).hint("rebalance", BUCKET)
     # The table cannot be overwritten by a query that reads it, so the new buckets are staged.
     replace_table(merged, staging)
-    overwrite_partitions(read_table(spark, staging), table, [BUCKET])
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    staged = read_table(spark, staging)
     if known is None:
-        record_buckets(spark, table, buckets)
+        # Table and bucket count appear together: a run stopped after this point can be repeated.
+        create_table(spark, table, staged, properties={BUCKETS_PROPERTY: str(buckets)}, partition_by=[BUCKET])
+    overwrite_partitions(staged, table, [BUCKET])
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")

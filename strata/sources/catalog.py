@@ -67,12 +67,6 @@ def _counted(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _set_properties(spark: SparkSession, table: str, properties: Mapping[str, str] | None) -> None:
-    if properties:
-        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
-
-
 def replace_table(
     df: DataFrame,
     table: str,
@@ -86,75 +80,78 @@ def replace_table(
     Creates the table's namespace when missing. Returns the number of rows written.
     With ``native`` the replacement is left to a catalog that supports atomic
     create-or-replace (Iceberg, Delta and other V2 catalogs): one ``createOrReplace`` call.
-    A partitioned table keeps its partitioning: its new rows are staged and then written over
-    the whole table, since renaming a partitioned table does not carry its partitions along.
+    The new table is written whole, with its properties and partitions, before it takes the name.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace_of(table))
     token = uuid.uuid4().hex[:12]
-    if native:
-        counted, obs = _counted(df, token)
-        writer = counted.writeTo(table).using(provider)
-        for key, value in (properties or {}).items():
-            writer = writer.tableProperty(key, value)
-        if partition_by:
-            writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
-        writer.createOrReplace()
-        rows = int(obs.get["rows"])
-        log.info("replaced %s: %d rows written", table, rows)
-        return rows
-    staging = f"{table}__staging_{token}"
-    retired = f"{table}__retired_{token}"
-    if partition_by:
+    if partition_by and not native:
         df = df.hint("rebalance", *partition_by)
     counted, obs = _counted(df, token)
-    writer = counted.write.format(provider).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    exists = table_exists(spark, table)
-    target = staging if exists or not partition_by else table
-    try:
-        writer.saveAsTable(target)
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        raise
-    rows = int(obs.get["rows"])
-    _set_properties(spark, target, properties)
+    staging = f"{table}__staging_{token}"
+    writer = counted.writeTo(table if native else staging).using(provider)
+    for key, value in (properties or {}).items():
+        writer = writer.tableProperty(key, value)
     if partition_by:
-        if exists:
-            _swap_partitioned(spark, staging, table, provider, partition_by)
-    elif exists:
-        spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
+        writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
+    if native:
+        writer.createOrReplace()
+    else:
         try:
-            spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+            writer.create()
         except Exception:
-            spark.sql(f"ALTER TABLE {retired} RENAME TO {table}")
+            spark.sql(f"DROP TABLE IF EXISTS {staging}")
             raise
-        spark.sql(f"DROP TABLE {retired}")
-    else:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    spark.catalog.refreshTable(table)
+        _take_name(spark, staging, table, f"{table}__retired_{token}", bool(partition_by))
+        spark.catalog.refreshTable(table)
+    rows = int(obs.get["rows"])
     log.info("replaced %s: %d rows written", table, rows)
     return rows
 
 
-def _swap_partitioned(spark: SparkSession, staging: str, table: str, provider: str,
-                      partition_by: Sequence[str]) -> None:
-    """Move the staged rows into a partitioned table, then drop the staging table.
+def _rename(spark: SparkSession, table: str, name: str, partitioned: bool) -> None:
+    """Rename a table and point its partitions to where they now lie.
 
-    With an unchanged schema every partition of ``table`` is overwritten in place (static
-    overwrite); with a new schema the table is recreated from the staged rows. Either way the
-    staged rows stay readable until the move has succeeded.
+    Without that, the partitions keep the old table's folder, and dropping the renamed table
+    would delete what has since been stored there.
     """
-    staged = read_table(spark, staging)
-    if read_table(spark, table).schema == staged.schema:
-        columns = ", ".join(f"`{c}`" for c in staged.columns)
-        with _overwrite_mode(spark, "static"):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {columns} FROM {staging}")
-    else:
-        spark.sql(f"DROP TABLE {table}")
-        staged.write.format(provider).partitionBy(*partition_by).mode("errorifexists").saveAsTable(table)
-    spark.sql(f"DROP TABLE {staging}")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {name}")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def _take_name(spark: SparkSession, staging: str, table: str, retired: str, partitioned: bool) -> None:
+    """Give a finished staging table its name; the table that had it goes only afterwards."""
+    if not table_exists(spark, table):
+        _rename(spark, staging, table, partitioned)
+        return
+    was_partitioned = any(c.isPartition for c in spark.catalog.listColumns(table))
+    _rename(spark, table, retired, was_partitioned)
+    try:
+        _rename(spark, staging, table, partitioned)
+    except Exception:
+        _rename(spark, retired, table, was_partitioned)
+        raise
+    spark.sql(f"DROP TABLE {retired}")
+
+
+def create_table(spark: SparkSession, table: str, like: DataFrame, provider: str = "parquet",
+                 properties: Mapping[str, str] | None = None, partition_by: Sequence[str] | None = None) -> None:
+    """Create an empty table with the columns of ``like``, its properties and partitioning in one step."""
+    ensure_namespace(spark, namespace_of(table))
+    writer = spark.createDataFrame([], like.schema).writeTo(table).using(provider)
+    for key, value in (properties or {}).items():
+        writer = writer.tableProperty(key, value)
+    if partition_by:
+        writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
+    writer.create()
+
+
+def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequence[object]) -> None:
+    """Drop the partitions of ``table`` for these values of its date or number column."""
+    for value in values:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{value}')")
+    spark.catalog.refreshTable(table)
 
 
 def append_table(
