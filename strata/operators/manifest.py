@@ -71,7 +71,7 @@ def redelivered(files: DataFrame, lines: DataFrame) -> DataFrame:
         lines.select("file_id", "line_no", "line")
         .join(repeated, "file_id")
         .groupBy("file_name", "deliveries", "line_no", "line")
-        .agg(F.count(F.lit(1)).alias("holders"))
+        .agg(F.count_distinct("file_id").alias("holders"))
     )
     per_name = pairs.groupBy("file_name").agg(
         F.min(F.col("holders") == F.col("deliveries")).alias("identical")
@@ -107,7 +107,7 @@ def late_files(files: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     back by date.
     """
     per_date = files.groupBy("delivered_for").agg(F.min("landed_at").alias("first_landed"))
-    later = Window.orderBy(F.col("delivered_for")).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.orderBy(F.desc("delivered_for")).rowsBetween(Window.unboundedPreceding, -1)
     suffix = per_date.select("delivered_for", F.min("first_landed").over(later).alias("later_first_landed"))
     late = files.where(is_late(hours))
     return late.join(suffix, "delivered_for", "left").select(

@@ -140,17 +140,18 @@ def later_minimum(df: DataFrame, keys: Sequence[str], order_column: str, value:
     """Add ``out``: the minimum of ``value`` over rows of the same key with a strictly larger ``order_column``.
 
     Hot keys are split into ranges of ``order_column`` (equal values share a range); the
-    minimum over later ranges comes from a per-range summary with one row per range.
+    minimum over later ranges comes from a per-range summary with one row per range. The windows
+    run from the latest row back, so each row adds to a running minimum.
     """
     ranged, hot = split_hot_keys(df, keys, order_column, split_rows)
     x = _as_number(df, order_column)
     ranged = ranged.withColumn("_x", x)
-    later = Window.partitionBy(*keys, RANGE).orderBy("_x").rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys, RANGE).orderBy(F.desc("_x")).rangeBetween(Window.unboundedPreceding, -1)
     inside = ranged.withColumn(out, F.min(value).over(later))
     if not hot:
         return inside.drop("_x", RANGE, HOT)
     per_range = ranged.where(F.col(HOT)).groupBy(*keys, RANGE).agg(F.min(value).alias("_range_min"))
-    after = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*keys).orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
     suffix = per_range.select(*keys, RANGE, F.min("_range_min").over(after).alias("_later_ranges"))
     joined = inside.join(F.broadcast(suffix), [*keys, RANGE], "left")
     return joined.withColumn(out, F.least(F.col(out), F.col("_later_ranges"))).drop("_x", RANGE, HOT, "_later_ranges")
