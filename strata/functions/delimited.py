@@ -54,7 +54,7 @@ def unquote(field: Column, quote: str = '"') -> Column:
     The pattern runs only on fields that start with a quote, so plain fields cost one check.
     """
     q = re.escape(quote)
-    return F.when(field.startswith(quote), F.regexp_replace(field, f"^{q}(.*){q}$", "$1")).otherwise(field)
+    return F.when(field.startswith(quote), F.regexp_replace(field, f"(?s)^{q}(.*){q}\\z", "$1")).otherwise(field)
 
 
 def field_at(fields: Column, index: int, quote: str = '"') -> Column:

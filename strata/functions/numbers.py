@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-FRACTION_SHAPE = r"^[+-]?[0-9]+\.[0-9]*$"
+INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+FRACTION_SHAPE = r"^[+-]?[0-9]+\.[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -59,7 +59,7 @@ def strict_int(c: Column | str, to: str = "int", what: str = "id") -> Column:
 def digits_to_long(c: Column | str) -> Column:
     """A 64-bit integer from text of digits only; NULL when missing, empty or not all digits."""
     col = _col(c)
-    return F.when(col.rlike("^[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("bigint"))
 
 
 def int_text_form(c: Column | str, to: str = "int") -> Column:

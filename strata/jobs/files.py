@@ -172,7 +172,7 @@ QUALITY_PROFILE_BY_FILE_SQL = with_records(
          r.municipio_id IS NULL AND r.line_id IS NOT NULL AS null_id,
          trim(r.municipio_id, ' ') = '' AS blank_id,
          trim(r.municipio_id, ' ') <> '' AND TRY_CAST(NULLIF(regexp_extract(trim(r.municipio_id, ' '),
-              '^([+-]?[0-9]+)(\\.[0-9]*)?$', 1), '') AS INTEGER) IS NULL AS bad_id,
+              '^([+-]?[0-9]+)(\\.[0-9]+)?$', 1), '') AS INTEGER) IS NULL AS bad_id,
          r.n_fields < 3 AS short_record, r.n_fields > 3 AS extra_fields,
          r.line_id IS NOT NULL AND NOT coalesce(upper(trim(r.state, ' ')) IN {STATE_CODES_SQL}, false) AS unknown_state,
          r.line_id IS NOT NULL AND contains(l.line, '�') AS damaged_text
@@ -202,9 +202,9 @@ FROM landing_files f LEFT JOIN per_file USING (file_id)"""
 ID_FORM_CASE = """CASE WHEN municipio_id IS NULL THEN 'null'
      WHEN municipio_id = '' THEN 'blank'
      WHEN regexp_matches(municipio_id, '^[+-]?[0-9]+$') AND TRY_CAST(municipio_id AS INTEGER) IS NOT NULL THEN 'integer'
-     WHEN regexp_matches(municipio_id, '^[+-]?[0-9]+\\.[0-9]*$')
+     WHEN regexp_matches(municipio_id, '^[+-]?[0-9]+\\.[0-9]+$')
           AND TRY_CAST(split_part(municipio_id, '.', 1) AS INTEGER) IS NOT NULL THEN 'fraction'
-     WHEN regexp_matches(municipio_id, '^[+-]?[0-9]+(\\.[0-9]*)?$') THEN 'out_of_range'
+     WHEN regexp_matches(municipio_id, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN 'out_of_range'
      ELSE 'other' END"""
 
 ID_CAST_AUDIT_SQL = with_records(
@@ -227,7 +227,7 @@ ORDER BY occurrences DESC, state ASC NULLS FIRST"""
 )
 
 REJECTION_CASE = f"""CASE WHEN municipio_id IS NULL OR municipio_id = '' THEN 'null_id'
-     WHEN TRY_CAST(NULLIF(regexp_extract(municipio_id, '^([+-]?[0-9]+)(\\.[0-9]*)?$', 1), '') AS INTEGER) IS NULL THEN 'bad_id'
+     WHEN TRY_CAST(NULLIF(regexp_extract(municipio_id, '^([+-]?[0-9]+)(\\.[0-9]+)?$', 1), '') AS INTEGER) IS NULL THEN 'bad_id'
      WHEN state IS NULL OR state = '' THEN 'missing_state'
      WHEN upper(state) NOT IN {STATE_CODES_SQL} THEN 'unknown_state' END"""
 

@@ -384,7 +384,7 @@ EVOLVED_BRONZE_INGEST_SQL = with_records(_EVOLVED + "\nSELECT * FROM evolved")
 POPULATION_BY_STATE_SQL = with_records(
     _EVOLVED
     + """, std AS (
-  SELECT TRY_CAST(NULLIF(regexp_extract(e.municipio_id, '^([+-]?[0-9]+)(\\.[0-9]*)?$', 1), '') AS INTEGER) AS municipio_id,
+  SELECT TRY_CAST(NULLIF(regexp_extract(e.municipio_id, '^([+-]?[0-9]+)(\\.[0-9]+)?$', 1), '') AS INTEGER) AS municipio_id,
          upper(e.state) AS state, e.population, f.delivered_for, f.landed_at, e.file_id, e.line_no
   FROM evolved e JOIN landing_files f USING (file_id)
   WHERE e.municipio_id IS NOT NULL

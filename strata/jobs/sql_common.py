@@ -32,7 +32,7 @@ bronze_rows AS (
 ),
 silver_rows AS (
   SELECT line_id, file_id, line_no,
-         TRY_CAST(NULLIF(regexp_extract(municipio_id, '^([+-]?[0-9]+)(\.[0-9]*)?$', 1), '') AS INTEGER) AS municipio_id,
+         TRY_CAST(NULLIF(regexp_extract(municipio_id, '^([+-]?[0-9]+)(\.[0-9]+)?$', 1), '') AS INTEGER) AS municipio_id,
          upper(municipio_name) AS municipio_name,
          upper(state) AS state,
          ingestion_date,

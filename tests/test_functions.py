@@ -65,13 +65,14 @@ def test_lenient_int_matches_rule(spark, ids):
 
 
 def test_cast_forms_and_edges(spark):
-    values = ["12", "+12", "-0", "12.7", "12.", ".5", " 12", "1e3", "0x1F", "2147483647", "2147483648",
+    values = ["12", "+12", "-0", "12.7", "12.", "123\r", ".5", " 12", "1e3", "0x1F", "2147483647", "2147483648",
               "-2147483648", "-2147483649", "99999999999.5", "", None, "x12", "١٢"]
     df = spark.createDataFrame([(v,) for v in values], "v STRING")
     rows = df.select("v", lenient_int("v").alias("n"), int_text_form("v").alias("form")).collect()
     got = {r.v: (r.n, r.form) for r in rows}
     assert got["12"] == (12, "integer") and got["+12"] == (12, "integer") and got["-0"] == (0, "integer")
-    assert got["12.7"] == (12, "fraction") and got["12."] == (12, "fraction")
+    assert got["12.7"] == (12, "fraction") and got["12."] == (None, "other")
+    assert got["123\r"] == (None, "other")
     assert got[".5"] == (None, "other") and got[" 12"] == (None, "other") and got["1e3"] == (None, "other")
     assert got["0x1F"] == (None, "other") and got["١٢"] == (None, "other") and got["x12"] == (None, "other")
     assert got["2147483647"] == (2147483647, "integer") and got["2147483648"] == (None, "out_of_range")
