@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.records import trimmed_records
 from strata.plans.layers import run_date_column
-from strata.sources.catalog import append_table, overwrite_partitions, read_table, replace_table, table_exists
+from strata.sources.catalog import append_table, drop_partitions, overwrite_partitions, read_table, replace_table, table_exists
 
 RUN_COLUMN = "ingest_run"
 
@@ -100,10 +100,22 @@ DAILY_COLUMNS = ("file_id", "line_no", "municipio_id", "municipio_name", "state"
 
 def overwrite_dates(files: DataFrame, lines: DataFrame, table: str, dates: Sequence[dt.date] | None = None,
                     on: dt.date | None = None) -> int:
-    """Replace bronze's partitions for ``dates`` (all manifest dates when None) with their records."""
+    """Replace bronze's partitions for ``dates`` (all stored and manifest dates when None) with their records.
+
+    A date that no longer has any record loses its partition.
+    """
     chosen = files.select("file_id", "delivered_for")
     if dates is not None:
         chosen = chosen.where(F.col("delivered_for").isin(list(dates)))
     rows = trimmed_records(lines.join(chosen, "file_id"), keep=("file_id", "line_no", "delivered_for"))
     rows = rows.withColumn("ingestion_date", run_date_column(on)).select(*DAILY_COLUMNS)
-    return overwrite_partitions(rows, table, ["delivered_for"])
+    before = set()
+    if table_exists(files.sparkSession, table):
+        stored = read_table(files.sparkSession, table).select("delivered_for").distinct()
+        before = {r[0] for r in stored.collect()}
+    written = overwrite_partitions(rows, table, ["delivered_for"])
+    asked = before if dates is None else before & set(dates)
+    if asked:  # one value per calendar date at most
+        filled = {r[0] for r in rows.select("delivered_for").distinct().collect()}
+        drop_partitions(files.sparkSession, table, "delivered_for", sorted(asked - filled))
+    return written
