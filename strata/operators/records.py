@@ -62,9 +62,11 @@ def trimmed_records(
     sep: str = ";",
 ) -> DataFrame:
     """Records as bronze holds them (fields trimmed), with the ``keep`` lineage columns first."""
-    return trim_columns(raw_records(lines, names, keep, sep, with_field_count=False), names)
+    parsed = trim_columns(raw_records(lines, names, keep, sep, with_field_count=False), names)
+    # Filters on the fields stay above this step, so that each line is split once and not again in them.
+    return parsed.select(*keep, F.inline(F.array(F.struct(*names))))
 
 
 def all_fields_trimmed(fields: Column) -> Column:
     """Every split field trimmed of U+0020, quotes removed, empty fields as ''."""
-    return F.transform(fields, lambda f: F.trim(F.regexp_replace(f, '^"(.*)"$', "$1")))
+    return F.transform(fields, lambda f: F.trim(F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1")))
