@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Falls back to the session's warehouse folder, which a cluster also keeps on shared storage.
+    A local session without that setting uses its warehouse folder; on a cluster such a folder may
+    lie on one machine only, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -19,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:  # a remote (Spark Connect) session has no SparkContext
             root = None
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
