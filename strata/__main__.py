@@ -18,6 +18,7 @@ import sys
 import time
 
 from strata.jobs import cdc, files, layers, registry, streams
+from strata.plans.layers import LayerTables
 
 MODULES = (layers, files, registry, cdc, streams)
 
@@ -39,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("source_dir", help="folder holding landing_files, municipio_lines, municipio_changes")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="pin the ingestion date (YYYY-MM-DD)")
+    parser.add_argument("--tables", metavar="BRONZE,SILVER,GOLD", help="names of the layer tables to read and replace")
+    parser.add_argument("--first-layer", choices=("silver", "gold"), help="with resume_refresh: the layer to resume at")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--output", help="write the result as Parquet to this path instead of printing")
     parser.add_argument("--explain", action="store_true", help="print the physical plan of the result")
@@ -53,6 +56,12 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if args.run_date and "run_date" in inspect.signature(fn).parameters:
         kwargs["run_date"] = args.run_date
+    if args.tables:
+        if "tables" not in inspect.signature(fn).parameters or args.tables.count(",") != 2:
+            parser.error("--tables takes three names, for a job of the layers")
+        kwargs["tables"] = LayerTables(*args.tables.split(","))
+    if args.first_layer:
+        kwargs["first_layer"] = args.first_layer
     started = time.perf_counter()
     try:
         result = fn(spark, args.source_dir, **kwargs)

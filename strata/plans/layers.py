@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,26 +110,39 @@ class LayerTables:
         return cls.named(dataset, gold_name, suffix="_" + uuid.uuid4().hex[:10])
 
 
+@dataclass(frozen=True)
+class TableSink:
+    """How layer tables are written: provider, table properties, and whether the catalog replaces them itself."""
+
+    provider: str = "parquet"
+    properties: Mapping[str, str] = field(default_factory=dict)
+    native: bool = False
+
+    def replace(self, df: DataFrame, table: str) -> int:
+        return replace_table(df, table, self.provider, self.properties, native=self.native)
+
+
 def run_bronze(raw: DataFrame, tables: LayerTables, spec: DatasetSpec = MUNICIPALITIES,
-               on: dt.date | None = DEFAULT_RUN_DATE) -> int:
+               on: dt.date | None = DEFAULT_RUN_DATE, sink: TableSink = TableSink()) -> int:
     """Replace the bronze table with ``raw`` refined to bronze; returns rows written."""
-    return replace_table(bronze(raw.select(*spec.fields), spec, on), tables.bronze)
+    return sink.replace(bronze(raw.select(*spec.fields), spec, on), tables.bronze)
 
 
 def run_silver(spark: SparkSession, tables: LayerTables, spec: DatasetSpec = MUNICIPALITIES,
-               strict: bool = False) -> int:
+               strict: bool = False, sink: TableSink = TableSink()) -> int:
     """Replace the silver table from the stored bronze table; returns rows written."""
-    return replace_table(silver(read_table(spark, tables.bronze), spec, strict), tables.silver)
+    return sink.replace(silver(read_table(spark, tables.bronze), spec, strict), tables.silver)
 
 
-def run_gold(spark: SparkSession, tables: LayerTables, spec: DatasetSpec = MUNICIPALITIES) -> int:
+def run_gold(spark: SparkSession, tables: LayerTables, spec: DatasetSpec = MUNICIPALITIES,
+             sink: TableSink = TableSink()) -> int:
     """Replace the gold table from the stored silver table; returns rows written."""
-    return replace_table(gold(read_table(spark, tables.silver), spec), tables.gold)
+    return sink.replace(gold(read_table(spark, tables.silver), spec), tables.gold)
 
 
 def refresh(raw: DataFrame, tables: LayerTables, spec: DatasetSpec = MUNICIPALITIES,
             on: dt.date | None = DEFAULT_RUN_DATE, strict: bool = False,
-            guard_empty: bool = False) -> dict[str, int]:
+            guard_empty: bool = False, sink: TableSink = TableSink()) -> dict[str, int]:
     """Bronze, then silver, then gold, each reading the stored table before it.
 
     A failing layer raises before the later ones run and leaves its own table as it was.
@@ -139,12 +152,25 @@ def refresh(raw: DataFrame, tables: LayerTables, spec: DatasetSpec = MUNICIPALIT
     spark = raw.sparkSession
     if guard_empty and raw.isEmpty():
         raise EmptyInputError("the input holds no records; bronze, silver and gold were left unchanged")
-    rows = {"bronze": run_bronze(raw, tables, spec, on)}
-    rows["silver"] = run_silver(spark, tables, spec, strict)
-    rows["gold"] = run_gold(spark, tables, spec)
+    rows = {"bronze": run_bronze(raw, tables, spec, on, sink)}
+    rows["silver"] = run_silver(spark, tables, spec, strict, sink)
+    rows["gold"] = run_gold(spark, tables, spec, sink)
     return rows
 
 
+def resume(spark: SparkSession, tables: LayerTables, first_layer: str = "silver", spec: DatasetSpec = MUNICIPALITIES,
+           strict: bool = False, sink: TableSink = TableSink()) -> dict[str, int]:
+    """Run ``first_layer`` ('silver' or 'gold') and the layers after it from the stored table before it.
+
+    Returns the rows written per layer; earlier layers are left as they are.
+    """
+    steps = {"silver": lambda: run_silver(spark, tables, spec, strict, sink), "gold": lambda: run_gold(spark, tables, spec, sink)}
+    if first_layer not in steps:
+        raise ValueError(f"first_layer must be one of {', '.join(steps)}: {first_layer!r}")
+    names = list(steps)
+    return {name: steps[name]() for name in names[names.index(first_layer) :]}
+
+
 def read_gold(spark: SparkSession, tables: LayerTables, spec: DatasetSpec = MUNICIPALITIES) -> DataFrame:
     """The stored gold table in its promised order (a table scan itself promises none)."""
     return largest_first(read_table(spark, tables.gold), spec.count_as, [spec.group_by])

@@ -65,23 +65,16 @@ MUNICIPALITIES = DatasetSpec(
 )
 
 
-# Operation codes of the change feed and their meaning.
-CHANGE_KINDS: dict[str, tuple[str, ...]] = {
-    "INSERT": ("I",),
-    "UPDATE": ("U",),
-    "DELETE": ("D",),
-}
-
-CHANGE_EVENTS = DatasetSpec(
-    name="municipio_changes",
-    fields=("change_seq", "op", "municipio_id", "municipio_name", "state"),
-    key="change_seq",
-    key_type="bigint",
-    text_columns=("op", "municipio_name", "state"),
-    class_source="op",
-    class_column="change_kind",
-    class_groups=CHANGE_KINDS,
-    class_default="UNKNOWN",
-    group_by="op",
-    count_as="event_count",
+# Municipalities with their population, as second-layout files deliver it, counted by region.
+MUNICIPALITIES_BY_REGION = DatasetSpec(
+    name="municipios_population",
+    fields=SECOND_LAYOUT_HEADER,
+    key="municipio_id",
+    key_type="int",
+    text_columns=("municipio_name", "state"),
+    class_source="state",
+    class_column="region",
+    class_groups=REGION_STATES,
+    group_by="region",
+    count_as="municipality_count",
 )
