@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.llm.decontamination import benchmark_matches
 from strata.llm.language import fit_languages, identify_languages
 from strata.llm.mixing import mix_sources
+from strata.llm.recurrent_lm import score_documents
 from strata.llm.resampling import log_importance, resample
 from strata.llm.similarity_join import near_duplicate_components
 from strata.llm.toxicity import fit_toxicity, score_toxicity
@@ -75,6 +76,12 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "repeats", F.col("sources")[0].alias("source"))
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document, learned from four of five folds of the documents."""
+    scored = score_documents(_table(spark, source_dir, "documents"), training=fold(5) != 1)
+    return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's component of near duplicates (five-word shingles, Jaccard 0.75 or more)."""
     return near_duplicate_components(_table(spark, source_dir, "documents"))

@@ -76,14 +76,8 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word of a slice, and where each text's words begin (one more entry than texts).
-
-    ``separators`` says of each byte whether it stands between words; white space by default.
-    """
-    n = len(data)
-    if not n:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+def _word_edges(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a slice begins and ends; no word runs from one text into the next."""
     inside = ~separators[data]
     filled = offsets[:-1] < offsets[1:]
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
@@ -92,13 +86,29 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     ends[:-1] &= ~inside[1:]
     starts[heads] = inside[heads]
     ends[tails] = inside[tails]
-    first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of a slice, and where each text's words begin (one more entry than texts).
+
+    ``separators`` says of each byte whether it stands between words; white space by default.
+    """
+    n = len(data)
+    first, last = _word_edges(data, offsets, separators)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, n)[:n], out=sums[1:])
     hashes = mix((sums[last] - sums[first]) * _power_table(_INVERSE, n)[first])
     return hashes, np.searchsorted(first, offsets)
 
 
+def word_endings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The last two bytes of each word of a slice as one number; of a one-byte word, that byte alone."""
+    first, last = _word_edges(data, offsets, _SPACE)
+    before = np.where(last - first > 1, _LOWER[data[last - 2]] if len(last) else 0, 0)
+    return _LOWER[data[last - 1]].astype(np.int64) + 256 * before.astype(np.int64)
+
+
 def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int, whole_if_shorter: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the n-word sequences of each text, and where each text's sequences begin.
 
