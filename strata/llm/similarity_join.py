@@ -42,6 +42,9 @@ FRAGMENT_BITS = 2
 
 _HASH_BITS = 58
 
+#: Steps per doubling in which the size of a set travels with its shingles.
+_SIZE_STEPS = 12
+
 
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted."""
@@ -74,30 +77,44 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(id_col, text_col).mapInArrow(sizes, f"doc_id {kind}, n_shingles long, set_id long")
 
 
+def _packed_rows(part: np.ndarray, parts: int, owner: np.ndarray, ids: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Values dealt out by ``part``, one row each: its values, and the sets they belong to with their counts."""
+    order = np.argsort(part, kind="stable")
+    owner, values = owner[order], values[order]
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    rows = []
+    for k in np.flatnonzero(np.diff(cuts)):
+        own = owner[cuts[k] : cuts[k + 1]]
+        first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+        counts = np.diff(np.append(first, len(own))).astype(np.int32)
+        held = own[first]
+        rows.append((int(k), values[cuts[k] : cuts[k + 1]].tobytes(), ids[held].tobytes(), sizes[held].tobytes(), counts.tobytes()))
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], names=["part", "vals", "sets", "sizes", "counts"])
+
+
+_PACKED = "part int, vals binary, sets binary, sizes binary, counts binary"
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values of packed rows, with the set and the rough size of the set that each belongs to."""
+    join = lambda name, kind: np.concatenate([np.frombuffer(b.as_py(), kind) for b in table[name]])
+    counts = join("counts", np.int32)
+    return join("vals", np.uint64), np.repeat(join("sets", np.int64), counts), np.repeat(join("sizes", np.uint8), counts)
+
+
 def _by_range(docs: DataFrame, text_col: str, words: int, ranges: int) -> DataFrame:
-    """Shingle hashes dealt out by hash range: packed arrays of hashes, set ids and their counts."""
+    """Shingle hashes dealt out by hash range, in packed rows."""
 
     def pack(batches):
         seen, ids, held, size = set(), [], [], 0
 
         def rows():
             hashes = np.concatenate(held)
-            owner = np.repeat(np.arange(len(ids)), [len(s) for s in held])
+            lengths = np.array([len(s) for s in held])
             part = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            hashes, owner = hashes[order], owner[order]
-            cuts = np.searchsorted(part[order], np.arange(ranges + 1))
-            names = np.array(ids, dtype=np.int64)
-            out = []
-            for k in np.flatnonzero(np.diff(cuts)):
-                own = owner[cuts[k] : cuts[k + 1]]
-                first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-                counts = np.diff(np.append(first, len(own))).astype(np.int32)
-                out.append((int(k), hashes[cuts[k] : cuts[k + 1]].tobytes(), names[own[first]].tobytes(), counts.tobytes()))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                names=["part", "hashes", "sets", "counts"],
-            )
+            rough = np.minimum(np.floor(_SIZE_STEPS * np.log2(lengths)), 255).astype(np.uint8)
+            return _packed_rows(part, ranges, np.repeat(np.arange(len(ids)), lengths), np.array(ids, dtype=np.int64), rough, hashes)
 
         for batch in batches:
             for shingles in _sets(batch.column(0), words):
@@ -114,45 +131,57 @@ def _by_range(docs: DataFrame, text_col: str, words: int, ranges: int) -> DataFr
         if held:
             yield rows()
 
-    return docs.select(text_col).mapInArrow(pack, "part int, hashes binary, sets binary, counts binary")
+    return docs.select(text_col).mapInArrow(pack, _PACKED)
 
 
-def _shared_in_range(table: pa.Table) -> pa.Table:
-    """Of one hash range, each set's shingles that other sets have too, coded in the global order."""
-    hashes = np.concatenate([np.frombuffer(b.as_py(), np.uint64) for b in table["hashes"]])
-    counts = np.concatenate([np.frombuffer(b.as_py(), np.int32) for b in table["counts"]])
-    sets = np.repeat(np.concatenate([np.frombuffer(b.as_py(), np.int64) for b in table["sets"]]), counts)
+def _shared_in_range(table: pa.Table, parts: int) -> pa.Table:
+    """Of one hash range, the shingles of two or more sets, coded in the global order and dealt out by set."""
+    hashes, sets, sizes = _unpacked(table)
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     twice = np.zeros(len(ordered), dtype=bool)
     twice[1:] = ordered[1:] == ordered[:-1]
     twice[:-1] |= twice[1:]
-    hashes, sets = ordered[twice], sets[order][twice]
+    order = order[twice]
+    hashes, sets, sizes = hashes[order], sets[order], sizes[order]
     order = np.lexsort((sets, hashes))  # equal sets packed by different tasks count once
-    hashes, sets = hashes[order], sets[order]
+    hashes, sets, sizes = hashes[order], sets[order], sizes[order]
     fresh = np.ones(len(hashes), dtype=bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1])
-    hashes, sets = hashes[fresh], sets[fresh]
+    hashes, sets, sizes = hashes[fresh], sets[fresh], sizes[fresh]
     _, where, df = np.unique(hashes, return_inverse=True, return_counts=True)
     df = df[where]
     shared = df > 1
-    hashes, sets, df = hashes[shared], sets[shared], df[shared]
-    rarity = np.floor(np.log2(df)).astype(np.uint64) if len(df) else df.astype(np.uint64)
-    tokens = ((rarity << np.uint64(_HASH_BITS)) | (hashes >> np.uint64(64 - _HASH_BITS))).astype(np.int64)
-    order = np.argsort(sets, kind="stable")
-    sets, tokens = sets[order], tokens[order]
-    first = np.flatnonzero(np.concatenate(([True], sets[1:] != sets[:-1]))) if len(sets) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(sets)), pa.int32()), pa.array(tokens, pa.int64()))
-    return pa.table({"set_id": pa.array(sets[first], pa.int64()), "tokens": lists})
+    hashes, sets, sizes, df = hashes[shared], sets[shared], sizes[shared], df[shared]
+    rarity = np.floor(np.log2(np.maximum(df, 1))).astype(np.uint64)
+    tokens = (rarity << np.uint64(_HASH_BITS)) | (hashes >> np.uint64(64 - _HASH_BITS))
+    ids, first, owner = np.unique(sets, return_index=True, return_inverse=True)
+    order = np.argsort(owner, kind="stable")
+    part = (ids.view(np.uint64) % np.uint64(parts)).astype(np.int64)[owner]
+    return pa.Table.from_batches([_packed_rows(part[order], parts, owner[order], ids, sizes[first], tokens[order])])
+
+
+def _large_enough(table: pa.Table, percent: int) -> pa.Table:
+    """Sets with their shared shingles in the global order, if there may be enough of them."""
+    tokens, sets, sizes = _unpacked(table)
+    order = np.lexsort((tokens, sets))
+    tokens, sets, sizes = tokens[order], sets[order], sizes[order]
+    first = np.flatnonzero(np.concatenate(([True], sets[1:] != sets[:-1])))
+    counts = np.diff(np.append(first, len(sets)))
+    least = np.exp2(sizes[first] / _SIZE_STEPS)
+    enough = 100 * counts >= percent * least - 1e-6
+    kept = np.repeat(enough, counts)
+    bounds = np.concatenate(([0], np.cumsum(counts[enough])))
+    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens[kept].view(np.int64), pa.int64()))
+    return pa.table({"set_id": pa.array(sets[first][enough], pa.int64()), "tokens": lists})
 
 
 def _linkable_sets(docs: DataFrame, sets: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
     """Sets with enough shared shingles to reach the threshold with some other set."""
-    spark = docs.sparkSession
-    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    packed = _by_range(docs, text_col, words, ranges)
-    shared = packed.groupBy("part").applyInArrow(_shared_in_range, "set_id long, tokens array<long>")
-    gathered = shared.groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = _by_range(docs, text_col, words, parts).groupBy("part")
+    shared = packed.applyInArrow(lambda table: _shared_in_range(table, parts), _PACKED).groupBy("part")
+    gathered = shared.applyInArrow(lambda table: _large_enough(table, percent), "set_id long, tokens array<long>")
     sizes = sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"))
     return (
         gathered.join(sizes, "set_id")
@@ -161,6 +190,20 @@ def _linkable_sets(docs: DataFrame, sets: DataFrame, text_col: str, words: int,
     )
 
 
+def _distinct_postings(postings: DataFrame) -> DataFrame:
+    """Postings of one token for each distinct list of sets: the first of them in the global order.
+
+    Neighbouring shingles mostly occur in the same sets and would only repeat the same pairs.
+    """
+    lists = postings.groupBy("token").agg(
+        F.count("*").alias("length"),
+        F.expr("bit_xor(xxhash64(set_id))").alias("one"),
+        F.expr("bit_xor(xxhash64(set_id, 1))").alias("two"),
+    )
+    first = lists.where("length > 1").groupBy("length", "one", "two").agg(F.min("token").alias("token"))
+    return postings.join(first.select("token"), "token", "left_semi")
+
+
 def _pair_links(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
     """Of the candidate pairs (a, b, n_a, n_b), those that reach the threshold, with their overlap."""
     left = pieces.select(F.col("set_id").alias("a"), "fragment", F.col("tokens").alias("of_a"))
@@ -200,7 +243,7 @@ def set_components(docs: DataFrame, sets: DataFrame, text_col: str = "text", wor
     least_overlap = F.ceil(percent * F.col("n") / 100)
     prefix = F.size("tokens") - least_overlap + 1
     postings = live.select("set_id", "n", F.size("tokens").alias("s"), F.posexplode(F.slice("tokens", F.lit(1), prefix.cast("int"))).alias("p", "token"))
-    postings = stored(postings)
+    postings = stored(_distinct_postings(postings))
     links = None
     roots = None
     for turn in range(HUB_ROUNDS + 1):
