@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.samples import LABELLED_ROWS, labelled_rows, with_label
+from strata.llm.samples import LABELLED_ROWS, labelled_rows, labelled_texts
 from strata.llm.storage import stored
 from strata.llm.words import ngrams, text_slices, word_hashes
 
@@ -43,7 +43,7 @@ def _features(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[np.n
     return ids, np.concatenate([np.repeat(rows, np.diff(bounds)), np.repeat(rows, np.diff(starts))])
 
 
-def bucket_counts(labelled: DataFrame, text_col: str = "text", buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
+def bucket_counts(labelled: DataFrame, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
     """Features per bucket in documents whose ``label`` is 1, and in all documents."""
 
     def count(batches):
@@ -65,7 +65,7 @@ def bucket_counts(labelled: DataFrame, text_col: str = "text", buckets: int = BU
         return pa.table({"block": table["block"].slice(0, 1), "good": pa.array([sums[0]], pa.list_(pa.int64())), "every": pa.array([sums[1]], pa.list_(pa.int64()))})
 
     schema = "block int, good array<long>, every array<long>"
-    blocks = labelled.select(text_col, "label").mapInArrow(count, schema).groupBy("block").applyInArrow(total, schema)
+    blocks = labelled.select("text", "label").mapInArrow(count, schema).groupBy("block").applyInArrow(total, schema)
     good, every = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
     for row in blocks.collect():
         good[row["block"] : row["block"] + _BLOCK] = row["good"]
@@ -80,7 +80,7 @@ def log_importance(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     documents. Without any target document every importance is 0.
     """
     good_rows = labelled_rows(labels.where(F.col(label) == 1), label, rows)
-    good, every = bucket_counts(with_label(docs, good_rows, id_col, "left"), text_col)
+    good, every = bucket_counts(labelled_texts(docs, good_rows, id_col, text_col, "left"))
     if good.sum():
         ratio = np.log((good + SMOOTHING * good.mean()) / (good.sum() * (1 + SMOOTHING)))
         pseudo = SMOOTHING * every.mean()

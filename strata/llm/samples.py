@@ -19,7 +19,8 @@ def labelled_rows(labels: DataFrame, label: str, rows: int = LABELLED_ROWS, id_c
     return single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
 
-def with_label(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", how: str = "inner") -> DataFrame:
-    """Documents with the label of a sample from :func:`labelled_rows`, whose bound allows a broadcast."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", how: str = "inner") -> DataFrame:
+    """``text`` and ``label`` of documents in a sample from :func:`labelled_rows`, whose bound allows a broadcast."""
     known = labels.select(F.col("doc_id").alias("labelled_id"), "label")
-    return docs.join(F.broadcast(known), docs[id_col] == known["labelled_id"], how).drop("labelled_id")
+    texts = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(known), F.col("text_id") == F.col("labelled_id"), how).select("text", "label")

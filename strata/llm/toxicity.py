@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.samples import LABELLED_ROWS, labelled_rows, with_label
+from strata.llm.samples import LABELLED_ROWS, labelled_rows, labelled_texts
 from strata.llm.storage import stored
 from strata.llm.words import text_slices
 
@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     Without labelled documents of both classes the model gives every text the share of toxic labels.
     """
     known = labelled_rows(labels if training is None else labels.where(training), label, rows, id_col)
-    sample = stored(with_label(docs, known, id_col).select(F.coalesce(text_col, F.lit("")).alias("text"), "label").repartition(_PARTS))
+    sample = stored(labelled_texts(docs, known, id_col, text_col).select(F.coalesce("text", F.lit("")).alias("text"), "label").repartition(_PARTS))
 
     def frequencies(batches):
         counts = np.zeros((2, BUCKETS), dtype=np.int32)
