@@ -10,9 +10,10 @@
    fragment, and the partial counts are summed per pair.
 
 Documents with equal sets are one set from the start. Within a group of similar sets, each is
-first compared with a few hubs of the group; pairs are then only formed between sets that are
-still unconnected, so a group of any size costs comparisons in proportion to its members, and no
-link between components is missed.
+first compared with a few hubs of the group. Sets that are still unconnected are then compared in
+blocks by short marks, which bound the overlap of two sets from above, and only pairs that the
+bound admits become rows. So a large group makes rows in proportion to its members and links, and
+no link between components is missed.
 """
 
 from __future__ import annotations
@@ -42,6 +43,12 @@ FRAGMENT_BITS = 2
 
 _HASH_BITS = 58
 
+#: Bits of the mark of a set. Of any two sets, at least as many shingles differ as bits of their marks.
+MARK_BITS = 1024
+
+#: Sets sharing one shingle that a block takes from each side.
+BLOCK_SETS = 1024
+
 #: Steps per doubling in which the size of a set travels with its shingles.
 _SIZE_STEPS = 12
 
@@ -230,6 +237,70 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     return first.where(needed).select("a", "b", "n_a", "n_b")
 
 
+def _marks(live: DataFrame) -> DataFrame:
+    """Per set, for each of ``MARK_BITS`` classes of shingles whether the set has an odd number of them."""
+
+    def marks(batches):
+        for batch in batches:
+            found = []
+            for tokens in batch.column(1):
+                classes = tokens.values.to_numpy() & (MARK_BITS - 1)
+                found.append(np.packbits(np.bincount(classes, minlength=MARK_BITS).astype(np.uint8) & 1).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["set_id", "mark"])
+
+    return live.select("set_id", "tokens").mapInArrow(marks, "set_id long, mark binary")
+
+
+_SIDES = [f"{c}_{side}" for c in ("n", "s", "p") for side in "ab"]
+
+
+def _admitted(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of sets within the blocks of ``table`` that may reach the threshold, by their marks."""
+    column = {c: table[c].to_numpy() for c in ("token", "low", "high", "slot", "set_id", "n", "s", "p", "root")}
+    marks = np.frombuffer(b"".join(table["mark"].to_pylist()), dtype=np.uint8).reshape(-1, MARK_BITS // 8)
+    order = np.lexsort((column["high"], column["low"], column["token"]))
+    key = np.stack([column[c][order] for c in ("token", "low", "high")])
+    cuts = np.flatnonzero(np.concatenate(([True], (key[:, 1:] != key[:, :-1]).any(axis=0), [True])))
+    left, right = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        rows = order[start:end]
+        signs = np.unpackbits(marks[rows], axis=1).astype(np.float32) * 2 - 1
+        differing = (MARK_BITS - signs @ signs.T) / 2
+        n, s, root, slot = (column[c][rows] for c in ("n", "s", "root", "slot"))
+        twice_most = s[:, None] + s[None, :] - differing
+        fits = (100 + percent) * twice_most >= 2 * percent * (n[:, None] + n[None, :])
+        fits &= root[:, None] < root[None, :]
+        if column["low"][rows[0]] != column["high"][rows[0]]:  # pairs within one side have a block of their own
+            fits &= slot[:, None] != slot[None, :]
+        i, j = np.nonzero(fits)
+        left.append(rows[i])
+        right.append(rows[j])
+    left, right = np.concatenate(left), np.concatenate(right)
+    swap = column["set_id"][left] > column["set_id"][right]
+    a, b = np.where(swap, right, left), np.where(swap, left, right)
+    sides = {name: column[name[0]][a if name.endswith("a") else b] for name in _SIDES}
+    return pa.table({"token": column["token"][a], "a": column["set_id"][a], "b": column["set_id"][b], **sides})
+
+
+def _pairs_in_blocks(placed: DataFrame, lengths: DataFrame, live: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different roots that share a token and may reach the threshold.
+
+    The sets of a token are dealt into slots, and each two slots meet in one block.
+    """
+    parts = max(1, int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slots = F.ceil(F.col("length") / BLOCK_SETS).cast("int")
+    dealt = placed.join(lengths.select("token", slots.alias("slots")), "token").join(_marks(live), "set_id")
+    dealt = dealt.withColumn("slot", F.expr("cast(pmod(xxhash64(set_id), slots) as int)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, slots - 1)")))
+    dealt = dealt.withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")})
+    blocks = dealt.select(
+        F.expr(f"pmod(xxhash64(token, low, high), {parts})").alias("part"),
+        *("token", "low", "high", "slot", "set_id", "root", "mark"), *(F.col(c).cast("long").alias(c) for c in ("n", "s", "p")),
+    )
+    kinds = ", ".join(f"{c} long" for c in ["token", "a", "b", *_SIDES])
+    return blocks.groupBy("part").applyInArrow(lambda table: _admitted(table, percent), kinds)
+
+
 def set_components(docs: DataFrame, sets: DataFrame, text_col: str = "text", words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``node`` and ``root`` for every set that links with another: sets of one component share the root."""
     live = stored(_linkable_sets(docs, sets, text_col, words, percent))
@@ -252,23 +323,17 @@ def set_components(docs: DataFrame, sets: DataFrame, text_col: str = "text", wor
         else:
             named = roots.withColumnRenamed("node", "set_id")
             placed = postings.join(named, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        open_tokens = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+        open_tokens = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"),
             F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n", "s", "p", "root")).alias("hub"))
         open_tokens = open_tokens.where("low <> high")
         if turn < HUB_ROUNDS:
             met = placed.join(open_tokens.select("token", "hub"), "token").where(F.col("root") != F.col("hub.root"))
-            other = {c: F.col(f"hub.{c}") for c in ("set_id", "n", "s", "p")}
+            swap = F.col("set_id") > F.col("hub.set_id")
+            sides = [F.when(swap, F.col(f"hub.{c}")).otherwise(F.col(c)).alias(f"{c}_a") for c in ("n", "s", "p")]
+            sides += [F.when(swap, F.col(c)).otherwise(F.col(f"hub.{c}")).alias(f"{c}_b") for c in ("n", "s", "p")]
+            pairs = met.select("token", F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"), *sides)
         else:
-            placed = placed.join(open_tokens.select("token"), "token", "left_semi")
-            groups = placed.select("token", "root").distinct()
-            across = groups.join(groups.select("token", F.col("root").alias("other")), "token").where("root < other")
-            far = placed.select("token", F.col("root").alias("other"), F.struct("set_id", "n", "s", "p").alias("far"))
-            met = placed.join(across, ["token", "root"]).join(far, ["token", "other"])
-            other = {c: F.col(f"far.{c}") for c in ("set_id", "n", "s", "p")}
-        swap = F.col("set_id") > other["set_id"]
-        sides = [F.when(swap, other[c]).otherwise(F.col(c)).alias(f"{c}_a") for c in ("n", "s", "p")]
-        sides += [F.when(swap, F.col(c)).otherwise(other[c]).alias(f"{c}_b") for c in ("n", "s", "p")]
-        pairs = met.select("token", F.least("set_id", other["set_id"]).alias("a"), F.greatest("set_id", other["set_id"]).alias("b"), *sides)
+            pairs = _pairs_in_blocks(placed, open_tokens, live, percent)
         found = _pair_links(_candidates(pairs, percent), pieces, percent).select("a", "b")
         links = stored(found if links is None else links.unionByName(found))
         roots = component_roots(links)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.llm import similarity_join
 from strata.llm.decontamination import benchmark_matches
 from strata.llm.language import fit_languages, identify_languages, suffix_automaton
 from strata.llm.mixing import mix_sources, quotas, route
@@ -69,23 +70,43 @@ def test_every_operator_takes_empty_tables(spark):
     assert all(r.count() == 0 for r in [*results.values(), leaks])
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    rng = random.Random(3)
-    texts = [words(rng, rng.randint(3, 60)) for _ in range(15)]
-    for text in texts[:10]:
-        for rate in (0.0, 0.01, 0.03, 0.06):
-            texts.append(" ".join(w if rng.random() > rate else "zz" for w in text.upper().split()))
+def expected_components(texts):
     sets = []
     for text in texts:
         w = text.lower().split()
         sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)})
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     low = list(range(len(texts)))
     for _ in texts:
-        for a, b in itertools.combinations(range(len(texts)), 2):
-            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                low[a] = low[b] = min(low[a], low[b])
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    return {i: (len(s), low[i]) for i, s in enumerate(sets)}
+
+
+def found_components(spark, texts):
     found = near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"))
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(s), low[i]) for i, s in enumerate(sets)}
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()}
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = [words(rng, rng.randint(3, 60)) for _ in range(15)]
+    for text in texts[:10]:
+        for rate in (0.0, 0.01, 0.03, 0.06):
+            texts.append(" ".join(w if rng.random() > rate else "zz" for w in text.upper().split()))
+    assert found_components(spark, texts) == expected_components(texts)
+
+
+@pytest.mark.parametrize("hub_rounds", [0, 3])
+def test_a_group_around_the_threshold_keeps_its_links_across_blocks(spark, monkeypatch, hub_rounds):
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(similarity_join, "HUB_ROUNDS", hub_rounds)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(w if rng.random() > 0.03 else f"x{rng.randint(0, 9)}" for w in base) for _ in range(90)]
+    expected = expected_components(texts)
+    assert 5 < len({low for _, low in expected.values()}) < 85
+    assert found_components(spark, texts) == expected
 
 
 def test_winnowing_selects_the_rightmost_minimum_of_each_window():
