@@ -10,9 +10,9 @@
    fragment, and the partial counts are summed per pair.
 
 Documents with equal sets are one set from the start. Within a group of similar sets, each is
-first compared with a few hubs of the group. Sets that are still unconnected are then compared in
-blocks by short marks, which bound the overlap of two sets from above, and only pairs that the
-bound admits become rows. So a large group makes rows in proportion to its members and links, and
+first compared with a few hubs of the group; sets that are still unconnected are then compared in
+blocks. Short marks bound the overlap of two sets from above, and only pairs that the bound admits
+have their overlap counted. So a large group makes rows in proportion to its members and links, and
 no link between components is missed.
 """
 
@@ -47,7 +47,7 @@ _HASH_BITS = 58
 MARK_BITS = 1024
 
 #: Sets sharing one shingle that a block takes from each side.
-BLOCK_SETS = 1024
+BLOCK_SETS = 512
 
 #: Steps per doubling in which the size of a set travels with its shingles.
 _SIZE_STEPS = 12
@@ -245,10 +245,10 @@ def _marks(live: DataFrame) -> DataFrame:
             found = []
             for tokens in batch.column(1):
                 classes = tokens.values.to_numpy() & (MARK_BITS - 1)
-                found.append(np.packbits(np.bincount(classes, minlength=MARK_BITS).astype(np.uint8) & 1).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["set_id", "mark"])
+                found.append(np.packbits(np.bincount(classes, minlength=MARK_BITS).astype(np.uint8) & 1).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["set_id", "mark"])
 
-    return live.select("set_id", "tokens").mapInArrow(marks, "set_id long, mark binary")
+    return live.select("set_id", "tokens").mapInArrow(marks, "set_id long, mark array<long>")
 
 
 _SIDES = [f"{c}_{side}" for c in ("n", "s", "p") for side in "ab"]
@@ -257,7 +257,7 @@ _SIDES = [f"{c}_{side}" for c in ("n", "s", "p") for side in "ab"]
 def _admitted(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of sets within the blocks of ``table`` that may reach the threshold, by their marks."""
     column = {c: table[c].to_numpy() for c in ("token", "low", "high", "slot", "set_id", "n", "s", "p", "root")}
-    marks = np.frombuffer(b"".join(table["mark"].to_pylist()), dtype=np.uint8).reshape(-1, MARK_BITS // 8)
+    marks = table["mark"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(-1, MARK_BITS // 8)
     order = np.lexsort((column["high"], column["low"], column["token"]))
     key = np.stack([column[c][order] for c in ("token", "low", "high")])
     cuts = np.flatnonzero(np.concatenate(([True], (key[:, 1:] != key[:, :-1]).any(axis=0), [True])))
@@ -278,23 +278,30 @@ def _admitted(table: pa.Table, percent: int) -> pa.Table:
     left, right = np.concatenate(left), np.concatenate(right)
     swap = column["set_id"][left] > column["set_id"][right]
     a, b = np.where(swap, right, left), np.where(swap, left, right)
+    order = np.lexsort((column["token"][a], column["set_id"][b], column["set_id"][a]))  # a pair met at several tokens keeps the first
+    a, b = a[order], b[order]
+    pair = np.stack([column["set_id"][a], column["set_id"][b]])
+    fresh = np.ones(len(a), dtype=bool)
+    fresh[1:] = (pair[:, 1:] != pair[:, :-1]).any(axis=0)
+    a, b = a[fresh], b[fresh]
     sides = {name: column[name[0]][a if name.endswith("a") else b] for name in _SIDES}
     return pa.table({"token": column["token"][a], "a": column["set_id"][a], "b": column["set_id"][b], **sides})
 
 
-def _pairs_in_blocks(placed: DataFrame, lengths: DataFrame, live: DataFrame, percent: int) -> DataFrame:
+def _pairs_in_blocks(placed: DataFrame, open_tokens: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different roots that share a token and may reach the threshold.
 
-    The sets of a token are dealt into slots, and each two slots meet in one block.
+    The sets of a token are dealt into slots, and each two slots meet in one block. Long lists of
+    one group of sets mostly hold the same pairs, so their blocks of the same slots go to one task.
     """
     parts = max(1, int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    slots = F.ceil(F.col("length") / BLOCK_SETS).cast("int")
-    dealt = placed.join(lengths.select("token", slots.alias("slots")), "token").join(_marks(live), "set_id")
+    slots = F.expr(f"cast(pow(2, ceil(log2(greatest(length / {BLOCK_SETS}, 1)))) as int)")
+    dealt = placed.join(open_tokens.select("token", slots.alias("slots"), F.col("low").alias("group")), "token")
     dealt = dealt.withColumn("slot", F.expr("cast(pmod(xxhash64(set_id), slots) as int)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, slots - 1)")))
     dealt = dealt.withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")})
     blocks = dealt.select(
-        F.expr(f"pmod(xxhash64(token, low, high), {parts})").alias("part"),
+        F.expr(f"pmod(xxhash64(if(slots > 1, group, token), low, high), {parts})").alias("part"),
         *("token", "low", "high", "slot", "set_id", "root", "mark"), *(F.col(c).cast("long").alias(c) for c in ("n", "s", "p")),
     )
     kinds = ", ".join(f"{c} long" for c in ["token", "a", "b", *_SIDES])
@@ -314,7 +321,9 @@ def set_components(docs: DataFrame, sets: DataFrame, text_col: str = "text", wor
     least_overlap = F.ceil(percent * F.col("n") / 100)
     prefix = F.size("tokens") - least_overlap + 1
     postings = live.select("set_id", "n", F.size("tokens").alias("s"), F.posexplode(F.slice("tokens", F.lit(1), prefix.cast("int"))).alias("p", "token"))
-    postings = stored(_distinct_postings(postings))
+    postings = stored(_distinct_postings(postings).join(_marks(live), "set_id"))
+    differing = F.expr("aggregate(zip_with(mark, hub.mark, (x, y) -> bit_count(x ^ y)), 0, (sum, bits) -> sum + bits)")
+    admitted = (100 + percent) * (F.col("s") + F.col("hub.s") - differing) >= 2 * percent * (F.col("n") + F.col("hub.n"))
     links = None
     roots = None
     for turn in range(HUB_ROUNDS + 1):
@@ -324,16 +333,16 @@ def set_components(docs: DataFrame, sets: DataFrame, text_col: str = "text", wor
             named = roots.withColumnRenamed("node", "set_id")
             placed = postings.join(named, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         open_tokens = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"),
-            F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n", "s", "p", "root")).alias("hub"))
+            F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n", "s", "p", "root", "mark")).alias("hub"))
         open_tokens = open_tokens.where("low <> high")
         if turn < HUB_ROUNDS:
-            met = placed.join(open_tokens.select("token", "hub"), "token").where(F.col("root") != F.col("hub.root"))
+            met = placed.join(open_tokens.select("token", "hub"), "token").where(F.col("root") != F.col("hub.root")).where(admitted)
             swap = F.col("set_id") > F.col("hub.set_id")
             sides = [F.when(swap, F.col(f"hub.{c}")).otherwise(F.col(c)).alias(f"{c}_a") for c in ("n", "s", "p")]
             sides += [F.when(swap, F.col(c)).otherwise(F.col(f"hub.{c}")).alias(f"{c}_b") for c in ("n", "s", "p")]
             pairs = met.select("token", F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"), *sides)
         else:
-            pairs = _pairs_in_blocks(placed, open_tokens, live, percent)
+            pairs = _pairs_in_blocks(placed, open_tokens, percent)
         found = _pair_links(_candidates(pairs, percent), pieces, percent).select("a", "b")
         links = stored(found if links is None else links.unionByName(found))
         roots = component_roots(links)
