@@ -7,30 +7,39 @@ from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
 
+#: Links that one partition holds. Up to this many in all, the joins need no exchange.
+PARTITION_LINKS = 1_000_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Map every linked node to one node of its component: columns ``node`` and ``root``.
 
-    ``links`` has columns ``a`` and ``b``. Each round points every remaining node at its smallest
-    neighbour, follows that pointer once more and merges the nodes that then coincide, so the
-    number of nodes at least halves per round. Nodes without a link to another node are left out.
+    ``links`` has columns ``a`` and ``b`` and is read twice, so it should be stored. Each round
+    points every remaining node at its smallest neighbour, follows that pointer once more and
+    merges the nodes that then coincide, so the number of nodes at least halves per round. Nodes
+    without a link to another node are left out. The number of links sets that of the partitions.
     """
-    links = stored(links.where("a <> b").select("a", "b").distinct())
+    partitions = links.count() // PARTITION_LINKS + 1
+
+    def kept(df: DataFrame) -> DataFrame:
+        return stored(df).coalesce(partitions)
+
+    links = kept(links.coalesce(partitions).where("a <> b").select("a", "b").distinct())
     roots = None
     while not links.isEmpty():
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         step = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
         step = step.select("node", F.least("node", "low").alias("next"))
         further = step.select(F.col("node").alias("next"), F.col("next").alias("after"))
-        step = stored(step.join(further, "next").select("node", F.col("after").alias("root")))
+        step = kept(step.join(further, "next").select("node", F.col("after").alias("root")))
         if roots is None:
             roots = step
         else:
             onward = step.select(F.col("node").alias("root"), F.col("root").alias("onward"))
-            roots = stored(roots.join(onward, "root", "left").select("node", F.coalesce("onward", "root").alias("root")))
+            roots = kept(roots.join(onward, "root", "left").select("node", F.coalesce("onward", "root").alias("root")))
         for side in ("a", "b"):
             links = links.join(step.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("root", side)
-        links = stored(links.where("a <> b").select("a", "b").distinct())
+        links = kept(links.where("a <> b").select("a", "b").distinct())
     if roots is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots
