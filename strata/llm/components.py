@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
@@ -15,9 +15,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     """Map every linked node to one node of its component: columns ``node`` and ``root``.
 
     ``links`` has columns ``a`` and ``b`` and is read twice, so it should be stored. Each round
-    points every remaining node at its smallest neighbour, follows that pointer once more and
-    merges the nodes that then coincide, so the number of nodes at least halves per round. Nodes
-    without a link to another node are left out. The number of links sets that of the partitions.
+    draws a new order of the nodes, points every remaining node at its first neighbour, follows
+    that pointer once more and merges the nodes that then coincide. As the order is new each time,
+    a long chain also shrinks by a share of its nodes per round, however its nodes are numbered.
+    Nodes without a link to another node are left out. The number of links sets that of the
+    partitions.
     """
     partitions = links.count() // PARTITION_LINKS + 1
 
@@ -26,10 +28,15 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     links = kept(links.coalesce(partitions).where("a <> b").select("a", "b").distinct())
     roots = None
+    turn = 0
+
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(turn)).alias("draw"), F.col(node).alias("id"))
+
     while not links.isEmpty():
         both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        step = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-        step = step.select("node", F.least("node", "low").alias("next"))
+        step = both.groupBy(F.col("a").alias("node")).agg(F.min(drawn("b")).alias("low"))
+        step = step.select("node", F.least(drawn("node"), "low")["id"].alias("next"))
         further = step.select(F.col("node").alias("next"), F.col("next").alias("after"))
         step = kept(step.join(further, "next").select("node", F.col("after").alias("root")))
         if roots is None:
@@ -40,6 +47,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             links = links.join(step.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("root", side)
         links = kept(links.where("a <> b").select("a", "b").distinct())
+        turn += 1
     if roots is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots
