@@ -5,9 +5,9 @@ other words fall into classes by their ending; within such a class a word has th
 count in the training text, and words never seen there share the room of one unseen word. Every
 text is scored whole: its state is carried from window to window.
 
-All counts cover all training documents. The network is trained on a fixed share of them, in
-rounds: each partition goes on from the shared weights with truncated backpropagation through
-time, and the weights are averaged.
+Counts and network learn from all training documents. The network passes over them once, in rounds
+that each take another part: each partition goes on from the shared weights with truncated
+backpropagation through time, and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -31,9 +31,8 @@ ENDINGS = 48
 #: Words whose counts every task holds; the counts of all others are looked up by a join.
 COMMON_WORDS = 200_000
 
+#: Parts that the training documents are dealt into; each round trains on one, together on all.
 ROUNDS = 3
-#: Of this many parts of the training documents, each round trains on one.
-SHARES = 24
 
 WINDOW = 16
 STREAMS = 32
@@ -259,8 +258,8 @@ def _average(table: pa.Table) -> pa.Table:
     return pa.table({"slot": table["slot"].slice(0, 1), "tokens": pa.array([int(tokens.sum())]), "weights": pa.array([total.astype(np.float32).tobytes()])})
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS, shares: int = SHARES) -> Weights:
-    """Train in rounds, each on another share of the documents, drawn by a hash of the id."""
+def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS) -> Weights:
+    """Train once on every document, in rounds that each take those of one hash of the id."""
     w = initial_weights(vocabulary)
     context = docs.sparkSession.sparkContext
     held = context.broadcast(vocabulary)
@@ -281,7 +280,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_
                 data = _packed(own)
                 yield pa.RecordBatch.from_arrays([pa.array([hash(data) % 16], pa.int32()), pa.array([seen]), pa.array([data])], names=["slot", "tokens", "weights"])
 
-        share = docs.where(F.pmod(F.xxhash64(id_col), F.lit(shares)) == turn).select(text_col)
+        share = docs.where(F.pmod(F.xxhash64(id_col), F.lit(rounds)) == turn).select(text_col)
         means = share.mapInArrow(learn, schema).groupBy("slot").applyInArrow(_average, schema).toArrow()
         if means.num_rows:
             w = _unpacked(np.frombuffer(_average(means)["weights"][0].as_py(), np.float32), w)

@@ -15,7 +15,7 @@ from strata.llm import similarity_join
 from strata.llm.decontamination import benchmark_matches
 from strata.llm.language import fit_languages, identify_languages, suffix_automaton
 from strata.llm.mixing import mix_sources, quotas, route
-from strata.llm.recurrent_lm import score_documents
+from strata.llm.recurrent_lm import build_vocabulary, initial_weights, score_documents, token_counts, train
 from strata.llm.resampling import log_importance, resample
 from strata.llm.similarity_join import near_duplicate_components
 from strata.llm.toxicity import fit_toxicity, score_toxicity
@@ -174,6 +174,14 @@ def test_derived_records_refer_to_their_response(spark):
     assert int(re.search(r"Content-Length: (\d+)", head)[1]) == len(body[:-4].encode())
 
 
+def test_language_model_learns_from_every_document(spark):
+    docs = spark.createDataFrame([(i, "a b c " * 20) for i in range(6)], "doc_id BIGINT, text STRING")
+    known = build_vocabulary(token_counts(docs))
+    start = initial_weights(known)
+    for i in range(6):
+        assert (train(docs.where(F.col("doc_id") == i), known)["state"] != start["state"]).any(), i
+
+
 def test_language_model_learns_order_and_its_chances_sum_to_one():
     from strata.llm.recurrent_lm import CLASSES, ENDINGS, HIDDEN, _HEAD, Vocabulary, _log_chances, _text_scores, initial_weights, train_on
 
