@@ -1,7 +1,7 @@
 """A gated recurrent language model with a class-factored softmax, trained and applied in numpy.
 
-The most frequent words are modelled one by one: first their class, then the word within it. All
-other words fall into classes by their ending; within such a class a word has the share of its
+The most frequent words, as many as cover most of the text, are modelled one by one: first their
+class, then the word within it; there are about as many classes as words in each. All other words fall into classes by their ending; within such a class a word has the share of its
 count in the training text, and words never seen there share the room of one unseen word. Every
 text is scored whole: its state is carried from window to window.
 
@@ -24,26 +24,34 @@ from strata.llm.storage import stored
 from strata.llm.words import mix, text_slices, word_endings, word_hashes
 
 HIDDEN = 16
-CLASSES = 32
-CLASS_WORDS = 32
 ENDINGS = 48
 
+#: Share of all word occurrences that the words modelled one by one cover.
+COVERED = 0.75
+
 #: Words whose counts every task holds; the counts of all others are looked up by a join.
 COMMON_WORDS = 200_000
 
 #: Parts that the training documents are dealt into; each round trains on one, together on all.
 ROUNDS = 3
 
+#: A task trains on about this many tokens at least, so that the weights it returns stay few.
+TASK_TOKENS = 250_000
+#: Weights are averaged in pieces of this many numbers.
+PIECE = 1 << 14
+
 WINDOW = 16
 STREAMS = 32
 RATE = 0.02
 
-_HEAD = CLASSES * CLASS_WORDS
-_BLOCK = 1 << 15
+_BLOCK = 1 << 13
 #: The hash that stands for the end of a text; no word has fewer than one byte.
 END = np.uint64(0)
 
 Weights = dict[str, np.ndarray]
+#: Per array of weights, the rows that have a gradient and their gradients.
+Grads = dict[str, tuple[slice | np.ndarray, np.ndarray]]
+_ALL = slice(None)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -81,7 +89,10 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Counts that scoring needs at hand. ``words`` are sorted; ``place`` is a word's rank by count."""
+    """Counts that scoring needs at hand. ``words`` are sorted; ``place`` is a word's rank by count.
+
+    Words of a rank below ``side`` squared are modelled one by one, in ``side`` classes of ``side`` words.
+    """
 
     words: np.ndarray
     counts: np.ndarray
@@ -90,14 +101,19 @@ class Vocabulary:
     distinct: int
     ending_tokens: np.ndarray
     ending_words: np.ndarray
+    side: int
+
+    @property
+    def head(self) -> int:
+        return self.side**2
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and rank of each word; 0 and a rank beyond the modelled words if it is not held."""
         if not len(self.words):
-            return np.zeros(len(words), np.int64), np.full(len(words), _HEAD)
+            return np.zeros(len(words), np.int64), np.full(len(words), self.head)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         held = self.words[at] == words
-        return np.where(held, self.counts[at], 0), np.where(held, self.place[at], _HEAD)
+        return np.where(held, self.counts[at], 0), np.where(held, self.place[at], self.head)
 
 
 def build_vocabulary(counts: DataFrame, common: int = COMMON_WORDS) -> Vocabulary:
@@ -112,11 +128,13 @@ def build_vocabulary(counts: DataFrame, common: int = COMMON_WORDS) -> Vocabular
     rank = np.lexsort((words, -n))
     place = np.empty(len(words), dtype=np.int64)
     place[rank] = np.arange(len(words))
-    head = place < _HEAD
+    modelled = int(np.searchsorted(np.cumsum(n[rank]), COVERED * whole[0])) + 1
+    side = int(np.ceil(np.sqrt(min(modelled, max(len(words), 1)))))
+    head = place < side**2
     tokens -= np.bincount(endings[head], n[head], ENDINGS).astype(np.int64)
     distinct -= np.bincount(endings[head], minlength=ENDINGS)
     order = np.argsort(words)
-    return Vocabulary(words[order], n[order], place[order], *whole, tokens, distinct)
+    return Vocabulary(words[order], n[order], place[order], *whole, tokens, distinct, side)
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -128,17 +146,18 @@ def initial_weights(vocabulary: Vocabulary, seed: int = 0) -> Weights:
     """Small random weights whose biases give every word its share of the training text."""
     rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    head = np.full(_HEAD, 0.5)
-    held = vocabulary.place < _HEAD
+    side = vocabulary.side
+    head = np.full(vocabulary.head, 0.5)
+    held = vocabulary.place < vocabulary.head
     head[vocabulary.place[held]] += vocabulary.counts[held]
-    head = head.reshape(CLASSES, CLASS_WORDS)
+    head = head.reshape(side, side)
     outer = np.concatenate([head.sum(axis=1), vocabulary.ending_tokens + 0.5])
     return {
-        "input": draw(_HEAD + ENDINGS, 3 * HIDDEN),
+        "input": draw(vocabulary.head + ENDINGS, 3 * HIDDEN),
         "state": draw(HIDDEN, 3 * HIDDEN),
-        "class": draw(HIDDEN, CLASSES + ENDINGS) * np.float32(0.1),
+        "class": draw(HIDDEN, side + ENDINGS) * np.float32(0.1),
         "class_bias": np.log(outer / outer.sum()).astype(np.float32),
-        "word": draw(CLASSES, HIDDEN, CLASS_WORDS) * np.float32(0.1),
+        "word": draw(side, HIDDEN, side) * np.float32(0.1),
         "word_bias": np.log(head / head.sum(axis=1, keepdims=True)).astype(np.float32),
     }
 
@@ -152,12 +171,32 @@ def _step(w: Weights, ids: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
     return n + z * (h - n), z, r, n, un
 
 
-def _log_chances(w: Weights, h: np.ndarray, ids: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+def _class_rows(classes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens laid in rows of at most ``most`` of one class: their numbers, which are real, and the class of each row."""
+    order = np.argsort(classes, kind="stable")
+    ranked = classes[order]
+    first = np.searchsorted(ranked, ranked)
+    starts = np.flatnonzero((np.arange(len(order)) - first) % most == 0)
+    at = starts[:, None] + np.arange(most)
+    return order[np.minimum(at, len(order) - 1)], at < np.append(starts[1:], len(order))[:, None], ranked[starts]
+
+
+def _sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ones of the sorted ``keys``, and the sum of the rows of ``values`` under each."""
+    met, first, many = np.unique(keys, return_index=True, return_counts=True)
+    sums = values[first]
+    for i in np.flatnonzero(many > 1):
+        sums[i] = values[first[i] : first[i] + many[i]].sum(axis=0)
+    return met, sums
+
+
+def _log_chances(w: Weights, h: np.ndarray, ids: np.ndarray, grads: Grads | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each token (of the class only, for words outside the modelled ones).
 
-    With ``grads`` the gradients of the weights are added there and that of the states is returned.
+    With ``grads`` the gradients of the weights are put there and that of the states is returned.
     """
-    outer = np.where(ids < _HEAD, ids // CLASS_WORDS, ids - _HEAD + CLASSES)
+    side = len(w["word"])
+    outer = np.where(ids < side**2, ids // side, ids - side**2 + side)
     rows = np.arange(len(ids))
     logs = _log_softmax(h @ w["class"] + w["class_bias"])
     found = logs[rows, outer]
@@ -165,22 +204,24 @@ def _log_chances(w: Weights, h: np.ndarray, ids: np.ndarray, grads: Weights | No
     if grads is not None:
         error = np.exp(logs)
         error[rows, outer] -= 1
-        grads["class"] += h.T @ error
-        grads["class_bias"] += error.sum(axis=0)
+        grads["class"] = _ALL, h.T @ error
+        grads["class_bias"] = _ALL, error.sum(axis=0)
         back = error @ w["class"].T
-    order = np.argsort(outer, kind="stable")
-    cuts = np.searchsorted(outer[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(cuts)):
-        at = order[cuts[c] : cuts[c + 1]]
-        inner, own = ids[at] % CLASS_WORDS, np.arange(len(at))
-        logs = _log_softmax(h[at] @ w["word"][c] + w["word_bias"][c])
-        found[at] += logs[own, inner]
+    inside = np.flatnonzero(outer < side)
+    if len(inside):
+        at, real, classes = _class_rows(outer[inside], max(4, len(ids) // 512))
+        at = inside[at]
+        inner, weights = (ids[at] % side)[:, :, None], w["word"][classes]
+        logs = _log_softmax(h[at] @ weights + w["word_bias"][classes][:, None])
+        own = np.take_along_axis(logs, inner, axis=2)
+        found[at[real]] += own[real][:, 0]
         if grads is not None:
             error = np.exp(logs)
-            error[own, inner] -= 1
-            grads["word"][c] += h[at].T @ error
-            grads["word_bias"][c] += error.sum(axis=0)
-            back[at] += error @ w["word"][c].T
+            np.put_along_axis(error, inner, np.exp(own) - 1, axis=2)
+            error *= real[:, :, None]
+            grads["word"] = _sums(h[at].transpose(0, 2, 1) @ error, classes)
+            grads["word_bias"] = _sums(error.sum(axis=1), classes)
+            back[at[real]] += (error @ weights.transpose(0, 2, 1))[real]
     return found, back
 
 
@@ -200,9 +241,13 @@ def _windows(texts: list[np.ndarray], streams: int, steps: int) -> Iterator[tupl
 
 
 def train_on(w: Weights, texts: list[np.ndarray], rate: float = RATE) -> int:
-    """Train ``w`` in place by Adam with truncated backpropagation; returns the tokens seen."""
+    """Train ``w`` in place by Adam with truncated backpropagation; returns the tokens seen.
+
+    Words and classes that a window does not hold rest, with their moments. The words of a class share
+    their second moments: else a word that is never met would move as fast as one that is.
+    """
     first = {k: np.zeros_like(v) for k, v in w.items()}
-    second = {k: np.zeros_like(v) for k, v in w.items()}
+    second = {k: np.zeros_like(v[..., :1] if k in ("word", "word_bias") else v) for k, v in w.items()}
     seen = turn = 0
     h = np.zeros((0, HIDDEN), np.float32)
     for group, ids, real, new in _windows(texts, STREAMS, WINDOW):
@@ -212,38 +257,48 @@ def train_on(w: Weights, texts: list[np.ndarray], rate: float = RATE) -> int:
             h, *parts = _step(w, step, h)
             states.append(h)
             kept.append(parts)
-        grads = {k: np.zeros_like(v) for k, v in w.items()}
+        grads: Grads = {}
         before = np.stack(states[:-1])
         _, back = _log_chances(w, before[real], ids[real], grads)
         from_output = np.zeros_like(before)
         from_output[real] = back
-        dh = np.zeros_like(h)
+        dh = np.zeros_like(states[0])
+        to_input = np.empty((*ids.shape, 3 * HIDDEN), np.float32)
+        to_state = np.zeros_like(w["state"])
         for t in range(len(ids) - 1, -1, -1):
             old, (z, r, n, un) = states[t], kept[t]
             dn = dh * (1 - z) * (1 - n * n)
             dz = dh * (old - n) * z * (1 - z)
             dr = dn * un * r * (1 - r)
-            np.add.at(grads["input"], ids[t], np.concatenate([dz, dr, dn], axis=1))
+            to_input[t] = np.concatenate([dz, dr, dn], axis=1)
             du = np.concatenate([dz, dr, dn * r], axis=1)
-            grads["state"] += old.T @ du
+            to_state += old.T @ du
             dh = dh * z + du @ w["state"].T + from_output[t]
+        order = np.argsort(ids, axis=None, kind="stable")
+        grads["input"] = _sums(to_input.reshape(-1, 3 * HIDDEN)[order], ids.ravel()[order])
+        grads["state"] = _ALL, to_state
         count = int(real.sum())
         seen, turn = seen + count, turn + 1
-        for k, g in grads.items():
-            g /= count
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * (g * g - second[k])
-            w[k] -= rate * (first[k] / (1 - 0.9**turn)) / (np.sqrt(second[k] / (1 - 0.99**turn)) + 1e-6)
+        for k, (at, g) in grads.items():
+            g = g / np.float32(count)
+            square = g * g
+            if second[k].shape != w[k].shape:
+                square = square.mean(axis=-1, keepdims=True)
+            m, v = first[k][at], second[k][at]
+            m = m + np.float32(0.1) * (g - m)
+            v = v + np.float32(0.01) * (square - v)
+            first[k][at], second[k][at] = m, v
+            w[k][at] -= np.float32(rate / (1 - 0.9**turn)) * m / (np.sqrt(v / np.float32(1 - 0.99**turn)) + np.float32(1e-6))
     return seen
 
 
 def _token_ids(vocabulary: Vocabulary, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts, place = vocabulary.look_up(words)
-    return np.where(place < _HEAD, place, _HEAD + endings), counts
+    return np.where(place < vocabulary.head, place, vocabulary.head + endings), counts
 
 
-def _packed(w: Weights) -> bytes:
-    return np.concatenate([v.ravel() for v in w.values()]).astype(np.float32).tobytes()
+def _packed(w: Weights) -> np.ndarray:
+    return np.concatenate([v.ravel() for v in w.values()]).astype(np.float32)
 
 
 def _unpacked(data: np.ndarray, like: Weights) -> Weights:
@@ -252,10 +307,10 @@ def _unpacked(data: np.ndarray, like: Weights) -> Weights:
 
 
 def _average(table: pa.Table) -> pa.Table:
-    """Mean of packed weights, weighted by the tokens behind them."""
+    """Mean of one piece of the packed weights, weighted by the tokens behind them."""
     tokens = np.asarray(table["tokens"], dtype=float)
     total = sum(np.frombuffer(b.as_py(), np.float32) * n for b, n in zip(table["weights"], tokens)) / tokens.sum()
-    return pa.table({"slot": table["slot"].slice(0, 1), "tokens": pa.array([int(tokens.sum())]), "weights": pa.array([total.astype(np.float32).tobytes()])})
+    return pa.table({"piece": table["piece"].slice(0, 1), "tokens": pa.array([int(tokens.sum())]), "weights": pa.array([total.astype(np.float32).tobytes()])})
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS) -> Weights:
@@ -263,7 +318,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_
     w = initial_weights(vocabulary)
     context = docs.sparkSession.sparkContext
     held = context.broadcast(vocabulary)
-    schema = "slot int, tokens long, weights binary"
+    tasks = max(1, vocabulary.tokens // (rounds * TASK_TOKENS))
+    schema = "piece int, tokens long, weights binary"
     for turn in range(rounds):
         start = context.broadcast(w)
 
@@ -278,12 +334,13 @@ def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_
                     seen += train_on(own, texts)
             if seen:
                 data = _packed(own)
-                yield pa.RecordBatch.from_arrays([pa.array([hash(data) % 16], pa.int32()), pa.array([seen]), pa.array([data])], names=["slot", "tokens", "weights"])
+                pieces = [data[k : k + PIECE].tobytes() for k in range(0, len(data), PIECE)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([seen] * len(pieces)), pa.array(pieces)], names=["piece", "tokens", "weights"])
 
-        share = docs.where(F.pmod(F.xxhash64(id_col), F.lit(rounds)) == turn).select(text_col)
-        means = share.mapInArrow(learn, schema).groupBy("slot").applyInArrow(_average, schema).toArrow()
+        share = docs.where(F.pmod(F.xxhash64(id_col), F.lit(rounds)) == turn).select(text_col).coalesce(tasks)
+        means = share.mapInArrow(learn, schema).groupBy("piece").applyInArrow(_average, schema).toArrow().sort_by("piece")
         if means.num_rows:
-            w = _unpacked(np.frombuffer(_average(means)["weights"][0].as_py(), np.float32), w)
+            w = _unpacked(np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32), w)
     return w
 
 
@@ -330,14 +387,14 @@ def score_documents(docs: DataFrame, training: Column | None = None, id_col: str
             tokens, held, from_counts, outside = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n), np.zeros(n)
             for first, words, endings, bounds in _tokens(batch.column(1)):
                 ids, found = _token_ids(known, words, endings)
-                texts += [t.astype(np.int16) for t in np.split(ids, bounds[1:-1])]
+                texts += [t.astype(np.int32) for t in np.split(ids, bounds[1:-1])]
                 owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 here, size = slice(first, first + len(bounds) - 1), len(bounds) - 1
                 logs = np.where(found > 0, np.log10(found + 0.5), 0)
                 tokens[here] = np.diff(bounds)
                 held[here] = np.bincount(owner, found > 0, size)
                 from_counts[here] = np.bincount(owner, logs, size)
-                tail = ids >= _HEAD
+                tail = ids >= known.head
                 outside[here] = np.bincount(owner[tail], (logs - room[endings])[tail], size)
                 missed = found == 0
                 cuts = np.concatenate(([0], np.cumsum(np.bincount(owner[missed], minlength=size))))

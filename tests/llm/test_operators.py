@@ -182,14 +182,21 @@ def test_language_model_learns_from_every_document(spark):
         assert (train(docs.where(F.col("doc_id") == i), known)["state"] != start["state"]).any(), i
 
 
+def test_language_model_tells_most_of_a_large_vocabulary_apart(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(4000))) for i in range(2)], "doc_id BIGINT, text STRING")
+    known = build_vocabulary(token_counts(docs))
+    assert known.counts[known.place < known.head].sum() >= 0.75 * known.tokens
+    assert len(initial_weights(known)["input"]) > 3000
+
+
 def test_language_model_learns_order_and_its_chances_sum_to_one():
-    from strata.llm.recurrent_lm import CLASSES, ENDINGS, HIDDEN, _HEAD, Vocabulary, _log_chances, _text_scores, initial_weights, train_on
+    from strata.llm.recurrent_lm import ENDINGS, HIDDEN, Vocabulary, _log_chances, _text_scores, initial_weights, train_on
 
     some = np.arange(1, 4, dtype=np.uint64)
-    known = Vocabulary(some, np.array([5, 5, 5]), np.arange(3), 15, 3, np.zeros(ENDINGS, int), np.zeros(ENDINGS, int))
+    known = Vocabulary(some, np.array([5, 5, 5]), np.arange(3), 15, 3, np.zeros(ENDINGS, int), np.zeros(ENDINGS, int), 32)
     w = initial_weights(known)
-    state = np.full((_HEAD + ENDINGS, HIDDEN), 0.3, np.float32)
-    assert np.exp(_log_chances(w, state, np.arange(_HEAD + ENDINGS))[0]).sum() == pytest.approx(1, abs=1e-3) and CLASSES
+    state = np.full((known.head + ENDINGS, HIDDEN), 0.3, np.float32)
+    assert np.exp(_log_chances(w, state, np.arange(known.head + ENDINGS))[0]).sum() == pytest.approx(1, abs=1e-3)
     texts = [np.array([0, 1, 2] * 30)] * 40
     before = _text_scores(w, texts[:1])[0]
     for _ in range(10):
