@@ -20,6 +20,9 @@ from strata.llm.words import text_slices
 SAMPLE_CHARS = 24_000
 SAMPLE_DOCS = 60
 
+#: Passages that a long document gives, one from a hashed place in each part of equal length.
+PASSAGES = 4
+
 #: Letters that are told apart; all other letters count as one.
 LETTERS = 61
 
@@ -103,20 +106,24 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", training: Column | None = None, chars: int = SAMPLE_CHARS, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Build one automaton per language from at most ``sample_docs`` documents labelled with it.
 
-    The documents are drawn by a hash of their id; each gives an equal share of ``chars``, and
-    together they give at most that many. Rows without a language or without letters teach nothing.
+    The documents are drawn by a hash of their id. Each gives an equal share of ``chars``, in passages
+    from all over its text, or its whole text if that is no longer. Rows without a language or without letters teach nothing.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     if training is not None:
         known = known.where(training)
-    draw = F.struct(F.xxhash64(id_col).alias("draw"), F.substring(text_col, 1, 4 * chars // sample_docs).alias("text"))
+    share, length = chars // sample_docs, F.length(text_col)
+    size, part = max(share // PASSAGES - 1, 1), F.floor(length / PASSAGES).cast("int")
+    starts = [1 + k * part + F.pmod(F.xxhash64(id_col, F.lit(k)), F.greatest(part - size, F.lit(1))).cast("int") for k in range(PASSAGES)]
+    passages = F.concat_ws(" ", *(F.substr(F.col(text_col), start, F.lit(size)) for start in starts))
+    draw = F.struct(F.xxhash64(id_col).alias("draw"), F.when(length <= share, F.col(text_col)).otherwise(passages).alias("text"))
     pieces = known.select(F.col(lang_col).alias("lang"), draw.alias("piece"), F.pmod(F.xxhash64(id_col), F.lit(sample_docs)).alias("slot"))
     picked = pieces.groupBy("lang", "slot").agg(F.min("piece").alias("piece")).select("lang", "slot", "piece.text").orderBy("lang", "slot").collect()
     texts: dict[str, np.ndarray] = {}
     for row in picked:
         data = np.frombuffer(row["text"].encode(), dtype=np.uint8)
         folded, _ = _folded(data, np.array([0, len(data)]))
-        texts[row["lang"]] = np.concatenate([texts.get(row["lang"], np.zeros(0, np.uint16)), folded[: 2 * chars // sample_docs]])[:chars]
+        texts[row["lang"]] = np.concatenate([texts.get(row["lang"], np.zeros(0, np.uint16)), folded])
     every = np.concatenate([np.zeros(0, np.uint16), *texts.values()])
     letters, counts = np.unique(every[every != 32], return_counts=True)
     common = letters[np.argsort(-counts, kind="stable")][:LETTERS]

@@ -138,6 +138,15 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
             assert bool(state) == (path in parts)
 
 
+def test_languages_are_learned_from_all_over_the_labelled_texts(spark):
+    rng = random.Random(4)
+    other = lambda n: words(rng, n).translate(str.maketrans("abcdefgh", "stuvwxyz"))
+    rows = [(i, words(rng, 1500), "a") for i in range(20)] + [(20 + i, words(rng, 500) + " " + other(1000), "b") for i in range(20)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"))
+    found = identify_languages(spark.createDataFrame([(1, other(50))], "doc_id BIGINT, text STRING"), model)
+    assert [r.lang_pred for r in found.collect()] == ["b"]
+
+
 def test_edited_benchmark_passage_is_found_and_clean_text_is_not(spark):
     rng = random.Random(2)
     item = words(rng, 40).split()
