@@ -28,6 +28,9 @@ SEED_EVERY = 2
 #: Least alignment score, as a share of the item's words.
 LEAST_SCORE = 0.45
 
+#: An alignment score that is enough for an item of any length: so many words copied in a row.
+LEAST_WORDS = 20
+
 MISMATCH = 0.5
 GAP = 0.5
 
@@ -193,7 +196,8 @@ def _matches(docs: DataFrame, index: SeedIndex, id_col: str, text_col: str, leas
                 doc, item, start = doc[single], item[single], start[single]
                 scores, low = _align(known, words, doc, item, start, bounds)
                 order = np.lexsort((low, -scores, item, doc))
-                order = order[scores[order] >= least]
+                copied = np.round(scores * np.diff(known.block.bounds)[item], 3)
+                order = order[(scores[order] >= least) | (copied[order] >= LEAST_WORDS)]
                 pair = doc[order] * len(known.block.ids) + item[order]
                 order = order[np.concatenate(([True], pair[1:] != pair[:-1]))[: len(order)]]
                 if len(order):
@@ -215,7 +219,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``doc_id``, ``item_id``, ``score`` and ``word`` for each test item found in a document.
 
     ``score`` is the alignment score per word of the item (1: copied whole), ``word`` where in the
-    document the aligned passage begins. Case and ASCII punctuation do not count. Items of fewer
+    document the aligned passage begins. A match has a score of ``least``, or of ``LEAST_WORDS`` whole
+    words, so that part of a long item is found, too. Case and ASCII punctuation do not count. Items of fewer
     than three words, null items and null texts match nothing; repeated items count once.
     """
     found = None

@@ -156,6 +156,16 @@ def test_edited_benchmark_passage_is_found_and_clean_text_is_not(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 5)]
 
 
+def test_verbatim_part_of_a_long_benchmark_item_is_found(spark):
+    rng = random.Random(6)
+    items = [words(rng, 59).split(), words(rng, 500).split()]
+    parts = [items[0][20:46], items[1][100:300]]
+    rows = [(i, " ".join([words(rng, 80), *part, words(rng, 80)])) for i, part in enumerate(parts)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id BIGINT, text STRING")
+    found = benchmark_matches(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1)]
+
+
 def test_targets_and_flow_use_repetition_only_where_needed():
     sizes = {"a": 100, "b": 1000, None: 100}
     assert quotas(sizes, 1200) == {"a": 300, "b": 600, None: 300}
