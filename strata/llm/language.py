@@ -43,12 +43,16 @@ def _fold_table() -> np.ndarray:
 
 
 _FOLD = _fold_table()
+#: Of each code point above U+FFFF, whether it is a letter; all those letters are folded into one.
+_HIGH_LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x10000, 0x110000)), dtype=bool)
 
 
 def _folded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Folded characters of a slice with runs of non-letters as one space, and text bounds."""
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
-    folded = np.where(points < 0x10000, _FOLD[np.minimum(points, 0xFFFF)], 0xFFFF).astype(np.uint16)
+    folded = _FOLD[np.minimum(points, 0xFFFF)]
+    high = np.flatnonzero(points > 0xFFFF)
+    folded[high] = np.where(_HIGH_LETTERS[points[high] - 0x10000], 0xFFFF, 32)
     ends = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
     keep = np.ones(len(folded), dtype=bool)
     keep[1:] = (folded[1:] != 32) | (folded[:-1] != 32)

@@ -147,6 +147,13 @@ def test_languages_are_learned_from_all_over_the_labelled_texts(spark):
     assert [r.lang_pred for r in found.collect()] == ["b"]
 
 
+def test_only_letters_have_a_language(spark):
+    model = fit_languages(spark.createDataFrame([(1, "some words", "en")], "doc_id BIGINT, text STRING, lang STRING"))
+    texts = ["\U0001F600 \U0001F680", "\U00010330\U00010331", "1 2"]
+    found = identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"), model)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["und", "en", "und"]
+
+
 def test_edited_benchmark_passage_is_found_and_clean_text_is_not(spark):
     rng = random.Random(2)
     item = words(rng, 40).split()
