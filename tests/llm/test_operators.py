@@ -144,7 +144,7 @@ def test_languages_are_learned_from_all_over_the_labelled_texts(spark):
     rows = [(i, words(rng, 1500), "a") for i in range(20)] + [(20 + i, words(rng, 500) + " " + other(1000), "b") for i in range(20)]
     model = fit_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"))
     found = identify_languages(spark.createDataFrame([(1, other(50))], "doc_id BIGINT, text STRING"), model)
-    assert [r.lang_pred for r in found.collect()] == ["b"]
+    assert [(r.lang_pred, r.score > 0.2) for r in found.collect()] == [("b", True)]
 
 
 def test_only_letters_have_a_language(spark):
