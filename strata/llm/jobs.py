@@ -5,11 +5,16 @@ Each is a function of ``(spark, source_dir)`` that applies one operator to a who
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.byte_pairs import decode_ids, encode_texts
+from strata.llm.collocations import mine_collocations
 from strata.llm.decontamination import benchmark_matches
 from strata.llm.language import fit_languages, identify_languages
+from strata.llm.manifest import field_digest, prove_rows
 from strata.llm.mixing import mix_sources
 from strata.llm.recurrent_lm import score_documents
 from strata.llm.resampling import log_importance, resample
@@ -85,3 +90,30 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's component of near duplicates (five-word shingles, Jaccard 0.75 or more)."""
     return near_duplicate_components(_table(spark, source_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, source_dir: str, rank_path: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the bytes that they decode to.
+
+    Without ``rank_path``, the ranks are those of the multilingual vocabulary in the folder TOKENIZER_DIR.
+    """
+    rank_path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(_table(spark, source_dir, "documents"), rank_path), rank_path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def tamper_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A Merkle proof of every document, tried against a copy that lost its line breaks in half of them."""
+    docs = _table(spark, source_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return field_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    held = F.when(fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return prove_rows(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), leaf(held).alias("claimed")))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in the documents of each language."""
+    return mine_collocations(_table(spark, source_dir, "documents"))
