@@ -4,11 +4,14 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from strata.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts, merge_words
+from strata.llm.byte_pairs import Vocabulary, decode_ids, encode_texts, merge_words
 
+#: How the vocabulary splits texts into words.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
@@ -22,7 +25,7 @@ def library():
 def odd_texts():
     rng = random.Random(1)
     spaces = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
-    alphabet = "abcdeéßñ  \n\t'’12½.,-_" + spaces + "​﻿中文字ひらกขकि\U0001F600\U0001F469́"
+    alphabet = "sstmdrevell''\'\'\'abcdeéßñ  \n\t'’12½.,-_" + spaces + "​﻿中文字ひらกขकि\U0001F600\U0001F469́"
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 200))) for _ in range(400)]
     words = " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(1, 12))) for _ in range(20_000))
     return [None, "", " ", "<|endoftext|>", "they'll 'S 's", spaces, words, words, "a" * 30_000, *texts, texts[0]]
@@ -62,4 +65,7 @@ def test_merging_all_words_together_equals_merging_each_alone():
         tokens = [bytes([b]) for b in range(256)] + rng.sample(sorted(longer), len(longer))
         known = Vocabulary(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens)))
         words = ["".join(rng.choice("abc") for _ in range(rng.randint(0, 14))).encode() for _ in range(30)]
-        assert merge_words(words, known) == [one_pair_at_a_time(w, known.ranks) if w else [] for w in words]
+        ranks = {token: rank for rank, token in known.tokens.items()}
+        expected = [one_pair_at_a_time(w, ranks) for w in words]
+        ids, sizes = merge_words(pa.array([w.decode() for w in words]), known)
+        assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), [len(w) for w in expected])
