@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 
 from strata.llm.words import text_slices
 
-#: Bytes of text whose words are merged together.
-SLICE_BYTES = 16 << 20
+#: Bytes of text whose words are merged together, and of which words are found at a time.
+SLICE_BYTES = 8 << 20
+STEP_BYTES = 1 << 19
 
 OTHER, LETTER, DIGIT, WHITE = range(4)
 
@@ -139,17 +140,21 @@ def merge_words(words: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.ndar
     waiting: list[int] = []
 
     def add(at: np.ndarray) -> None:
-        for rank, place in zip(ranks[at].tolist(), at.tolist()):
-            if rank != none:
-                if not (found := places[rank]):
-                    heapq.heappush(waiting, rank)
-                found.append(place)
-
-    add(np.flatnonzero(ranks != none))
+        at = at[ranks[at] != none]
+        at = at[np.argsort(ranks[at])]
+        of = ranks[at]
+        first = np.flatnonzero(np.append(True, of[1:] != of[:-1])[: len(of)])
+        cuts = [*first.tolist(), len(of)]
+        for rank, begin, end in zip(of[first].tolist(), cuts, cuts[1:]):
+            if not (found := places[rank]):
+                heapq.heappush(waiting, rank)
+            found.append(at[begin:end])
+
+    add(np.arange(len(ids)))
     while waiting:
         rank = heapq.heappop(waiting)
-        at = np.unique(np.array(places.pop(rank)))
-        at = at[ranks[at] == rank]  # elsewhere one of the two has since become part of another token
+        at = np.concatenate(places.pop(rank))
+        at = np.unique(at[ranks[at] == rank])  # elsewhere one of the two has since become part of another token
         if rank in known.early:  # merges may make pairs that go before the rest of their word
             once = np.append(True, word[at[1:]] != word[at[:-1]])[: len(at)]
             add(at[~once])
@@ -171,7 +176,13 @@ def merge_words(words: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.ndar
 
 def slice_ids(data: np.ndarray, offsets: np.ndarray, known: Vocabulary) -> pa.ListArray:
     """The token ids of each text of a slice."""
-    starts = word_starts(data, offsets)
+    starts, first = [], 0
+    while first < len(offsets) - 1:  # the arrays of this step are several times as large as the texts
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + STEP_BYTES, side="right")) - 1)
+        begin, end = offsets[first], offsets[last]
+        starts.append(begin + word_starts(data[begin:end], offsets[first : last + 1] - begin))
+        first = last
+    starts = np.concatenate(starts)
     ends = np.append(starts, len(data)).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data)).dictionary_encode()
     ids, sizes = merge_words(words.dictionary, known)
