@@ -41,8 +41,8 @@ SLICE_BYTES = 8 << 20
 #: Occurrences in the whole corpus for each task that sorts suffixes.
 TASK_WORDS = 4_000_000
 
-#: A pair of words that both occur more often than this, and more than a millionth of all, is spread over tasks.
-HOT_WORDS = 10_000
+#: Words that occur more often than this, and more than a millionth of all, leave the choice of a task to the next word.
+HOT_WORDS = 250_000
 
 #: Bits that tell frequent words (8 MB), and bits that one row of Spark's bitmap functions holds.
 BITS = 1 << 26
@@ -98,7 +98,7 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
 
 
 def slice_suffixes(words: pa.Array, pieces: np.ndarray, bits: np.ndarray, hot: pa.Array, longest: int) -> Iterator[list[pa.Array]]:
-    """Distinct suffixes of two words or more: a column per word, whether their pair is hot, and their number."""
+    """Distinct suffixes of two words or more: a column per word, how many words choose the task, and their number."""
     width = 63 // longest
     step = min(SLICE_WORDS, (1 << width) - longest - 1)
     for start in range(0, len(words), step):
@@ -120,9 +120,10 @@ def slice_suffixes(words: pa.Array, pieces: np.ndarray, bits: np.ndarray, hot: p
         has_pair = (packed >> width * (longest - 2)) & ((1 << width) - 1) > 0
         suffixes, counts = np.unique(packed[has_pair], return_counts=True)
         columns = [(suffixes >> width * (longest - 1 - k)) & ((1 << width) - 1) for k in range(longest)]
-        is_hot = np.append(False, pc.is_in(names, value_set=hot).to_numpy(zero_copy_only=False))
+        is_hot = np.append(0, pc.is_in(names, value_set=hot).to_numpy(zero_copy_only=False))
+        leading = 1 + is_hot[columns[0]] * (1 + is_hot[columns[1]])
         texts = [names.take(pa.array(c - 1, mask=c == 0)) for c in columns]
-        yield [*texts, pa.array(is_hot[columns[0]] & is_hot[columns[1]]), pa.array(counts)]
+        yield [*texts, pa.array(leading.astype(np.int32)), pa.array(counts)]
 
 
 def sort_suffixes(keys: np.ndarray, counts: np.ndarray, least: int, spread: np.ndarray, pair: int) -> tuple[np.ndarray, ...]:
@@ -170,7 +171,7 @@ def phrase_counts(texts: DataFrame, frequent: DataFrame, total: int, least: int
     hot = frequent.where(F.col("count") > max(HOT_WORDS, total // 1_000_000)).select("word").distinct()
     hot_words = pa.array([row.word for row in hot.collect()], pa.string())  # a million at most
     names = [f"word_{k}" for k in range(longest)]
-    columns = ["lang", *names, "spread", "count"]
+    columns = ["lang", *names, "leading", "count"]
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +186,7 @@ def phrase_counts(texts: DataFrame, frequent: DataFrame, total: int, least: int
         table = pa.Table.from_batches(batches)
         codes = pa.chunked_array([chunk for name in columns[:-2] for chunk in table[name].chunks]).combine_chunks().dictionary_encode().indices
         keys = codes.fill_null(-1).to_numpy().reshape(longest + 1, -1) + 1
-        at, depth, counts = sort_suffixes(keys, table["count"].to_numpy(), least, table["spread"].to_numpy(), pair=2)
+        at, depth, counts = sort_suffixes(keys, table["count"].to_numpy(), least, table["leading"].to_numpy() > 2, pair=2)
         for size in range(2, longest + 1):
             chosen = depth == size
             rows = table.take(pa.array(at[chosen])).combine_chunks()
@@ -193,8 +194,8 @@ def phrase_counts(texts: DataFrame, frequent: DataFrame, total: int, least: int
             for part in pa.table([rows["lang"], phrases, pa.array([size] * len(rows), pa.int32()), counts[chosen]], ["lang", "phrase", "words", "count"]).to_batches():
                 yield part
 
-    rows = texts.mapInArrow(suffixes, "lang STRING, " + "".join(f"{name} STRING, " for name in names) + "spread BOOLEAN, count BIGINT")
-    route = ["lang", *names[:2], *(F.when(F.col("spread"), F.col(name)) for name in names[2:3])]
+    rows = texts.mapInArrow(suffixes, "lang STRING, " + "".join(f"{name} STRING, " for name in names) + "leading INT, count BIGINT")
+    route = ["lang", *(F.when(F.col("leading") > k, F.col(name)) for k, name in enumerate(names[:3]))]
     parts = rows.repartition(total // TASK_WORDS + 1, *route).mapInArrow(sort, "lang STRING, phrase STRING, words INT, count BIGINT")
     return parts.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
 
