@@ -29,3 +29,8 @@ def utc_instant(instant: dt.datetime) -> Column:
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     micros = (instant - epoch) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The calendar date of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / F.lit(86_400_000_000)).cast("int"))

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.registry import traced_silver
 from strata.jobs.sql_common import STATE_CODES_SQL, with_records
-from strata.functions.time import utc_instant
-from strata.operators import cdc, registry
+from strata.functions.time import utc_date, utc_instant
+from strata.operators import cdc, registry, timeline
+from strata.operators.records import trimmed_records
 from strata.plans import changefeed
-from strata.plans.layers import fresh_table
+from strata.plans.history_runs import HistoryTables, read_runs, take_events
+from strata.plans.layers import fresh_table, silver, stamp_date
 from strata.presets import DEFAULT_RUN_DATE
 from strata.sources.catalog import read_table, replace_table
-from strata.sources.landed import municipio_changes
+from strata.sources.landed import landing_files, municipio_changes, municipio_lines
 
 # The jobs of this module, each a function of (spark, source_dir).
 JOBS = (
@@ -30,6 +32,9 @@ JOBS = (
     "cdc_capture_lag_percentiles",
     "cdc_merge_into_registry",
     "registry_vs_changes_mismatch",
+    "cdc_scd2_incremental",
+    "registry_trend_by_month",
+    "outdated_records_by_file",
 )
 
 DEFAULT_AS_OF_INSTANT = dt.datetime(2024, 6, 30, 23, 59, 59)
@@ -117,6 +122,41 @@ def registry_vs_changes_mismatch(spark: SparkSession, source_dir: str, run_date:
     return cdc.mismatches(files, cdc.current_state(municipio_changes(spark, source_dir)))
 
 
+def quarters(instants: DataFrame, column: str) -> list[tuple[dt.date, dt.date]]:
+    """First days of the calendar quarters (UTC) that hold an instant of ``column``, each with that of the next."""
+    found = instants.select(F.trunc(utc_date(column), "quarter").alias("q")).distinct()
+    return [tuple(r) for r in found.select("q", F.add_months("q", 3)).orderBy("q").collect()]  # bounded by the calendar
+
+
+def in_period(column: str, start: dt.date, end: dt.date) -> Column:
+    """Whether an instant lies in [start, end), days in UTC; such a filter reaches the scan."""
+    first, after = (utc_instant(dt.datetime.combine(day, dt.time())) for day in (start, end))
+    return (F.col(column) >= first) & (F.col(column) < after)
+
+
+def cdc_scd2_incremental(spark: SparkSession, source_dir: str, timeline_table: str | None = None) -> DataFrame:
+    """Maintain the version history by one run per quarter of captured events; reports what each run changed.
+
+    With the name of an earlier timeline table, only quarters without a finished run are taken.
+    """
+    tables = HistoryTables.beside(timeline_table or _table("timeline"))
+    changes = municipio_changes(spark, source_dir)
+    for start, end in quarters(changes, "captured_at"):
+        take_events(changes.where(in_period("captured_at", start, end)), tables, start)
+    return read_runs(spark, tables)
+
+
+def registry_trend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipalities and population per state at the end of every month, from the change feed."""
+    return timeline.monthly_trend(municipio_changes(spark, source_dir))
+
+
+def outdated_records_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file, records that match the feed as of its business date, and those with outdated values."""
+    records = silver(stamp_date(trimmed_records(municipio_lines(spark, source_dir))))
+    return timeline.compare_records(records, municipio_changes(spark, source_dir), landing_files(spark, source_dir))
+
+
 _DEDUP = """dedup AS (SELECT DISTINCT ON (change_seq) * FROM municipio_changes ORDER BY change_seq)"""
 _VALID = _DEDUP + """, valid AS (
   SELECT * REPLACE (upper(trim(op, ' ')) AS op) FROM dedup WHERE upper(trim(op, ' ')) IN ('I', 'U', 'D')
@@ -225,3 +265,55 @@ SELECT * FROM (
   FROM files_registry r FULL OUTER JOIN feed f ON r.municipio_id = f.municipio_id
 ) WHERE status IS NOT NULL"""
 )
+
+
+# A version opened or changed in a run is one that the histories before and after the run disagree on.
+CDC_SCD2_INCREMENTAL_SQL = "WITH " + _VALID + """, runs AS (
+  SELECT date_trunc('quarter', captured_at AT TIME ZONE 'UTC') AS q, count(*) AS events FROM dedup GROUP BY 1
+), known AS (
+  SELECT r.q, v.change_seq, v.op,
+         lead(v.changed_at) OVER (PARTITION BY r.q, v.municipio_id ORDER BY v.changed_at, v.change_seq) AS valid_to
+  FROM runs r JOIN valid v ON v.captured_at AT TIME ZONE 'UTC' < r.q + INTERVAL 3 MONTH
+), steps AS (SELECT q, lag(q) OVER (ORDER BY q) AS before FROM runs), compared AS (
+  SELECT k.q, k.change_seq, k.valid_to, b.change_seq AS old, b.valid_to AS old_to
+  FROM known k JOIN steps s ON s.q = k.q LEFT JOIN known b ON b.q = s.before AND b.change_seq = k.change_seq
+  WHERE k.op <> 'D'
+)
+SELECT CAST(r.q AS DATE) AS run_start, r.events, count(c.change_seq) FILTER (c.old IS NULL) AS opened,
+       count(*) FILTER (c.valid_to IS NOT NULL AND c.old_to IS NULL) AS closed,
+       count(*) FILTER (c.old_to <> c.valid_to) AS corrected,
+       count(c.change_seq) FILTER (c.valid_to IS NULL) AS open_versions
+FROM runs r LEFT JOIN compared c USING (q) GROUP BY r.q, r.events"""
+
+REGISTRY_TREND_BY_MONTH_SQL = "WITH " + _VALID + """, months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(changed_at) AT TIME ZONE 'UTC'), date_trunc('month', max(changed_at) AT TIME ZONE 'UTC'), INTERVAL 1 MONTH)) AS m FROM valid
+), standing AS (
+  SELECT m, v.* FROM months JOIN valid v ON v.changed_at AT TIME ZONE 'UTC' < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, municipio_id ORDER BY changed_at DESC, change_seq DESC) = 1
+)
+SELECT CAST(m AS DATE) AS month, upper(trim(state, ' ')) AS state, count(*) AS municipios, CAST(sum(population) AS BIGINT) AS population
+FROM standing WHERE op <> 'D' GROUP BY 1, 2"""
+
+OUTDATED_RECORDS_BY_FILE_SQL = with_records(", " + _VALID + """, stated AS (
+  SELECT municipio_id, changed_at, change_seq, op, upper(trim(municipio_name, ' ')) AS name, upper(trim(state, ' ')) AS st FROM valid
+), wanted AS (
+  SELECT s.file_id, s.municipio_id, s.municipio_name, s.state, f.delivered_for, count(*) AS n
+  FROM silver_rows s JOIN landing_files f USING (file_id) WHERE s.municipio_id IS NOT NULL GROUP BY ALL
+), seen AS (
+  SELECT w.file_id, w.municipio_id, w.municipio_name, w.state, w.n,
+         count(*) FILTER (e.op <> 'D') AS upserts,
+         count(*) FILTER (e.op <> 'D' AND e.name IS NOT DISTINCT FROM w.municipio_name AND e.st IS NOT DISTINCT FROM w.state) AS same,
+         max((e.changed_at, e.change_seq)) AS last,
+         max((e.changed_at, e.change_seq)) FILTER (e.op <> 'D' AND e.name IS NOT DISTINCT FROM w.municipio_name AND e.st IS NOT DISTINCT FROM w.state) AS last_same
+  FROM wanted w LEFT JOIN stated e ON e.municipio_id = w.municipio_id AND e.changed_at AT TIME ZONE 'UTC' < w.delivered_for + INTERVAL 1 DAY
+  GROUP BY ALL
+), judged AS (
+  SELECT file_id, n, CASE WHEN upserts = 0 THEN 'unknown' WHEN last = last_same THEN 'current' WHEN same > 0 THEN 'outdated' ELSE 'different' END AS c
+  FROM seen
+)
+SELECT f.file_id, f.sender, f.delivered_for, CAST(coalesce(sum(n), 0) AS BIGINT) AS records,
+       CAST(coalesce(sum(n) FILTER (c = 'current'), 0) AS BIGINT) AS current_records,
+       CAST(coalesce(sum(n) FILTER (c = 'outdated'), 0) AS BIGINT) AS outdated_records,
+       CAST(coalesce(sum(n) FILTER (c = 'different'), 0) AS BIGINT) AS different_records,
+       CAST(coalesce(sum(n) FILTER (c = 'unknown'), 0) AS BIGINT) AS unknown_records
+FROM landing_files f LEFT JOIN judged j USING (file_id) GROUP BY ALL""")

@@ -111,8 +111,18 @@ def event_position() -> Column:
 def scd2_history(changes: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Every version of each id: an I or U opens one, the id's next valid event closes it."""
     events = valid_events(dedup_events(changes))
+    return versions(with_valid_to(events, split_rows))
+
+
+def with_valid_to(events: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Add to distinct valid events the instant of their id's next one, or NULL."""
     nxt = with_next(events, ["municipio_id"], EVENT_ORDER, {"valid_to": "changed_at"}, split_rows, event_position())
-    return nxt.where(F.col("op").isin(list(UPSERT_OPS))).select(
+    return nxt.drop("_has_neighbour")
+
+
+def versions(events: DataFrame) -> DataFrame:
+    """The versions that inserts and updates open, from events with their ``valid_to``."""
+    return events.where(F.col("op").isin(list(UPSERT_OPS))).select(
         "municipio_id",
         "change_seq",
         standardize("municipio_name").alias("municipio_name"),
