@@ -9,8 +9,8 @@ operators therefore split hot keys first: a key with more than ``split_rows`` ro
 ceil(rows / split_rows) consecutive ranges of its first order column (equal-width ranges
 between the key's smallest and largest value; rows with equal values stay together). The
 window runs per (key, range), and the rows at range edges take their neighbour from a small
-table of per-range first and last rows. That table has at most total_rows / split_rows rows,
-so it is broadcast by proof of size. When no key is hot, the split costs one partial
+table of per-range first and last rows. That table has at most total_rows / split_rows rows;
+Spark broadcasts it when its measured size allows. When no key is hot, the split costs one partial
 aggregation and the window runs per key as usual.
 """
 
@@ -68,7 +68,7 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_column: str,
     if stats.isEmpty():
         return df.withColumns({RANGE: F.lit(0).cast("bigint"), HOT: F.lit(False)}), False
     # At most total_rows / split_rows hot keys: small by construction.
-    joined = df.join(F.broadcast(stats), list(keys), "left")
+    joined = df.join(stats, list(keys), "left")
     span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
     scaled = F.floor((x - F.col("_lo")).cast("double") * F.col("_parts") / span).cast("bigint")
     # Wide positions lose their last digits as doubles; the clamp keeps the top value in range.
@@ -111,7 +111,7 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns
         *keys, RANGE,
         (F.lag("_last").over(by_range) if direction == "previous" else F.lead("_first").over(by_range)).alias("_across"),
     )
-    joined = shifted.join(F.broadcast(across), [*keys, RANGE], "left")
+    joined = shifted.join(across, [*keys, RANGE], "left")
     edge = F.col("_edge")
     filled = {
         name: F.when(edge, F.col(f"_across._v_{name}")).otherwise(F.col(name)) for name in columns
@@ -153,5 +153,5 @@ def later_minimum(df: DataFrame, keys: Sequence[str], order_column: str, value:
     per_range = ranged.where(F.col(HOT)).groupBy(*keys, RANGE).agg(F.min(value).alias("_range_min"))
     after = Window.partitionBy(*keys).orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
     suffix = per_range.select(*keys, RANGE, F.min("_range_min").over(after).alias("_later_ranges"))
-    joined = inside.join(F.broadcast(suffix), [*keys, RANGE], "left")
+    joined = inside.join(suffix, [*keys, RANGE], "left")
     return joined.withColumn(out, F.least(F.col(out), F.col("_later_ranges"))).drop("_x", RANGE, HOT, "_later_ranges")

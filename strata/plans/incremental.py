@@ -22,12 +22,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.operators.records import trimmed_records
 from strata.plans.layers import run_date_column
-from strata.sources.catalog import append_table, drop_partitions, overwrite_partitions, read_table, replace_table, table_exists
+from strata.sources.catalog import append_table, create_table, drop_partitions, overwrite_partitions, read_table, replace_table, table_exists
 
 RUN_COLUMN = "ingest_run"
 
@@ -59,6 +59,28 @@ def _taken(spark, tables: IncrementalTables) -> DataFrame | None:
     return read_table(spark, tables.claims).join(committed, RUN_COLUMN, "left_semi").select("file_id")
 
 
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of ``files``; the range of their ids reaches the scan, which skips what lies outside."""
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.where(F.col("file_id").between(first, last)).join(files.select("file_id"), "file_id", "left_semi")
+
+
+def _run_records(lines: DataFrame, run: int, on: dt.date | None) -> DataFrame:
+    return trimmed_records(lines).withColumn("ingestion_date", run_date_column(on)).withColumn(RUN_COLUMN, F.lit(run))
+
+
+def _create_missing(lines: DataFrame, tables: IncrementalTables) -> None:
+    """Create what a first run needs, so that bronze can be read even if no file ever landed."""
+    spark = lines.sparkSession
+    for table, like, partitions in (
+        (tables.bronze, _run_records(lines, 0, None), [RUN_COLUMN]),
+        (tables.claims, lines.select("file_id", F.lit(0).alias(RUN_COLUMN)), [RUN_COLUMN]),
+        (tables.commits, lines.select(F.lit(0).alias(RUN_COLUMN)), None),
+    ):
+        if not table_exists(spark, table):
+            create_table(spark, table, like, partition_by=partitions)
+
+
 def append_new_files(files: DataFrame, lines: DataFrame, tables: IncrementalTables,
                      on: dt.date | None = None) -> int:
     """Append the records of files no committed run took; returns the rows appended (0 if none).
@@ -67,6 +89,7 @@ def append_new_files(files: DataFrame, lines: DataFrame, tables: IncrementalTabl
     """
     spark = files.sparkSession
     run = _next_run(spark, tables)
+    _create_missing(lines, tables)
     new = files.select("file_id")
     taken = _taken(spark, tables)
     if taken is not None:
@@ -78,13 +101,8 @@ def append_new_files(files: DataFrame, lines: DataFrame, tables: IncrementalTabl
     replace_table(new.withColumn(RUN_COLUMN, F.lit(run)), staged)
     overwrite_partitions(read_table(spark, staged), tables.claims, [RUN_COLUMN])
     spark.sql(f"DROP TABLE IF EXISTS {staged}")
-    claimed = read_table(spark, tables.claims).where(F.col(RUN_COLUMN) == run).select("file_id")
-    rows = (
-        trimmed_records(lines.join(claimed, "file_id", "left_semi"))
-        .withColumn("ingestion_date", run_date_column(on))
-        .withColumn(RUN_COLUMN, F.lit(run))
-    )
-    written = overwrite_partitions(rows, tables.bronze, [RUN_COLUMN])
+    claimed = read_table(spark, tables.claims).where(F.col(RUN_COLUMN) == run)
+    written = overwrite_partitions(_run_records(lines_of(lines, claimed), run, on), tables.bronze, [RUN_COLUMN])
     append_table(spark.createDataFrame([(run,)], f"{RUN_COLUMN} INT"), tables.commits)
     return written
 
@@ -109,13 +127,13 @@ def overwrite_dates(files: DataFrame, lines: DataFrame, table: str, dates: Seque
         chosen = chosen.where(F.col("delivered_for").isin(list(dates)))
     rows = trimmed_records(lines.join(chosen, "file_id"), keep=("file_id", "line_no", "delivered_for"))
     rows = rows.withColumn("ingestion_date", run_date_column(on)).select(*DAILY_COLUMNS)
+    filled = Observation(f"dates_{uuid.uuid4().hex[:12]}")
+    rows = rows.observe(filled, F.collect_set("delivered_for").alias("dates"))  # one value per calendar date at most
     before = set()
     if table_exists(files.sparkSession, table):
         stored = read_table(files.sparkSession, table).select("delivered_for").distinct()
         before = {r[0] for r in stored.collect()}
     written = overwrite_partitions(rows, table, ["delivered_for"])
     asked = before if dates is None else before & set(dates)
-    if asked:  # one value per calendar date at most
-        filled = {r[0] for r in rows.select("delivered_for").distinct().collect()}
-        drop_partitions(files.sparkSession, table, "delivered_for", sorted(asked - filled))
+    drop_partitions(files.sparkSession, table, "delivered_for", sorted(asked - set(filled.get["dates"])))
     return written

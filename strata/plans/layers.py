@@ -112,11 +112,11 @@ class LayerTables:
 
 @dataclass(frozen=True)
 class TableSink:
-    """How layer tables are written: provider, table properties, and whether the catalog replaces them itself."""
+    """How layer tables are written: provider, table properties, and whether the catalog replaces them itself (None: ask it)."""
 
     provider: str = "parquet"
     properties: Mapping[str, str] = field(default_factory=dict)
-    native: bool = False
+    native: bool | None = None
 
     def replace(self, df: DataFrame, table: str) -> int:
         return replace_table(df, table, self.provider, self.properties, native=self.native)

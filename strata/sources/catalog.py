@@ -62,6 +62,36 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def replaces_tables(spark: SparkSession, table: str) -> bool:
+    """Whether the table's catalog is one that replaces tables itself, rather than Spark's own."""
+    parts = table.split(".")
+    name = parts[0] if len(parts) > 2 else spark.catalog.currentCatalog()
+    return spark.conf.get(f"spark.sql.catalog.{name}", None) is not None
+
+
+def recover_table(spark: SparkSession, table: str) -> None:
+    """Finish a replacement that was stopped after the old table gave up its name and before the new one took it.
+
+    Only the job that writes the table may call this, as it would also finish a replacement under way.
+    """
+    if table_exists(spark, table):
+        return
+    namespace, name = namespace_of(table), table.split(".")[-1]
+    if not spark.catalog.databaseExists(namespace):
+        return
+    found = {r.tableName for r in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}__*'").collect()}
+    for retired in sorted(t for t in found if t.startswith(f"{name}__retired_".lower())):
+        staged = retired.replace("__retired_", "__staging_")
+        if staged in found:
+            _rename(spark, f"{namespace}.{staged}", table, _is_partitioned(spark, f"{namespace}.{staged}"))
+            spark.sql(f"DROP TABLE {namespace}.{retired}")
+            return
+
+
+def _is_partitioned(spark: SparkSession, table: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(table))
+
+
 def _counted(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
     obs = Observation(f"rows_written_{label}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -73,17 +103,20 @@ def replace_table(
     provider: str = "parquet",
     properties: Mapping[str, str] | None = None,
     partition_by: Sequence[str] | None = None,
-    native: bool = False,
+    native: bool | None = None,
 ) -> int:
     """Replace the rows and schema of ``table`` with ``df``, creating it if needed.
 
     Creates the table's namespace when missing. Returns the number of rows written.
-    With ``native`` the replacement is left to a catalog that supports atomic
-    create-or-replace (Iceberg, Delta and other V2 catalogs): one ``createOrReplace`` call.
+    A catalog of its own (Iceberg, Delta and other V2 catalogs) replaces the table itself, by one
+    ``createOrReplace`` call; ``native`` overrides that choice.
     The new table is written whole, with its properties and partitions, before it takes the name.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace_of(table))
+    native = replaces_tables(spark, table) if native is None else native
+    if not native:
+        recover_table(spark, table)
     token = uuid.uuid4().hex[:12]
     if partition_by and not native:
         df = df.hint("rebalance", *partition_by)
@@ -125,7 +158,7 @@ def _take_name(spark: SparkSession, staging: str, table: str, retired: str, part
     if not table_exists(spark, table):
         _rename(spark, staging, table, partitioned)
         return
-    was_partitioned = any(c.isPartition for c in spark.catalog.listColumns(table))
+    was_partitioned = _is_partitioned(spark, table)
     _rename(spark, table, retired, was_partitioned)
     try:
         _rename(spark, staging, table, partitioned)
@@ -200,3 +233,11 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     rows = int(obs.get["rows"])
     log.info("overwrote partitions of %s: %d rows written", table, rows)
     return rows
+
+
+def publish_table(spark: SparkSession, staged: str, table: str) -> None:
+    """Give a finished, unpartitioned table in the same namespace the name ``table``, replacing what has it."""
+    token = uuid.uuid4().hex[:12]
+    _rename(spark, staged, f"{table}__staging_{token}", False)
+    _take_name(spark, f"{table}__staging_{token}", table, f"{table}__retired_{token}", False)
+    spark.catalog.refreshTable(table)

@@ -28,6 +28,16 @@ def municipio_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _read(spark, source_dir, "municipio_changes")
 
 
+def sender_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per file that a sender is expected to deliver: schedule_id, sender, expected_for."""
+    return _read(spark, source_dir, "sender_schedule")
+
+
+def layer_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per past refresh of the layers: run_id, started_at, ended_at, outcome, failed_layer."""
+    return _read(spark, source_dir, "layer_runs")
+
+
 def stream_path(source_dir: str, name: str) -> str:
     """A path pattern for a landed table that a file stream source accepts.
 

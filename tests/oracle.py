@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-LANDED = ("landing_files", "municipio_lines", "municipio_changes")
+LANDED = ("landing_files", "municipio_lines", "municipio_changes", "sender_schedule", "layer_runs")
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -58,6 +58,16 @@ def test_incremental_append_resumes_after_a_stop_before_commit(spark, sf001, mon
     assert_same_rows(result, streams.INCREMENTAL_BRONZE_APPEND_SQL, sf001)
 
 
+def test_incremental_append_of_no_files_gives_an_empty_table(spark, sf0001):
+    tables = IncrementalTables.beside(LayerTables.fresh().bronze)
+    files, lines = landing_files(spark, sf0001), municipio_lines(spark, sf0001)
+    assert append_new_files(files.limit(0), lines, tables) == 0
+    empty = read_incremental_bronze(spark, tables)
+    assert empty.count() == 0 and empty.columns == [*streams.INCREMENTAL_COLUMNS]
+    append_new_files(files, lines, tables)
+    assert_same_rows(read_incremental_bronze(spark, tables), streams.INCREMENTAL_BRONZE_APPEND_SQL, sf0001)
+
+
 def test_streaming_bronze_restart_mid_stream(spark, sf001):
     folder = _write_parts(municipio_lines(spark, sf001), "line_id", 6)
     table = LayerTables.fresh().bronze + "_stream"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs import layers
 from strata.plans.layers import EmptyInputError, LayerTables, refresh, run_silver
+from strata.sources import catalog
 from strata.sources.catalog import ensure_namespace, overwrite_partitions, read_table, replace_table
 
 
@@ -135,3 +136,36 @@ def test_keyed_tables_keep_their_bucket_count(spark):
     with pytest.raises(ValueError, match="4 buckets"):
         rewrite_buckets(spark.range(1).withColumn(BUCKET, bucket_of("id", 8)), table, lambda s, u: u, 8)
     assert read_table(spark, table).count() == 100
+
+
+@pytest.mark.parametrize("partition_by", [None, ["part"]])
+def test_a_replacement_stopped_between_its_renames_is_finished_next_time(spark, monkeypatch, partition_by):
+    table, real = _name(), catalog._rename
+    old, new = (spark.range(n).selectExpr("id", "id % 2 AS part") for n in (3, 5))
+    replace_table(old, table, partition_by=partition_by)
+    steps = []
+
+    def stop_at_second(*args):
+        steps.append(args)
+        if len(steps) == 2:
+            raise KeyboardInterrupt
+        real(*args)
+
+    monkeypatch.setattr(catalog, "_rename", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        replace_table(new, table, partition_by=partition_by)
+    monkeypatch.setattr(catalog, "_rename", real)
+    assert not catalog.table_exists(spark, table)
+    catalog.recover_table(spark, table)
+    assert spark.table(table).count() == 5
+    replace_table(old, table, partition_by=partition_by)
+    assert spark.table(table).count() == 3
+
+
+def test_a_catalog_of_its_own_is_left_to_replace_tables(spark):
+    assert not catalog.replaces_tables(spark, "bronze.t") and not catalog.replaces_tables(spark, "lake.bronze.t")
+    spark.conf.set("spark.sql.catalog.lake", "org.example.Lake")
+    try:
+        assert catalog.replaces_tables(spark, "lake.bronze.t") and not catalog.replaces_tables(spark, "bronze.t")
+    finally:
+        spark.conf.unset("spark.sql.catalog.lake")
