@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,9 @@ ROUNDS = 3
 
 #: A task trains on about this many tokens at least, so that the weights it returns stay few.
 TASK_TOKENS = 250_000
-#: Weights are averaged in pieces of this many numbers.
+#: Weights are averaged in pieces of this many numbers, over this many tasks at a time.
 PIECE = 1 << 14
+JOINED_TASKS = 64
 
 WINDOW = 16
 STREAMS = 32
@@ -307,10 +309,10 @@ def _unpacked(data: np.ndarray, like: Weights) -> Weights:
 
 
 def _average(table: pa.Table) -> pa.Table:
-    """Mean of one piece of the packed weights, weighted by the tokens behind them."""
+    """Mean of one piece of some tasks' packed weights, weighted by the tokens behind them."""
     tokens = np.asarray(table["tokens"], dtype=float)
     total = sum(np.frombuffer(b.as_py(), np.float32) * n for b, n in zip(table["weights"], tokens)) / tokens.sum()
-    return pa.table({"piece": table["piece"].slice(0, 1), "tokens": pa.array([int(tokens.sum())]), "weights": pa.array([total.astype(np.float32).tobytes()])})
+    return pa.table({"piece": table["piece"].slice(0, 1), "task": pa.array([table["task"][0].as_py() // JOINED_TASKS], pa.int32()), "tokens": pa.array([int(tokens.sum())]), "weights": pa.array([total.astype(np.float32).tobytes()])})
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS) -> Weights:
@@ -319,7 +321,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_
     context = docs.sparkSession.sparkContext
     held = context.broadcast(vocabulary)
     tasks = max(1, vocabulary.tokens // (rounds * TASK_TOKENS))
-    schema = "piece int, tokens long, weights binary"
+    schema = "piece int, task int, tokens long, weights binary"
     for turn in range(rounds):
         start = context.broadcast(w)
 
@@ -335,10 +337,15 @@ def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_
             if seen:
                 data = _packed(own)
                 pieces = [data[k : k + PIECE].tobytes() for k in range(0, len(data), PIECE)]
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([seen] * len(pieces)), pa.array(pieces)], names=["piece", "tokens", "weights"])
+                task = [TaskContext.get().partitionId()] * len(pieces)
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(task, pa.int32()), pa.array([seen] * len(pieces)), pa.array(pieces)], names=["piece", "task", "tokens", "weights"])
 
         share = docs.where(F.pmod(F.xxhash64(id_col), F.lit(rounds)) == turn).select(text_col).coalesce(tasks)
-        means = share.mapInArrow(learn, schema).groupBy("piece").applyInArrow(_average, schema).toArrow().sort_by("piece")
+        means, left = share.mapInArrow(learn, schema), tasks
+        while left > 1:  # step by step, so that no group grows with the number of tasks
+            means = means.groupBy("piece", F.floor(F.col("task") / JOINED_TASKS)).applyInArrow(_average, schema)
+            left = -(-left // JOINED_TASKS)
+        means = means.toArrow().sort_by("piece")
         if means.num_rows:
             w = _unpacked(np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32), w)
     return w
