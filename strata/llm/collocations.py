@@ -36,10 +36,10 @@ COVERED_PERCENT = 50
 
 #: Words of a slice of texts whose equal suffixes are counted together, and their bytes.
 SLICE_WORDS = 1_000_000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 
 #: Occurrences in the whole corpus for each task that sorts suffixes.
-TASK_WORDS = 4_000_000
+TASK_WORDS = 1_500_000
 
 #: Words that occur more often than this, and more than a millionth of all, leave the choice of a task to the next word.
 HOT_WORDS = 250_000
@@ -66,10 +66,10 @@ def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarr
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[heads] = inside[heads]
     first = np.flatnonzero(begins)
-    letters = np.cumsum(inside)
-    ends = np.append(letters[first] - 1, inside.sum()).astype(np.int32)
+    letters = np.cumsum(inside, dtype=np.int32)[first]
+    ends = np.append(letters - 1, np.count_nonzero(inside)).astype(np.int32)
     words = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(_LOWER[data[inside]]))
-    return words, np.cumsum(kind == _BREAK)[first] + np.searchsorted(offsets, first, side="right")
+    return words, np.cumsum(kind == _BREAK, dtype=np.int32)[first] + np.searchsorted(offsets, first, side="right")
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
@@ -180,12 +180,13 @@ def phrase_counts(texts: DataFrame, frequent: DataFrame, total: int, least: int
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found[0]), pa.string()), *found], columns)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
+        rows = list(batches)
+        if not rows:
             return
-        table = pa.Table.from_batches(batches)
+        table = pa.Table.from_batches(rows)
         codes = pa.chunked_array([chunk for name in columns[:-2] for chunk in table[name].chunks]).combine_chunks().dictionary_encode().indices
-        keys = codes.fill_null(-1).to_numpy().reshape(longest + 1, -1) + 1
+        keys = codes.fill_null(-1).to_numpy().reshape(longest + 1, -1) + np.int32(1)
+        del codes
         at, depth, counts = sort_suffixes(keys, table["count"].to_numpy(), least, table["leading"].to_numpy() > 2, pair=2)
         for size in range(2, longest + 1):
             chosen = depth == size
