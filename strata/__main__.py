@@ -17,10 +17,10 @@ import logging
 import sys
 import time
 
-from strata.jobs import cdc, files, layers, registry, streams, upkeep
+from strata.jobs import cdc, files, layers, registry, reports, streams, upkeep
 from strata.plans.layers import LayerTables
 
-MODULES = (layers, files, registry, cdc, streams, upkeep)
+MODULES = (layers, files, registry, cdc, streams, upkeep, reports)
 
 
 def available_jobs() -> dict:

@@ -11,6 +11,7 @@ from strata.jobs.registry import traced_silver
 from strata.jobs.sql_common import STATE_CODES_SQL, with_records
 from strata.functions.time import utc_date, utc_instant
 from strata.operators import cdc, registry, timeline
+from strata.operators.bitemporal import bitemporal_history
 from strata.operators.records import trimmed_records
 from strata.plans import changefeed
 from strata.plans.history_runs import HistoryTables, read_runs, take_events
@@ -35,6 +36,7 @@ JOBS = (
     "cdc_scd2_incremental",
     "registry_trend_by_month",
     "outdated_records_by_file",
+    "cdc_bitemporal_history",
 )
 
 DEFAULT_AS_OF_INSTANT = dt.datetime(2024, 6, 30, 23, 59, 59)
@@ -157,6 +159,11 @@ def outdated_records_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeline.compare_records(records, municipio_changes(spark, source_dir), landing_files(spark, source_dir))
 
 
+def cdc_bitemporal_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each municipality with what was known when about its validity, to reproduce past reports."""
+    return bitemporal_history(municipio_changes(spark, source_dir))
+
+
 _DEDUP = """dedup AS (SELECT DISTINCT ON (change_seq) * FROM municipio_changes ORDER BY change_seq)"""
 _VALID = _DEDUP + """, valid AS (
   SELECT * REPLACE (upper(trim(op, ' ')) AS op) FROM dedup WHERE upper(trim(op, ' ')) IN ('I', 'U', 'D')
@@ -317,3 +324,17 @@ SELECT f.file_id, f.sender, f.delivered_for, CAST(coalesce(sum(n), 0) AS BIGINT)
        CAST(coalesce(sum(n) FILTER (c = 'different'), 0) AS BIGINT) AS different_records,
        CAST(coalesce(sum(n) FILTER (c = 'unknown'), 0) AS BIGINT) AS unknown_records
 FROM landing_files f LEFT JOIN judged j USING (file_id) GROUP BY ALL""")
+
+CDC_BITEMPORAL_HISTORY_SQL = "WITH " + _VALID + """, moments AS (SELECT DISTINCT municipio_id, captured_at AS k FROM valid
+), known AS (
+  SELECT e.change_seq, k, min(x.changed_at) AS valid_to
+  FROM valid e JOIN moments m ON m.municipio_id = e.municipio_id AND k >= e.captured_at
+  LEFT JOIN valid x ON x.municipio_id = e.municipio_id AND x.captured_at <= k AND (x.changed_at, x.change_seq) > (e.changed_at, e.change_seq)
+  WHERE e.op <> 'D' GROUP BY ALL
+), news AS (
+  SELECT * FROM known
+  QUALIFY row_number() OVER (PARTITION BY change_seq ORDER BY k) = 1 OR valid_to IS DISTINCT FROM lag(valid_to) OVER (PARTITION BY change_seq ORDER BY k)
+)
+SELECT municipio_id, change_seq, upper(trim(municipio_name, ' ')) AS municipio_name, upper(trim(state, ' ')) AS state, population,
+       changed_at AS valid_from, valid_to, k AS known_from, lead(k) OVER (PARTITION BY change_seq ORDER BY k) AS known_to
+FROM news JOIN valid USING (change_seq)"""

@@ -16,7 +16,7 @@ aggregation and the window runs per key as usual.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -155,3 +155,36 @@ def later_minimum(df: DataFrame, keys: Sequence[str], order_column: str, value:
     suffix = per_range.select(*keys, RANGE, F.min("_range_min").over(after).alias("_later_ranges"))
     joined = inside.join(suffix, [*keys, RANGE], "left")
     return joined.withColumn(out, F.least(F.col(out), F.col("_later_ranges"))).drop("_x", RANGE, HOT, "_later_ranges")
+
+
+def _earlier(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str], split_rows: int,
+             aggregate: Callable[[str], Column], both: Callable[[Column, Column], Column]) -> DataFrame:
+    ranged, hot = split_hot_keys(df, keys, order[0], split_rows)
+    before = Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumns({out: aggregate(c).over(before) for out, c in columns.items()})
+    if not hot:
+        return inside.drop(RANGE, HOT)
+    per_range = ranged.where(F.col(HOT)).groupBy(*keys, RANGE).agg(*(aggregate(c).alias(f"_in_{out}") for out, c in columns.items()))
+    ranges_before = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_range.select(*keys, RANGE, *(aggregate(f"_in_{out}").over(ranges_before).alias(f"_start_{out}") for out in columns))
+    joined = inside.join(starts, [*keys, RANGE], "left")
+    added = {out: both(F.col(out), F.col(f"_start_{out}")) for out in columns}
+    return joined.withColumns(added).drop(RANGE, HOT, *(f"_start_{out}" for out in columns))
+
+
+def earlier_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str],
+                split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Add, per row, sums over the rows of its key that come before it in ``order``, 0 where there are none.
+
+    ``columns`` maps new column names to the columns summed. Hot keys are split into ranges of the first
+    order column; a range starts from the sums of the ranges before it.
+    """
+    known = lambda c: F.coalesce(c, F.lit(0))
+    sums = _earlier(df, keys, order, columns, split_rows, F.sum, lambda a, b: known(a) + known(b))
+    return sums.withColumns({out: known(F.col(out)) for out in columns})
+
+
+def earlier_minimum(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str],
+                    split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """As ``earlier_sum``, but minima, NULL where no row comes before."""
+    return _earlier(df, keys, order, columns, split_rows, F.min, F.least)

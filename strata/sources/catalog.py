@@ -241,3 +241,10 @@ def publish_table(spark: SparkSession, staged: str, table: str) -> None:
     _rename(spark, staged, f"{table}__staging_{token}", False)
     _take_name(spark, f"{table}__staging_{token}", table, f"{table}__retired_{token}", False)
     spark.catalog.refreshTable(table)
+
+
+def stored_size(spark: SparkSession, table: str) -> tuple[int, int]:
+    """The number of data files that hold a file table's rows, and their total size in bytes."""
+    files = read_table(spark, table).select("_metadata.file_path", "_metadata.file_size").distinct()
+    found = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("file_size"), F.lit(0))).first()
+    return found[0], found[1]
