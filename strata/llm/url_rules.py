@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.7
 
+#: Labels that a valid host name can have at most.
+HOST_LABELS = 127
+
 _LABEL = "label="
 
 
@@ -51,23 +54,27 @@ def explicit_rule(host: Column, path: Column, rules: Sequence[HostRule]) -> tupl
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """One token for each part of a URL that it has: at most eight, so rules stay few."""
+    """One token for each part of a URL that it has, however many domains, folders and query fields those are."""
     labels = F.split(host, r"\.")
-    folder = F.regexp_extract(path, r"^/([^/]*)/", 1)
-    ending = F.lower(F.regexp_extract(path, r"\.([A-Za-z0-9]{1,8})$", 1))
-    tail = F.regexp_extract(url, r"\?([^=&#]+)", 1)
-    parts = {
+    domains = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(HOST_LABELS))), lambda n: F.concat_ws(".", F.slice(labels, -n, n)))
+    parts = F.split(F.regexp_extract(path, r"(?s)^/(.*)$", 1), "/")
+    fields = F.split(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), "[&;]")
+    several = {
+        "domain": domains,
+        "query": F.transform(fields, lambda f: F.substring_index(f, "=", 1)),
+        "value": F.filter(fields, lambda f: f.contains("=")),
+    }
+    single = {
         "scheme": F.lower(F.regexp_extract(url, r"^([^:]*)://", 1)),
-        "top": F.element_at(labels, -1),
-        "domain": F.when(F.size(labels) > 1, F.concat_ws(".", F.slice(labels, -2, 2))),
         "first": F.when(F.size(labels) > 2, labels[0]),
-        "folder": folder,
-        "ending": ending,
-        "query": tail,
+        "ending": F.lower(F.regexp_extract(path, r"\.([A-Za-z0-9]{1,8})$", 1)),
         "digits": F.when(host.rlike("[0-9]"), "yes"),
     }
-    tokens = [F.when(F.length(value) > 0, F.concat(F.lit(f"{name}="), value)) for name, value in parts.items()]
-    return F.array_compact(F.array(*tokens))
+    tokens = F.array_compact(F.array(*(F.when(F.length(value) > 0, F.concat(F.lit(f"{name}="), value)) for name, value in single.items())))
+    for name, values in several.items():
+        tokens = F.concat(tokens, F.transform(F.filter(values, lambda v: v != ""), lambda v, name=name: F.concat(F.lit(f"{name}="), v)))
+    placed = F.transform(parts, lambda part, at: F.when(part != "", F.concat(F.lit("path"), at + 1, F.lit("="), part)))
+    return F.array_distinct(F.concat(tokens, F.array_compact(placed)))
 
 
 @dataclass(frozen=True)
@@ -78,18 +85,31 @@ class LearnedRule:
     support: float
 
 
+def _telling_tokens(known: DataFrame, tokens_col: str, least: float) -> list[str]:
+    """Tokens of at least ``least`` URLs; of those that occur in the same URLs, only the first by name.
+
+    Tokens that always come together say the same, but would double the combinations each time. Equal counts and
+    equal sums of their URLs' hashes show them. The list has at most the URLs' tokens over ``least`` entries.
+    """
+    urls = known.select(F.xxhash64(tokens_col).cast("decimal(20,0)").alias("url"), F.explode(F.array_distinct(tokens_col)).alias("token"))
+    places = urls.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("url").alias("urls")).where(F.col("n") >= least)
+    return sorted(r[0] for r in places.groupBy("n", "urls").agg(F.min("token")).select("min(token)").collect())
+
+
 def mine_rules(labelled: DataFrame, tokens_col: str = "tokens", label_col: str = "label", min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[LearnedRule]:
     """Rules from token combinations to a label, the most confident first.
 
-    A URL has at most eight tokens and a label, hence at most 2 ** 8 combinations, and each rule
-    needs ``min_support`` of all URLs: there are at most 2 ** 8 / ``min_support`` rules. The last
-    rule has no tokens and gives the most frequent label. Rows without a label teach nothing.
+    Each rule needs ``min_support`` of all URLs. So there are at most 2 ** t / ``min_support`` rules, where t is
+    the largest number of tokens of one URL that are as frequent and do not just accompany others. The last rule
+    has no tokens and gives the most frequent label. Rows without a label teach nothing.
     """
     known = labelled.where(F.col(label_col).isNotNull())
-    baskets = known.select(F.array_distinct(F.concat(tokens_col, F.array(F.concat(F.lit(_LABEL), label_col)))).alias("items"))
     shares = Counter({r[0]: r[1] for r in known.groupBy(label_col).count().collect()})
     if not shares:
         return []
+    telling = _telling_tokens(known, tokens_col, min_support * sum(shares.values()))
+    label = F.array(F.concat(F.lit(_LABEL), label_col))
+    baskets = known.select(F.concat(F.array_intersect(tokens_col, F.lit(telling).cast("array<string>")), label).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     implied = model.associationRules.where(F.col("consequent")[0].startswith(_LABEL))
     rules = [

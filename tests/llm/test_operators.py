@@ -19,7 +19,7 @@ from strata.llm.recurrent_lm import build_vocabulary, initial_weights, score_doc
 from strata.llm.resampling import log_importance, resample
 from strata.llm.similarity_join import near_duplicate_components
 from strata.llm.toxicity import fit_toxicity, score_toxicity
-from strata.llm.url_rules import HostRule, filter_urls
+from strata.llm.url_rules import HostRule, apply_rules, filter_urls, mine_rules, url_parts, url_tokens
 from strata.llm.web_archive import derive_records, split_response, visible_text
 from strata.llm.winnowing import edit_robustness, winnow
 
@@ -180,6 +180,19 @@ def test_targets_and_flow_use_repetition_only_where_needed():
     assert flow == {("a",): {"a": 100}, ("a", "b"): {"a": 100}, ("b",): {"b": 100}}
 
 
+def test_url_rules_learn_from_deep_folders_and_later_query_values(spark):
+    """URLs made up for the test: those in a second folder, or with a third query value, are blocked."""
+    urls = [(f"https://www{i % 7}.site.org/shop/{place}/item/{i}?a={i}&b=1&kind={kind}", "block" if bad else "allow")
+            for i in range(60) for place, kind, bad in (("adult", "x", True), ("books", "x", False), ("books", "ads", True))]
+    frame = spark.createDataFrame(urls, "url STRING, label STRING")
+    host, path = url_parts(F.col("url"))
+    tokens = frame.select("label", url_tokens(F.col("url"), host, path).alias("tokens"))
+    rules = mine_rules(tokens, min_support=0.1)
+    assert all(len(rule.tokens) <= 3 for rule in rules)  # domains and folders that all URLs share count as one token
+    judged = apply_rules(tokens, rules)
+    assert judged.where("learned_verdict <> label").count() == 0
+
+
 def test_url_rules_follow_the_longest_match_then_what_was_learned(spark):
     rules = [HostRule("com", "/", "allow"), HostRule("x.com", "/en/", "block")]
     urls = ["http://X.com/en/1", "http://notx.com/en/1", "http://a.x.com/en/", "http://x.com", "no url", None, "ftp://b.org/en/2"]
