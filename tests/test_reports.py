@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from strata.jobs import reports
+from strata.jobs import cdc, reports
 from strata.operators.deliveries import delivery_drift, publication_delay
 from strata.operators.namesakes import duplicate_ids
 from strata.plans.layers import LayerTables
@@ -65,3 +65,10 @@ def test_names_one_character_apart_point_at_each_other(spark):
              duplicate_ids(spark.createDataFrame(names, "municipio_id INT, municipio_name STRING, state STRING")).collect()}
     assert found == {1: (1, 2, 2), 2: (1, 2, 1), 3: (0, 2, 1), 4: (0, 2, 1), 7: (0, 1, 8), 8: (0, 1, 7), 11: (0, 1, 12), 12: (0, 1, 11),
                      13: (0, 2, 14), 14: (0, 2, 13), 15: (0, 2, 13)}
+
+
+def test_empty_tables_give_empty_reports(spark, sf0001, tmp_path):
+    for name in ("landing_files", "municipio_lines", "municipio_changes", "layer_runs"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs = [getattr(reports, name) for name in reports.JOBS]
+    assert [job(spark, str(tmp_path)).count() for job in [*jobs, cdc.cdc_bitemporal_history]] == [0] * 5
