@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from strata.sources.workspace import checkpoint_root
@@ -17,3 +19,14 @@ def stored(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, for steps that repeat: the rows are written as Parquet and read back.
+
+    A checkpoint passes on the size that was estimated for its plan, and estimates of joins multiply;
+    a table has the size of its files.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
