@@ -10,6 +10,7 @@ from strata.operators import timeline
 from strata.plans import history_runs
 from strata.plans.history_runs import HistoryTables, read_runs, read_versions, take_events
 from strata.plans.layers import fresh_table
+from strata.sources.catalog import read_table
 from strata.sources.landed import municipio_changes
 from tests.oracle import assert_same_rows
 
@@ -91,6 +92,18 @@ def test_the_timeline_gets_more_buckets_as_it_grows(spark, sf0001, monkeypatch):
     assert_same_rows(read_versions(spark, tables), cdc.CDC_SCD2_HISTORY_SQL, sf0001)
 
 
+def test_a_run_leaves_what_earlier_runs_stored(spark):
+    tables = HistoryTables.beside(fresh_table("silver", "timeline"))
+    (first, second), stored = cdc.quarters(feed(spark), "captured_at"), []
+    for start, end in (first, second):
+        take_events(feed(spark).where(cdc.in_period("captured_at", start, end)), tables, start)
+        stored.append(set(read_table(spark, tables.timeline).inputFiles()))
+    assert stored[0] and stored[0] < stored[1]
+    # Event 3 comes late: it ends event 1 sooner, and is itself ended by event 2, which is not noted again.
+    noted = read_table(spark, tables.timeline).where(F.col("noted_in") == second[0])
+    assert sorted(r.change_seq for r in noted.collect()) == [1, 3, 4, 5]
+
+
 def test_trend_counts_each_month_end(spark):
     found = {(str(r.month), r.state): (r.municipios, r.population) for r in timeline.monthly_trend(feed(spark)).collect()}
     assert found == {
