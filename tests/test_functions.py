@@ -31,7 +31,7 @@ def split_reference(line: str) -> list[str]:
 def lenient_reference(text):
     if text is None:
         return None
-    m = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]*)?", text)
+    m = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]+)?", text)
     if not m:
         return None
     value = int(m.group(1))
