@@ -1,7 +1,9 @@
-"""A gated recurrent language model with a class-factored softmax, trained and applied in numpy.
+"""A gated recurrent language model with a tree-shaped softmax, trained and applied in numpy.
 
-The most frequent words, as many as cover most of the text, are modelled one by one: first their
-class, then the word within it; there are about as many classes as words in each. All other words fall into classes by their ending; within such a class a word has the share of its
+The most frequent words, as many as cover most of the text, are modelled one by one; all others fall
+into classes by their ending. These outcomes are the leaves of a binary tree in which frequent ones lie
+near the root. The network decides the turn at every node on the way down, so that a token costs a few
+decisions however many words are told apart. Within an ending's class a word has the share of its
 count in the training text, and words never seen there share the room of one unseen word. Every
 text is scored whole: its state is carried from window to window.
 
@@ -42,18 +44,22 @@ TASK_TOKENS = 250_000
 PIECE = 1 << 14
 JOINED_TASKS = 64
 
+#: Steps of backpropagation, and streams of text side by side: fewer for little text, so that it still has WINDOWS updates.
 WINDOW = 16
-STREAMS = 32
-RATE = 0.02
+STREAMS = 128
+WINDOWS = 128
+RATE = 0.1
 
-_BLOCK = 1 << 13
+_BLOCK = 1 << 12
 #: The hash that stands for the end of a text; no word has fewer than one byte.
 END = np.uint64(0)
 
 Weights = dict[str, np.ndarray]
 #: Per array of weights, the rows that have a gradient and their gradients.
-Grads = dict[str, tuple[slice | np.ndarray, np.ndarray]]
-_ALL = slice(None)
+Grads = dict[str, tuple[np.ndarray, np.ndarray]]
+#: What is learned; the other arrays among the weights are the tree of outcomes.
+LEARNED = ("input", "state", "node", "node_bias")
+_HALF = np.float32(0.5)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -93,7 +99,7 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 class Vocabulary:
     """Counts that scoring needs at hand. ``words`` are sorted; ``place`` is a word's rank by count.
 
-    Words of a rank below ``side`` squared are modelled one by one, in ``side`` classes of ``side`` words.
+    Words of a rank below ``side`` squared are modelled one by one.
     """
 
     words: np.ndarray
@@ -139,92 +145,128 @@ def build_vocabulary(counts: DataFrame, common: int = COMMON_WORDS) -> Vocabular
     return Vocabulary(words[order], n[order], place[order], *whole, tokens, distinct, side)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _tree(counts: np.ndarray) -> Weights:
+    """A binary tree over all outcomes in which frequent ones lie near the root.
+
+    Its leaves are numbered from the most frequent outcome on (``leaf``), so that they never lie higher than
+    those before them. ``below`` has the first leaf below each level, and ``path`` per level and leaf the
+    node there times two, plus one if the leaf is on its right. ``node_bias`` is the log odds of the left sides.
+    """
+    order = np.argsort(-counts, kind="stable")
+    leaf = np.empty(len(order), np.int64)
+    leaf[order] = np.arange(len(order))
+    counts = counts[order]
+    sums = np.concatenate(([0], np.cumsum(counts)))
+    depth = np.zeros(len(counts), np.int64)
+    low, high = np.array([0]), np.array([len(counts)])
+    while len(low):  # halve every group of outcomes by how often they are met
+        depth += np.cumsum(np.bincount(low, minlength=len(depth) + 1) - np.bincount(high, minlength=len(depth) + 1))[:-1]
+        half = np.clip(np.searchsorted(sums, (sums[low] + sums[high]) / 2), low + 1, high - 1)
+        low, high = np.concatenate([low, half]), np.concatenate([half, high])
+        low, high = low[high - low > 1], high[high - low > 1]
+    depth.sort()
+    deepest = int(depth[-1])
+    room = np.int64(1) << (deepest - depth)
+    code = np.cumsum(room) - room
+    below, bias, made = [], [], 0
+    path = np.zeros((deepest, len(depth)), np.int32)
+    for level in range(deepest):
+        first = int(np.searchsorted(depth, level, side="right"))
+        turns = code[first:] >> (deepest - level - 1)
+        nodes, right = (turns >> 1) - (turns[0] >> 1), turns & 1
+        bias.append(np.log(np.bincount(nodes, counts[first:] * (1 - right)) / np.bincount(nodes, counts[first:] * right)))
+        below.append(first)
+        path[level, first:] = 2 * (nodes + made) + right
+        made += len(bias[-1])
+    return {"leaf": leaf, "below": np.array(below), "path": path, "node_bias": np.concatenate(bias).astype(np.float32)}
 
 
 def initial_weights(vocabulary: Vocabulary, seed: int = 0) -> Weights:
     """Small random weights whose biases give every word its share of the training text."""
     rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    side = vocabulary.side
-    head = np.full(vocabulary.head, 0.5)
+    counts = np.full(vocabulary.head + ENDINGS, 0.5)
     held = vocabulary.place < vocabulary.head
-    head[vocabulary.place[held]] += vocabulary.counts[held]
-    head = head.reshape(side, side)
-    outer = np.concatenate([head.sum(axis=1), vocabulary.ending_tokens + 0.5])
+    counts[vocabulary.place[held]] += vocabulary.counts[held]
+    counts[vocabulary.head :] += vocabulary.ending_tokens
     return {
-        "input": draw(vocabulary.head + ENDINGS, 3 * HIDDEN),
+        "input": draw(len(counts), 3 * HIDDEN),
         "state": draw(HIDDEN, 3 * HIDDEN),
-        "class": draw(HIDDEN, side + ENDINGS) * np.float32(0.1),
-        "class_bias": np.log(outer / outer.sum()).astype(np.float32),
-        "word": draw(side, HIDDEN, side) * np.float32(0.1),
-        "word_bias": np.log(head / head.sum(axis=1, keepdims=True)).astype(np.float32),
+        "node": draw(len(counts) - 1, HIDDEN) * np.float32(0.1),
+        **_tree(counts),
     }
 
 
-def _step(w: Weights, ids: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One step of the gated unit: new state, both gates, candidate, and the recurrent part of it."""
-    x, u = w["input"][ids], h @ w["state"]
-    gates = 1 / (1 + np.exp(-(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])))
-    z, r, un = gates[:, :HIDDEN], gates[:, HIDDEN:], u[:, 2 * HIDDEN :]
-    n = np.tanh(x[:, 2 * HIDDEN :] + r * un)
-    return n + z * (h - n), z, r, n, un
+def _halved_gates(w: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """Scale of the unit's inputs, and its scaled recurrent weights.
 
+    What goes into the gates is halved: a logistic function is a hyperbolic tangent of half its argument.
+    """
+    scale = np.repeat(np.array([0.5, 1], np.float32), [2 * HIDDEN, HIDDEN])
+    return scale, np.ascontiguousarray((w["state"] * scale).T)
 
-def _class_rows(classes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens laid in rows of at most ``most`` of one class: their numbers, which are real, and the class of each row."""
-    order = np.argsort(classes, kind="stable")
-    ranked = classes[order]
-    first = np.searchsorted(ranked, ranked)
-    starts = np.flatnonzero((np.arange(len(order)) - first) % most == 0)
-    at = starts[:, None] + np.arange(most)
-    return order[np.minimum(at, len(order) - 1)], at < np.append(starts[1:], len(order))[:, None], ranked[starts]
+
+def _step(x: np.ndarray, state: np.ndarray, h: np.ndarray, u: np.ndarray, new: np.ndarray) -> None:
+    """One step of the gated unit from state ``h`` to ``new``, with a column per text.
+
+    Turns the inputs ``x`` into both gates and the candidate; ``u`` takes the recurrent parts.
+    """
+    np.matmul(state, h, out=u)
+    gates, n = x[: 2 * HIDDEN], x[2 * HIDDEN :]
+    gates += u[: 2 * HIDDEN]
+    np.tanh(gates, out=gates)
+    gates *= _HALF
+    gates += _HALF
+    n += gates[HIDDEN:] * u[2 * HIDDEN :]
+    np.tanh(n, out=n)
+    np.subtract(h, n, out=new)
+    new *= gates[:HIDDEN]
+    new += n
 
 
 def _sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ones of the sorted ``keys``, and the sum of the rows of ``values`` under each."""
-    met, first, many = np.unique(keys, return_index=True, return_counts=True)
-    sums = values[first]
-    for i in np.flatnonzero(many > 1):
-        sums[i] = values[first[i] : first[i] + many[i]].sum(axis=0)
-    return met, sums
+    """Where each of the sorted ``keys`` is first met, and the sum of the rows of ``values`` under it."""
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    pairs = values.view(np.complex64)  # adds two columns at a time
+    return first, np.add.reduceat(pairs, first, axis=0).view(np.float32)
 
 
-def _log_chances(w: Weights, h: np.ndarray, ids: np.ndarray, grads: Grads | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log probability of each token (of the class only, for words outside the modelled ones).
+def _log_chances(w: Weights, h: np.ndarray, leaves: np.ndarray, grads: Grads | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Natural log probability of each token (of its ending only, for words outside the modelled ones).
 
-    With ``grads`` the gradients of the weights are put there and that of the states is returned.
+    Tokens are given by their leaves, in ascending order. With ``grads`` the gradients of the tree's
+    weights are put there and that of the states is returned.
     """
-    side = len(w["word"])
-    outer = np.where(ids < side**2, ids // side, ids - side**2 + side)
-    rows = np.arange(len(ids))
-    logs = _log_softmax(h @ w["class"] + w["class_bias"])
-    found = logs[rows, outer]
-    back = None
-    if grads is not None:
-        error = np.exp(logs)
-        error[rows, outer] -= 1
-        grads["class"] = _ALL, h.T @ error
-        grads["class_bias"] = _ALL, error.sum(axis=0)
-        back = error @ w["class"].T
-    inside = np.flatnonzero(outer < side)
-    if len(inside):
-        at, real, classes = _class_rows(outer[inside], max(4, len(ids) // 512))
-        at = inside[at]
-        inner, weights = (ids[at] % side)[:, :, None], w["word"][classes]
-        logs = _log_softmax(h[at] @ weights + w["word_bias"][classes][:, None])
-        own = np.take_along_axis(logs, inner, axis=2)
-        found[at[real]] += own[real][:, 0]
+    found, odds = np.zeros(len(leaves)), np.ones(len(leaves))
+    back = None if grads is None else np.zeros_like(h)
+    met, node, bias = [], [], []
+    for level, start in enumerate(np.searchsorted(leaves, w["below"]).tolist()):
+        if start == len(leaves):
+            break
+        turns, states = w["path"][level].take(leaves[start:]), h[start:]
+        nodes, right = turns >> 1, (turns & 1).astype(np.float32)
+        weights = w["node"].take(nodes, axis=0)
+        against = np.einsum("ij,ij->i", weights, states)
+        against += w["node_bias"].take(nodes)
+        against *= 2 * right - 1
+        ratio = np.exp(np.minimum(against, 80, out=against), out=against)
+        ratio += 1
+        odds[start:] *= ratio
+        if level % 8 == 7:  # before the product can overflow
+            found -= np.log(odds)
+            odds[:] = 1
         if grads is not None:
-            error = np.exp(logs)
-            np.put_along_axis(error, inner, np.exp(own) - 1, axis=2)
-            error *= real[:, :, None]
-            grads["word"] = _sums(h[at].transpose(0, 2, 1) @ error, classes)
-            grads["word_bias"] = _sums(error.sum(axis=1), classes)
-            back[at[real]] += (error @ weights.transpose(0, 2, 1))[real]
-    return found, back
+            error = (2 * right - 1) * (1 - 1 / ratio)
+            weights *= error[:, None]
+            back[start:] += weights
+            first, sums = _sums(np.multiply(states, error[:, None], out=weights), nodes)
+            met.append(nodes[first])
+            node.append(sums)
+            bias.append(np.add.reduceat(error, first))
+    if grads is not None:
+        at = np.concatenate(met)
+        grads["node"], grads["node_bias"] = (at, np.concatenate(node)), (at, np.concatenate(bias))
+    return found - np.log(odds), back
 
 
 def _windows(texts: list[np.ndarray], streams: int, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
@@ -242,56 +284,89 @@ def _windows(texts: list[np.ndarray], streams: int, steps: int) -> Iterator[tupl
             yield np.array(group[:live]), ids, np.arange(start, start + len(ids))[:, None] < lengths[:live], start == 0
 
 
+def _put_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """``table[at] = rows``, with each row copied as one item."""
+    item = np.dtype((np.void, table[:1].nbytes))
+    table.reshape(len(table), -1).view(item)[:, 0][at] = rows.reshape(len(rows), -1).view(item)[:, 0]
+
+
+def _streams(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All texts in a row, cut into equal streams side by side: (tokens by step and stream, which begin a text, which are real).
+
+    A text that runs over the end of a stream goes on in the next one from an empty state.
+    """
+    joined = np.concatenate(texts)
+    begins = np.zeros(len(joined), bool)
+    begins[np.cumsum([0] + [len(t) for t in texts[:-1]])] = True
+    streams = min(max(len(joined) // (WINDOW * WINDOWS), 16), STREAMS)
+    cuts = np.arange(streams + 1) * len(joined) // streams
+    for start in range(0, int(np.diff(cuts).max()), WINDOW):
+        at = cuts[:-1] + np.arange(start, start + WINDOW)[:, None]
+        real = at < cuts[1:]
+        at = np.minimum(at, len(joined) - 1)
+        yield joined[at], begins[at], real
+
+
 def train_on(w: Weights, texts: list[np.ndarray], rate: float = RATE) -> int:
-    """Train ``w`` in place by Adam with truncated backpropagation; returns the tokens seen.
+    """Train ``w`` in place with truncated backpropagation; returns the tokens seen.
 
-    Words and classes that a window does not hold rest, with their moments. The words of a class share
-    their second moments: else a word that is never met would move as fast as one that is.
+    Every row of weights slows down by the squares of its own gradients (Adagrad), so rare words keep
+    learning fast; rows that a window does not hold rest.
     """
-    first = {k: np.zeros_like(v) for k, v in w.items()}
-    second = {k: np.zeros_like(v[..., :1] if k in ("word", "word_bias") else v) for k, v in w.items()}
-    seen = turn = 0
-    h = np.zeros((0, HIDDEN), np.float32)
-    for group, ids, real, new in _windows(texts, STREAMS, WINDOW):
-        h = np.zeros((len(group), HIDDEN), np.float32) if new else h[: len(group)]
-        states, kept = [h], []
-        for step in ids:
-            h, *parts = _step(w, step, h)
-            states.append(h)
-            kept.append(parts)
+    texts = [w["leaf"].take(t) for t in texts if len(t)]
+    if not texts:
+        return 0
+    squares = {k: np.zeros((len(w[k]), *[1] * (w[k].ndim - 1)), np.float32) for k in LEARNED}
+    h = None
+    for leaves, begins, real in _streams(texts):
+        steps, wide = leaves.shape
+        scale, state = _halved_gates(w)
+        x = w["input"].take(leaves, axis=0)
+        x *= scale
+        x = np.ascontiguousarray(x.transpose(0, 2, 1))
+        u, before = np.empty_like(x), np.empty((steps, HIDDEN, wide), np.float32)
+        goes_on = (~begins).astype(np.float32)
+        h = np.zeros((HIDDEN, wide), np.float32) if h is None else h
+        for t in range(steps):
+            np.multiply(h, goes_on[t], out=before[t])
+            _step(x[t], state, before[t], u[t], h)
         grads: Grads = {}
-        before = np.stack(states[:-1])
-        _, back = _log_chances(w, before[real], ids[real], grads)
-        from_output = np.zeros_like(before)
-        from_output[real] = back
-        dh = np.zeros_like(states[0])
-        to_input = np.empty((*ids.shape, 3 * HIDDEN), np.float32)
-        to_state = np.zeros_like(w["state"])
-        for t in range(len(ids) - 1, -1, -1):
-            old, (z, r, n, un) = states[t], kept[t]
-            dn = dh * (1 - z) * (1 - n * n)
-            dz = dh * (old - n) * z * (1 - z)
-            dr = dn * un * r * (1 - r)
-            to_input[t] = np.concatenate([dz, dr, dn], axis=1)
-            du = np.concatenate([dz, dr, dn * r], axis=1)
-            to_state += old.T @ du
-            dh = dh * z + du @ w["state"].T + from_output[t]
-        order = np.argsort(ids, axis=None, kind="stable")
-        grads["input"] = _sums(to_input.reshape(-1, 3 * HIDDEN)[order], ids.ravel()[order])
-        grads["state"] = _ALL, to_state
-        count = int(real.sum())
-        seen, turn = seen + count, turn + 1
+        states = before.transpose(0, 2, 1).reshape(-1, HIDDEN)
+        order = np.argsort(leaves, axis=None, kind="stable")
+        order = order[real.ravel()[order]]
+        ranked = leaves.ravel().take(order)
+        back = np.zeros_like(states)
+        back[order] = _log_chances(w, states.take(order, axis=0), ranked, grads)[1]
+        back = np.ascontiguousarray(back.reshape(steps, wide, HIDDEN).transpose(0, 2, 1))
+        x = x.reshape(steps, 3, HIDDEN, wide)
+        z, r, n = x[:, 0], x[:, 1], x[:, 2]
+        slope, rest = np.empty_like(x), 1 - z
+        np.multiply(rest, 1 - n * n, out=slope[:, 2])
+        np.multiply(before - n, rest * z, out=slope[:, 0])
+        np.multiply(slope[:, 2] * r, (1 - r) * u[:, 2 * HIDDEN :], out=slope[:, 1])
+        inner = slope.copy()
+        inner[:, 2] *= r
+        dh, after = np.zeros_like(h), np.empty_like(before)
+        for t in range(steps - 1, -1, -1):
+            after[t] = dh
+            inner[t] *= dh
+            dh *= z[t]
+            dh += w["state"] @ inner[t].reshape(-1, wide)
+            dh += back[t]
+            dh *= goes_on[t]
+        slope *= after[:, None]
+        to_input = slope.reshape(steps, -1, wide).transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)
+        first, sums = _sums(to_input.take(order, axis=0), ranked)
+        grads["input"] = ranked[first], sums
+        grads["state"] = np.arange(HIDDEN), np.matmul(before, inner.reshape(steps, -1, wide).transpose(0, 2, 1)).sum(axis=0)
         for k, (at, g) in grads.items():
-            g = g / np.float32(count)
-            square = g * g
-            if second[k].shape != w[k].shape:
-                square = square.mean(axis=-1, keepdims=True)
-            m, v = first[k][at], second[k][at]
-            m = m + np.float32(0.1) * (g - m)
-            v = v + np.float32(0.01) * (square - v)
-            first[k][at], second[k][at] = m, v
-            w[k][at] -= np.float32(rate / (1 - 0.9**turn)) * m / (np.sqrt(v / np.float32(1 - 0.99**turn)) + np.float32(1e-6))
-    return seen
+            g /= np.float32(len(order))
+            square = squares[k].take(at, axis=0)
+            square += g * g if g.ndim == 1 else np.einsum("ij,ij->i", g, g)[:, None] / np.float32(g.shape[1])
+            squares[k][at] = square
+            g *= np.float32(rate) / (np.sqrt(square) + np.float32(1e-6))
+            _put_rows(w[k], at, w[k].take(at, axis=0) - g)
+    return sum(len(t) for t in texts)
 
 
 def _token_ids(vocabulary: Vocabulary, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -300,12 +375,12 @@ def _token_ids(vocabulary: Vocabulary, words: np.ndarray, endings: np.ndarray) -
 
 
 def _packed(w: Weights) -> np.ndarray:
-    return np.concatenate([v.ravel() for v in w.values()]).astype(np.float32)
+    return np.concatenate([w[k].ravel() for k in LEARNED])
 
 
 def _unpacked(data: np.ndarray, like: Weights) -> Weights:
-    cuts = np.cumsum([v.size for v in like.values()])[:-1]
-    return {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(like.items(), np.split(data, cuts))}
+    cuts = np.cumsum([like[k].size for k in LEARNED])[:-1]
+    return like | {k: part.reshape(like[k].shape) for k, part in zip(LEARNED, np.split(data, cuts))}
 
 
 def _average(table: pa.Table) -> pa.Table:
@@ -354,18 +429,25 @@ def train(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_
 def _text_scores(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of each text under the network."""
     sums = np.zeros(len(texts))
-    h = np.zeros((0, HIDDEN), np.float32)
-    for group, ids, real, new in _windows(texts, 4096, WINDOW):
-        h = np.zeros((len(group), HIDDEN), np.float32) if new else h[: len(group)]
-        before = np.empty((*ids.shape, HIDDEN), np.float32)
-        for t, step in enumerate(ids):
-            before[t] = h
-            h = _step(w, step, h)[0]
-        states, tokens = before[real], ids[real]
-        owner = np.broadcast_to(group, ids.shape)[real]
-        for k in range(0, len(tokens), _BLOCK):
-            part = slice(k, k + _BLOCK)
-            sums += np.bincount(owner[part], _log_chances(w, states[part], tokens[part])[0], len(texts))
+    scale, state = _halved_gates(w)
+    inputs = w["input"] * scale
+    h = np.zeros((HIDDEN, 0), np.float32)
+    for group, ids, real, new in _windows(texts, 1024, WINDOW):
+        h = np.zeros((HIDDEN, len(group)), np.float32) if new else h[:, : len(group)]
+        leaves = w["leaf"].take(ids)
+        before = np.empty((len(ids) + 1, *h.shape), np.float32)
+        before[0] = h
+        u = np.empty((3 * HIDDEN, len(group)), np.float32)
+        for t, step in enumerate(leaves):
+            _step(np.ascontiguousarray(inputs.take(step, axis=0).T), state, before[t], u, before[t + 1])
+        h = before[-1]
+        states = before[:-1].transpose(0, 2, 1).reshape(-1, HIDDEN)
+        order = np.argsort(leaves, axis=None, kind="stable")
+        order = order[real.ravel()[order]]
+        for k in range(0, len(order), _BLOCK):
+            part = order[k : k + _BLOCK]
+            chances = _log_chances(w, states.take(part, axis=0), leaves.ravel().take(part))[0]
+            sums += np.bincount(group[part % len(group)], chances, len(texts))
     return sums
 
 

@@ -241,3 +241,45 @@ def test_language_model_learns_order_and_its_chances_sum_to_one():
     for _ in range(10):
         train_on(w, texts)
     assert _text_scores(w, texts[:1])[0] > before / 4
+
+
+def _small_network():
+    from strata.llm.recurrent_lm import ENDINGS, Vocabulary, initial_weights
+
+    counts = np.array([4000 // (k + 1) for k in range(900)])
+    return initial_weights(Vocabulary(np.arange(1, 901, dtype=np.uint64), counts, np.arange(900), int(counts.sum()), 900, np.full(ENDINGS, 50), np.full(ENDINGS, 9), 30)), counts
+
+
+def test_language_model_decides_few_turns_for_a_token():
+    w, counts = _small_network()
+    turns = (w["leaf"][:900, None] >= w["below"]).sum(axis=1)
+    share = counts / counts.sum()
+    assert (turns * share).sum() < 2 - (share * np.log2(share)).sum()
+
+
+def test_language_model_teaches_every_token_once():
+    from strata.llm.recurrent_lm import _streams
+
+    texts = np.split(np.arange(5003), [7, 8, 3000, 3100])
+    windows = list(_streams(texts))
+    assert sorted(np.concatenate([tokens[real] for tokens, _, real in windows])) == list(range(5003))
+    assert set(np.concatenate([tokens[real & begins] for tokens, begins, real in windows])) == {0, 7, 8, 3000, 3100}
+
+
+def test_language_model_gradients_match_differences():
+    from strata.llm.recurrent_lm import HIDDEN, _log_chances
+
+    w, _ = _small_network()
+    rng = np.random.default_rng(1)
+    leaves = np.sort(rng.integers(0, len(w["leaf"]), 50))
+    states, grads = rng.normal(0, 1, (50, HIDDEN)).astype(np.float32), {}
+    back = _log_chances(w, states, leaves, grads)[1]
+    loss = lambda: -_log_chances(w, states, leaves)[0].sum()
+    at, sums = grads["node"]
+    for table, place, found in [(states, (7, 3), back[7, 3]), (w["node"], (at[0], 2), sums[0, 2]), (w["node"], (at[-1], 5), sums[-1, 5])]:
+        held = table[place]
+        table[place] = held + 0.01
+        more = loss()
+        table[place] = held - 0.01
+        assert (more - loss()) / 0.02 == pytest.approx(found, rel=0.02, abs=2e-3)
+        table[place] = held
