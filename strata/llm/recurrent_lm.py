@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,10 @@ JOINED_TASKS = 64
 
 #: Steps of backpropagation, and streams of text side by side: fewer for little text, so that it still has WINDOWS updates.
 WINDOW = 16
-STREAMS = 128
+STREAMS = 256
 WINDOWS = 128
+#: Levels of the tree whose nodes are all computed for every token, which is cheaper where they are few.
+TOP_LEVELS = 4
 RATE = 0.1
 
 _BLOCK = 1 << 12
@@ -60,6 +63,8 @@ Grads = dict[str, tuple[np.ndarray, np.ndarray]]
 #: What is learned; the other arrays among the weights are the tree of outcomes.
 LEARNED = ("input", "state", "node", "node_bias")
 _HALF = np.float32(0.5)
+_BUCKET_BITS = 20
+_BUCKET_SHIFT = np.uint64(64 - _BUCKET_BITS)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -78,9 +83,11 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         held, size = [], 0
 
         def rows():
-            words, first, counts = np.unique(np.concatenate([w for w, _ in held]), return_index=True, return_counts=True)
-            endings = np.concatenate([e for _, e in held])[first]
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(endings, pa.int32()), pa.array(counts)], names=["word", "ending", "n"])
+            words, endings = (np.concatenate(part) for part in zip(*held))
+            table = pa.table({"word": words.view(np.int64), "ending": endings.astype(np.int32)})
+            met = table.group_by("word", use_threads=False).aggregate([("ending", "max"), ("ending", "count")])
+            columns = [met[name].combine_chunks() for name in ("word", "ending_max", "ending_count")]
+            return pa.RecordBatch.from_arrays(columns, names=["word", "ending", "n"])
 
         for batch in batches:
             for _, words, endings, _ in _tokens(batch.column(0)):
@@ -115,13 +122,25 @@ class Vocabulary:
     def head(self) -> int:
         return self.side**2
 
+    @cached_property
+    def buckets(self) -> np.ndarray:
+        """Where the words of each value of the first ``_BUCKET_BITS`` bits begin."""
+        return np.searchsorted(self.words >> _BUCKET_SHIFT, np.arange((1 << _BUCKET_BITS) + 1, dtype=np.uint64)).astype(np.int32)
+
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and rank of each word; 0 and a rank beyond the modelled words if it is not held."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64), np.full(len(words), self.head)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        held = self.words[at] == words
-        return np.where(held, self.counts[at], 0), np.where(held, self.place[at], self.head)
+        counts, place = np.zeros(len(words), np.int64), np.full(len(words), self.head)
+        bucket = (words >> _BUCKET_SHIFT).astype(np.int64)
+        at, end = self.buckets.take(bucket), self.buckets.take(bucket + 1)
+        left = np.flatnonzero(at < end)
+        at, end = at[left], end[left]
+        while len(left):
+            same = self.words.take(at) == words.take(left)
+            counts[left[same]], place[left[same]] = self.counts.take(at[same]), self.place.take(at[same])
+            at += 1
+            more = ~same & (at < end)
+            left, at, end = left[more], at[more], end[more]
+        return counts, place
 
 
 def build_vocabulary(counts: DataFrame, common: int = COMMON_WORDS) -> Vocabulary:
@@ -150,7 +169,8 @@ def _tree(counts: np.ndarray) -> Weights:
 
     Its leaves are numbered from the most frequent outcome on (``leaf``), so that they never lie higher than
     those before them. ``below`` has the first leaf below each level, and ``path`` per level and leaf the
-    node there times two, plus one if the leaf is on its right. ``node_bias`` is the log odds of the left sides.
+    node there times two, plus one if the leaf is on its right. ``top`` has the same for the nodes of the first
+    ``TOP_LEVELS`` as 1 (right), -1 (left) or 0 (elsewhere). ``node_bias`` is the log odds of the left sides.
     """
     order = np.argsort(-counts, kind="stable")
     leaf = np.empty(len(order), np.int64)
@@ -178,7 +198,10 @@ def _tree(counts: np.ndarray) -> Weights:
         below.append(first)
         path[level, first:] = 2 * (nodes + made) + right
         made += len(bias[-1])
-    return {"leaf": leaf, "below": np.array(below), "path": path, "node_bias": np.concatenate(bias).astype(np.float32)}
+    top = np.zeros((len(depth), sum(len(b) for b in bias[:TOP_LEVELS])), np.float32)
+    for first, turns in zip(below[:TOP_LEVELS], path):
+        top[np.arange(first, len(depth)), turns[first:] >> 1] = 2 * (turns[first:] & 1) - 1
+    return {"leaf": leaf, "top": top, "below": np.array(below), "path": path, "node_bias": np.concatenate(bias).astype(np.float32)}
 
 
 def initial_weights(vocabulary: Vocabulary, seed: int = 0) -> Weights:
@@ -231,16 +254,30 @@ def _sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return first, np.add.reduceat(pairs, first, axis=0).view(np.float32)
 
 
-def _log_chances(w: Weights, h: np.ndarray, leaves: np.ndarray, grads: Grads | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+def _log_chances(w: Weights, h: np.ndarray, leaves: np.ndarray, grads: Grads | None = None) -> tuple[np.ndarray | None, np.ndarray | None]:
     """Natural log probability of each token (of its ending only, for words outside the modelled ones).
 
     Tokens are given by their leaves, in ascending order. With ``grads`` the gradients of the tree's
-    weights are put there and that of the states is returned.
+    weights are put there, and that of the states is returned in place of the probabilities.
     """
-    found, odds = np.zeros(len(leaves)), np.ones(len(leaves))
-    back = None if grads is None else np.zeros_like(h)
-    met, node, bias = [], [], []
-    for level, start in enumerate(np.searchsorted(leaves, w["below"]).tolist()):
+    sides = w["top"].take(leaves, axis=0)
+    top = np.arange(sides.shape[1])
+    against = (h @ w["node"][: len(top)].T + w["node_bias"][: len(top)]) * sides
+    ratio = 1 + np.exp(np.minimum(against, 80, out=against), out=against)
+    found = np.zeros(len(leaves))
+    met, node, bias = [top], [], []
+    if grads is None:
+        odds = np.full(len(leaves), 0.5 ** len(top))  # nodes off the path have a ratio of 2
+        for start in np.searchsorted(leaves, w["below"][:TOP_LEVELS]):
+            odds[start:] *= 2
+        for column in ratio.T:
+            odds *= column
+    else:
+        error = sides - sides / ratio
+        back = error @ w["node"][: len(top)]
+        node.append(error.T @ h)
+        bias.append(error.sum(axis=0))
+    for level, start in enumerate(np.searchsorted(leaves, w["below"][TOP_LEVELS:]).tolist(), TOP_LEVELS):
         if start == len(leaves):
             break
         turns, states = w["path"][level].take(leaves[start:]), h[start:]
@@ -251,37 +288,38 @@ def _log_chances(w: Weights, h: np.ndarray, leaves: np.ndarray, grads: Grads | N
         against *= 2 * right - 1
         ratio = np.exp(np.minimum(against, 80, out=against), out=against)
         ratio += 1
-        odds[start:] *= ratio
-        if level % 8 == 7:  # before the product can overflow
-            found -= np.log(odds)
-            odds[:] = 1
-        if grads is not None:
-            error = (2 * right - 1) * (1 - 1 / ratio)
-            weights *= error[:, None]
-            back[start:] += weights
-            first, sums = _sums(np.multiply(states, error[:, None], out=weights), nodes)
-            met.append(nodes[first])
-            node.append(sums)
-            bias.append(np.add.reduceat(error, first))
-    if grads is not None:
-        at = np.concatenate(met)
-        grads["node"], grads["node_bias"] = (at, np.concatenate(node)), (at, np.concatenate(bias))
-    return found - np.log(odds), back
+        if grads is None:
+            odds[start:] *= ratio
+            if level % 8 == 7:  # before the product can overflow
+                found -= np.log(odds)
+                odds[:] = 1
+            continue
+        error = (2 * right - 1) * (1 - 1 / ratio)
+        weights *= error[:, None]
+        back[start:] += weights
+        first, sums = _sums(np.multiply(states, error[:, None], out=weights), nodes)
+        met.append(nodes[first])
+        node.append(sums)
+        bias.append(np.add.reduceat(error, first))
+    if grads is None:
+        return found - np.log(odds), None
+    at = np.concatenate(met)
+    grads["node"], grads["node_bias"] = (at, np.concatenate(node)), (at, np.concatenate(bias))
+    return None, back
 
 
 def _windows(texts: list[np.ndarray], streams: int, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
     """Texts side by side, longest first: (text numbers, tokens by step and text, which are real, first window)."""
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    joined, firsts = np.concatenate([np.zeros(0, np.int64), *texts]), np.cumsum(sizes) - sizes
+    order = np.argsort(-sizes, kind="stable")
     for k in range(0, len(order), streams):
         group = order[k : k + streams]
-        lengths = np.array([len(texts[i]) for i in group])
+        lengths = sizes[group]
         for start in range(0, int(lengths[0]), steps):
-            live = int(np.searchsorted(-lengths, -start, side="left"))
-            ids = np.zeros((min(steps, int(lengths[0]) - start), live), dtype=np.int64)
-            for j in range(live):
-                piece = texts[group[j]][start : start + steps]
-                ids[: len(piece), j] = piece
-            yield np.array(group[:live]), ids, np.arange(start, start + len(ids))[:, None] < lengths[:live], start == 0
+            live = group[: int(np.searchsorted(-lengths, -start, side="left"))]
+            at = np.arange(start, min(start + steps, int(lengths[0])))[:, None]
+            yield live, joined.take(np.minimum(firsts[live] + at, len(joined) - 1)), at < sizes[live], start == 0
 
 
 def _put_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
