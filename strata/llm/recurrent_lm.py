@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.words import mix, text_slices, word_endings, word_hashes
+from strata.llm.words import mix, text_slices, word_edges, word_endings, word_hashes
 
 HIDDEN = 16
 ENDINGS = 48
@@ -50,10 +50,14 @@ WINDOW = 16
 STREAMS = 256
 WINDOWS = 128
 #: Levels of the tree whose nodes are all computed for every token, which is cheaper where they are few.
-TOP_LEVELS = 4
+TOP_LEVELS = 3
 RATE = 0.1
 
-_BLOCK = 1 << 12
+#: Texts scored side by side, and tokens whose chances are computed at once.
+_WIDTH = 1024
+_BLOCK = 1 << 13
+#: Class of each pair of last bytes.
+_ENDING_CLASS = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(ENDINGS)).astype(np.int64)
 #: The hash that stands for the end of a text; no word has fewer than one byte.
 END = np.uint64(0)
 
@@ -70,10 +74,11 @@ _BUCKET_SHIFT = np.uint64(64 - _BUCKET_BITS)
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per slice: first row, hashes and ending classes of all tokens, and text bounds; texts end with END."""
     for first, data, offsets in text_slices(column):
-        words, bounds = word_hashes(data, offsets)
-        endings = mix(word_endings(data, offsets).astype(np.uint64)) % np.uint64(ENDINGS)
+        edges = word_edges(data, offsets)
+        words, bounds = word_hashes(data, offsets, edges=edges)
+        endings = _ENDING_CLASS.take(word_endings(data, offsets, edges))
         words = np.insert(words, bounds[1:], END)
-        yield first, words, np.insert(endings, bounds[1:], 0).astype(np.int64), bounds + np.arange(len(bounds))
+        yield first, words, np.insert(endings, bounds[1:], 0), bounds + np.arange(len(bounds))
 
 
 def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -93,7 +98,7 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             for _, words, endings, _ in _tokens(batch.column(0)):
                 held.append((words, endings))
                 size += len(words)
-                if size > 3_000_000:
+                if size > 4_000_000:
                     yield rows()
                     held, size = [], 0
         if held:
@@ -173,7 +178,7 @@ def _tree(counts: np.ndarray) -> Weights:
     ``TOP_LEVELS`` as 1 (right), -1 (left) or 0 (elsewhere). ``node_bias`` is the log odds of the left sides.
     """
     order = np.argsort(-counts, kind="stable")
-    leaf = np.empty(len(order), np.int64)
+    leaf = np.empty(len(order), np.min_scalar_type(len(order)))  # 16 bits, where they do, sort much faster
     leaf[order] = np.arange(len(order))
     counts = counts[order]
     sums = np.concatenate(([0], np.cumsum(counts)))
@@ -470,7 +475,7 @@ def _text_scores(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
     scale, state = _halved_gates(w)
     inputs = w["input"] * scale
     h = np.zeros((HIDDEN, 0), np.float32)
-    for group, ids, real, new in _windows(texts, 1024, WINDOW):
+    for group, ids, real, new in _windows(texts, _WIDTH, WINDOW):
         h = np.zeros((HIDDEN, len(group)), np.float32) if new else h[:, : len(group)]
         leaves = w["leaf"].take(ids)
         before = np.empty((len(ids) + 1, *h.shape), np.float32)
@@ -514,7 +519,7 @@ def score_documents(docs: DataFrame, training: Column | None = None, id_col: str
             tokens, held, from_counts, outside = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n), np.zeros(n)
             for first, words, endings, bounds in _tokens(batch.column(1)):
                 ids, found = _token_ids(known, words, endings)
-                texts += [t.astype(np.int32) for t in np.split(ids, bounds[1:-1])]
+                texts += np.split(ids.astype(np.int32), bounds[1:-1])
                 owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 here, size = slice(first, first + len(bounds) - 1), len(bounds) - 1
                 logs = np.where(found > 0, np.log10(found + 0.5), 0)

@@ -76,7 +76,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         first = last
 
 
-def _word_edges(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_edges(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of a slice begins and ends; no word runs from one text into the next."""
     inside = ~separators[data]
     filled = offsets[:-1] < offsets[1:]
@@ -89,22 +89,25 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE, edges: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word of a slice, and where each text's words begin (one more entry than texts).
 
-    ``separators`` says of each byte whether it stands between words; white space by default.
+    ``separators`` says of each byte whether it stands between words; white space by default. ``edges``
+    are the words' :func:`word_edges`, if they are known.
     """
     n = len(data)
-    first, last = _word_edges(data, offsets, separators)
+    first, last = edges or word_edges(data, offsets, separators)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, n)[:n], out=sums[1:])
     hashes = mix((sums[last] - sums[first]) * _power_table(_INVERSE, n)[first])
     return hashes, np.searchsorted(first, offsets)
 
 
-def word_endings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_endings(data: np.ndarray, offsets: np.ndarray, edges: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """The last two bytes of each word of a slice as one number; of a one-byte word, that byte alone."""
-    first, last = _word_edges(data, offsets, _SPACE)
+    first, last = edges or word_edges(data, offsets)
     before = np.where(last - first > 1, _LOWER[data[last - 2]] if len(last) else 0, 0)
     return _LOWER[data[last - 1]].astype(np.int64) + 256 * before.astype(np.int64)
 
