@@ -376,7 +376,8 @@ def train_on(w: Weights, texts: list[np.ndarray], rate: float = RATE) -> int:
         grads: Grads = {}
         states = before.transpose(0, 2, 1).reshape(-1, HIDDEN)
         order = np.argsort(leaves, axis=None, kind="stable")
-        order = order[real.ravel()[order]]
+        if not real.all():
+            order = order[real.ravel()[order]]
         ranked = leaves.ravel().take(order)
         back = np.zeros_like(states)
         back[order] = _log_chances(w, states.take(order, axis=0), ranked, grads)[1]
@@ -486,7 +487,8 @@ def _text_scores(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
         h = before[-1]
         states = before[:-1].transpose(0, 2, 1).reshape(-1, HIDDEN)
         order = np.argsort(leaves, axis=None, kind="stable")
-        order = order[real.ravel()[order]]
+        if not real.all():
+            order = order[real.ravel()[order]]
         for k in range(0, len(order), _BLOCK):
             part = order[k : k + _BLOCK]
             chances = _log_chances(w, states.take(part, axis=0), leaves.ravel().take(part))[0]

@@ -26,6 +26,8 @@ PUNCTUATION[:128] = [not chr(c).isalnum() for c in range(128)]
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: What each byte adds to a hash; never 0.
+_DIGIT = _LOWER.astype(np.uint64) + np.uint64(1)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -78,7 +80,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
 
 def word_edges(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of a slice begins and ends; no word runs from one text into the next."""
-    inside = ~separators[data]
+    inside = (~separators).take(data)
     filled = offsets[:-1] < offsets[1:]
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     starts, ends = inside.copy(), inside.copy()
@@ -100,7 +102,7 @@ def word_hashes(
     n = len(data)
     first, last = edges or word_edges(data, offsets, separators)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, n)[:n], out=sums[1:])
+    np.cumsum(_DIGIT.take(data) * _power_table(_BASE, n)[:n], out=sums[1:])
     hashes = mix((sums[last] - sums[first]) * _power_table(_INVERSE, n)[first])
     return hashes, np.searchsorted(first, offsets)
 
